@@ -57,7 +57,8 @@ class Layers:
             *struct_of(PROCESSED_DDL[table]).fieldNames())
 
     def read_presentation(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.presentation(table), struct_of(PRESENTATION_DDL[table]))
+        schema = struct_of(PRESENTATION_DDL[table])
+        return read_table(self.spark, self.presentation(table), schema).select(*schema.fieldNames())
 
     def has_processed(self, table: str) -> bool:
         return fs.is_table(self.spark, self.processed(table))

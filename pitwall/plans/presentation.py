@@ -28,6 +28,9 @@ from pitwall.operators.ranking import rank_desc
 from pitwall.operators.upsert import (assert_unique_key, merge_selective_audit, merge_upsert,
                                       read_table, write_partition_overwrite)
 from pitwall.plans.layers import Layers
+from pitwall.plans.reference_sql import (ACCEPTED_RESULTS_SQL, PROCESSED_VIEWS, SHAPED_CIRCUITS_SQL,
+                                         SHAPED_CONSTRUCTORS_SQL, SHAPED_DRIVERS_SQL,
+                                         SHAPED_RACES_SQL, with_views)
 from pitwall.schemas import PRESENTATION_DDL, struct_of
 
 RACE_RESULTS_KEY = ["race_id", "driver_id"]
@@ -189,3 +192,90 @@ def refresh_calculated(spark: SparkSession, layers: Layers, drop_rows: DataFrame
     merge_selective_audit(spark, staged, layers.presentation("calculated_race_results"),
                           struct_of(PRESENTATION_DDL["calculated_race_results"]),
                           CALCULATED_KEY, CALCULATED_UPDATES, "race_year", now)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the tables after every drop, for tests
+# ---------------------------------------------------------------------------
+
+DROP_VIEWS = dict(acc_results=ACCEPTED_RESULTS_SQL, s_races=SHAPED_RACES_SQL,
+                   s_circuits=SHAPED_CIRCUITS_SQL, s_drivers=SHAPED_DRIVERS_SQL,
+                   s_constructors=SHAPED_CONSTRUCTORS_SQL)
+
+RACE_RESULTS_BODY_SQL = """
+SELECT r.race_id, ra.race_year, ra.name AS race_name, ra.race_timestamp AS race_date,
+       c.location AS circuit_location, r.driver_id, d.name AS driver_name,
+       d.number AS driver_number, d.nationality AS driver_nationality, k.name AS team, r.grid,
+       r.fastest_lap, ra.time AS race_time, r.points, r.position, r.file_date,
+       CAST(current_timestamp AS TIMESTAMP) AS created_date
+FROM acc_results r
+JOIN s_races ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
+JOIN s_circuits c ON c.circuit_id = ra.circuit_id AND c.file_date = r.file_date
+JOIN s_drivers d ON d.driver_id = r.driver_id AND d.file_date = r.file_date
+JOIN s_constructors k ON k.constructor_id = r.constructor_id AND k.file_date = r.file_date
+QUALIFY row_number() OVER (PARTITION BY r.race_id, r.driver_id ORDER BY r.file_date DESC) = 1"""
+
+RACE_RESULTS_SQL = with_views("SELECT * FROM rr", **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL)
+
+DRIVER_STANDINGS_SQL = with_views("""
+SELECT race_year, driver_name, driver_nationality, team, sum(points) AS total_points,
+       count(*) FILTER (WHERE position = 1) AS wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC NULLS LAST) AS INTEGER) AS rank
+FROM rr GROUP BY race_year, driver_name, driver_nationality, team""",
+                                  **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL)
+
+CONSTRUCTOR_STANDINGS_SQL = with_views("""
+SELECT race_year, team, sum(points) AS total_points,
+       count(*) FILTER (WHERE position = 1) AS wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC NULLS LAST) AS INTEGER) AS rank
+FROM rr GROUP BY race_year, team""", **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL)
+
+LATE_CORRECTION_REFRESH_SQL = with_views("""
+SELECT race_year, driver_name, driver_nationality, team, sum(points) AS total_points,
+       count(*) FILTER (WHERE position = 1) AS wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC NULLS LAST) AS INTEGER) AS rank
+FROM rr
+WHERE race_year IN (SELECT race_year FROM rr WHERE file_date = (SELECT max(file_date) FROM results))
+GROUP BY race_year, driver_name, driver_nationality, team""", **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL)
+
+RACE_ROW_COUNTS_SQL = with_views("SELECT race_id, count(*) AS rows FROM rr GROUP BY race_id",
+                                 **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL)
+
+# Every staging of every drop, then per key the first staging's names and
+# the latest staging's position and points.
+CALCULATED_BODY_SQL = """
+WITH staged AS (
+  SELECT ra.race_year, k.name AS team_name, r.driver_id, d.name AS driver_name, r.race_id,
+         r.position, CAST(trunc(r.points) AS INTEGER) AS points,
+         CAST(11 - r.position AS INTEGER) AS calculated_points, r.file_date
+  FROM acc_results r
+  JOIN s_drivers d ON d.driver_id = r.driver_id AND d.file_date = r.file_date
+  JOIN s_constructors k ON k.constructor_id = r.constructor_id AND k.file_date = r.file_date
+  JOIN s_races ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
+  WHERE r.position <= 10),
+first_s AS (SELECT * FROM staged QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date) = 1),
+last_s AS (SELECT * FROM staged QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC) = 1),
+n AS (SELECT race_id, driver_id, count(*) AS stagings FROM staged GROUP BY race_id, driver_id)
+SELECT f.race_year, f.team_name, f.driver_id, f.driver_name, f.race_id, l.position, l.points,
+       l.calculated_points, CAST(current_timestamp AS TIMESTAMP) AS created_date,
+       CASE WHEN n.stagings > 1 THEN CAST(current_timestamp AS TIMESTAMP) END AS updated_date
+FROM first_s f JOIN last_s l USING (race_id, driver_id) JOIN n USING (race_id, driver_id)"""
+
+CALCULATED_RACE_RESULTS_SQL = with_views("SELECT * FROM calc", **DROP_VIEWS, calc=CALCULATED_BODY_SQL)
+
+ALL_TABLE_SIZES_SQL = with_views("""
+SELECT 'circuits' AS table_name, count(*) AS row_count FROM p_circuits
+UNION ALL SELECT 'races', count(*) FROM p_races
+UNION ALL SELECT 'constructors', count(*) FROM p_constructors
+UNION ALL SELECT 'drivers', count(*) FROM p_drivers
+UNION ALL SELECT 'results', count(*) FROM p_results
+UNION ALL SELECT 'pit_stops', count(*) FROM p_pit_stops
+UNION ALL SELECT 'lap_times', count(*) FROM p_lap_times
+UNION ALL SELECT 'qualifying', count(*) FROM p_qualifying
+UNION ALL SELECT 'race_results', count(*) FROM rr
+UNION ALL SELECT 'driver_standings', count(*) FROM
+    (SELECT DISTINCT race_year, driver_name, driver_nationality, team FROM rr)
+UNION ALL SELECT 'constructor_standings', count(*) FROM (SELECT DISTINCT race_year, team FROM rr)
+UNION ALL SELECT 'calculated_race_results', count(*) FROM calc""",
+                                 **PROCESSED_VIEWS, **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL,
+                                 calc=CALCULATED_BODY_SQL)
