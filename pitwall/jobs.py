@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.plans import analysis as A
 from pitwall.plans import ingest as I
 from pitwall.plans import pipeline as PL
+from pitwall.plans import laps as L
 from pitwall.plans import presentation as P
+from pitwall.plans import quality as Q
+from pitwall.plans import results_stats as RS
 from pitwall.plans.layers import Layers
 from pitwall.schemas import PROCESSED_DDL, PRESENTATION_DDL, struct_of
 from pitwall.session import new_run_dir
@@ -198,3 +201,180 @@ def dominant_drivers_2002_2012(spark: SparkSession, tables_dir: str) -> DataFram
 
 def driver_points_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.driver_points_by_year(calculated_state(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Results, laps, pit stops and qualifying after all drops
+# ---------------------------------------------------------------------------
+
+def race_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.race_winners(p.results, p.races)
+
+
+def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.driver_career_summary(p.results, p.races, p.qualifying)
+
+
+def constructor_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.constructor_season_summary(p.results, p.races, p.constructors)
+
+
+def championship_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.championship_progression(p.results, p.races)
+
+
+def standings_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.standings_by_date(p.results, p.races)
+
+
+def season_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.season_champions(p.results, p.races)
+
+
+def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.teammate_head_to_head(p.results, p.races)
+
+
+def grid_to_finish_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.grid_to_finish_gain(p.results, p.races)
+
+
+def pole_to_win_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.pole_to_win_conversion(p.qualifying, p.results)
+
+
+def win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.win_streaks(p.results, p.races)
+
+
+def driver_age_at_first_win(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.driver_age_at_first_win(p.results, p.races, p.drivers)
+
+
+def hat_tricks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.hat_tricks(p.qualifying, p.results)
+
+
+def comeback_drives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.comeback_drives(p.results, p.races)
+
+
+def driver_nationality_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.driver_nationality_points(p.results, p.races, p.drivers)
+
+
+def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.status_breakdown(p.results, p.races)
+
+
+def driver_pair_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RS.driver_pair_encounters(processed(spark, tables_dir).results)
+
+
+def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.orphan_results(p.results, p.races, p.circuits, p.drivers, p.constructors)
+
+
+def result_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.result_corrections(_drops(spark, tables_dir).read("results"))
+
+
+def drop_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = Q.drop_quality_report(_drops(spark, tables_dir))
+    return Q.write_report(spark, report, new_run_dir(spark, "drop-quality") + "/report")
+
+
+def lap_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.lap_time_consistency(processed(spark, tables_dir).lap_times)
+
+
+def fastest_lap_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.fastest_lap_per_race(processed(spark, tables_dir).lap_times)
+
+
+def lap_pace_per_driver_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.lap_pace_per_driver_race(processed(spark, tables_dir).lap_times)
+
+
+def laps_led(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.laps_led(processed(spark, tables_dir).lap_times)
+
+
+def lead_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.lead_changes(processed(spark, tables_dir).lap_times)
+
+
+def position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.position_changes(processed(spark, tables_dir).lap_times)
+
+
+def gap_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.gap_to_leader(processed(spark, tables_dir).lap_times)
+
+
+def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.pit_stop_summary(processed(spark, tables_dir).pit_stops)
+
+
+def pit_crew_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return L.pit_crew_ranking(p.pit_stops, p.results, p.races)
+
+
+def stint_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return L.stint_lengths(p.lap_times, p.pit_stops)
+
+
+def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return L.circuit_lap_records(p.lap_times, p.races)
+
+
+def lap_time_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.lap_time_outliers(processed(spark, tables_dir).lap_times)
+
+
+def grand_slams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return L.grand_slams(p.qualifying, p.results, p.lap_times)
+
+
+def qualifying_gap_to_pole(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.qualifying_gap_to_pole(processed(spark, tables_dir).qualifying)
+
+
+def qualifying_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return L.qualifying_head_to_head(p.qualifying, p.races)
+
+
+def approx_distinct_drivers_per_circuit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return L.approx_distinct_drivers_per_circuit(p.results, p.races)
+
+
+def approx_lap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return L.approx_lap_quantiles(p.lap_times, p.races)
+
+
+def sampled_circuit_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return L.sampled_circuit_pace(p.lap_times, p.races)

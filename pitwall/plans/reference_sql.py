@@ -11,6 +11,9 @@ from __future__ import annotations
 def with_views(body: str, **views: str) -> str:
     """``WITH name AS (fragment), ... body``."""
     ctes = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in views.items())
+    body = body.strip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
@@ -45,19 +48,22 @@ def latest_snapshot_sql(shaped: str) -> str:
 
 # Results of every accepted drop: exact repeats once, lowest result id per
 # race and driver within a drop, drops with a repeated result id rejected.
-ACCEPTED_RESULTS_SQL = """
+ACCEPTED_RAW_RESULTS_SQL = """
 WITH d AS (SELECT DISTINCT resultId, raceId, driverId, constructorId, number, grid, position,
                   positionText, positionOrder, points, laps, time, milliseconds, fastestLap, rank,
                   fastestLapTime, fastestLapSpeed, statusId, file_date FROM results),
 low AS (SELECT * FROM d QUALIFY resultId IS NOT DISTINCT FROM
             min(resultId) OVER (PARTITION BY raceId, driverId, file_date)),
 bad AS (SELECT file_date FROM low GROUP BY file_date, resultId HAVING count(*) > 1)
+SELECT * FROM low WHERE file_date NOT IN (SELECT file_date FROM bad)"""
+
+ACCEPTED_RESULTS_SQL = f"""
 SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
        constructorId AS constructor_id, number, grid, position, positionText AS position_text,
        positionOrder AS position_order, points, laps, time, milliseconds, fastestLap AS fastest_lap,
        rank, fastestLapTime AS fastest_lap_time, fastestLapSpeed AS fastest_lap_speed,
        statusId AS status_id, '' AS data_source, file_date, current_date AS ingested_date
-FROM low WHERE file_date NOT IN (SELECT file_date FROM bad)"""
+FROM ({ACCEPTED_RAW_RESULTS_SQL}) a"""
 
 PROCESSED_RESULTS_SQL = f"""
 SELECT * FROM ({ACCEPTED_RESULTS_SQL}) a
