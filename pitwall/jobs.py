@@ -26,6 +26,7 @@ from pitwall.plans import results_stats as RS
 from pitwall.plans.layers import Layers
 from pitwall.schemas import PROCESSED_DDL, PRESENTATION_DDL, struct_of
 from pitwall.session import new_run_dir
+from pitwall.streaming import windows as W
 from pitwall.sources.drops import TableDrops
 
 
@@ -378,3 +379,7 @@ def approx_lap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_circuit_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = processed(spark, tables_dir)
     return L.sampled_circuit_pace(p.lap_times, p.races)
+
+
+def weekly_race_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.weekly_race_windows(processed(spark, tables_dir).races)

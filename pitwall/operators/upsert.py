@@ -65,13 +65,20 @@ def assert_unique_key(df: DataFrame, key: list[str], what: str = "rows") -> None
 
 
 def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructType,
-                 key: list[str], partition_column: str, key_may_move: bool = False) -> None:
+                 key: list[str], partition_column: str, key_may_move: bool = False,
+                 order_column: str | None = None) -> None:
     """Replace rows whose key exists, insert the others, delete nothing.
 
     ``src`` must carry ``partition_column`` and be unique on ``key``.  When a
     key can change partition (``key_may_move``), partitions holding a matching
     stored row are rewritten too, so the old version does not survive there.
+    With ``order_column`` a stored row is replaced only by a source row whose
+    value there is not smaller (the greatest version wins, whatever the
+    arrival order).
     """
+    if order_column is not None:
+        _merge_latest(spark, src, path, schema, key, partition_column, order_column)
+        return
     if not fs.is_table(spark, path):
         write_full_load(src.select(*schema.fieldNames()), path, partition_column)
         return
@@ -97,6 +104,28 @@ def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructT
     write_partition_overwrite(out, path, partition_column)
 
 
+def _merge_latest(spark, src, path, schema, key, partition_column, order_column):
+    from pitwall.operators.dedup import latest_per_key
+    names = schema.fieldNames()
+    if not fs.is_table(spark, path):
+        write_full_load(src.select(*names), path, partition_column)
+        return
+    target = read_table(spark, path, schema)
+    prefix = "__src_"
+    src_keys = _renamed_keys(src, key, prefix)
+    moved = (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
+                   .select(partition_column))
+    touched = src.select(partition_column).unionByName(moved).distinct()
+    in_touched = target.join(touched, partition_column, "left_semi")
+    both = (in_touched.select(*names).withColumn("__src", F.lit(0))
+            .unionByName(src.select(*names).withColumn("__src", F.lit(1))))
+    from pyspark.sql import Window
+    w = Window.partitionBy(*key).orderBy(F.col(order_column).desc(), F.col("__src").desc())
+    out = (both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+               .drop("__rn", "__src"))
+    write_partition_overwrite(out, path, partition_column)
+
+
 def create_table_if_absent(spark: SparkSession, path: str, schema: StructType,
                            partition_column: str | None = None) -> None:
     """Create an empty typed table at ``path`` unless one is there."""
