@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.plans import analysis as A
 from pitwall.plans import ingest as I
 from pitwall.plans import pipeline as PL
+from pitwall.plans import graphs as G
 from pitwall.plans import laps as L
 from pitwall.plans import presentation as P
 from pitwall.plans import quality as Q
@@ -383,3 +384,16 @@ def sampled_circuit_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_race_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.weekly_race_windows(processed(spark, tables_dir).races)
+
+
+def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.teammate_components(spark, processed(spark, tables_dir).results)
+
+
+def driver_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.driver_pagerank(spark, processed(spark, tables_dir).results)
+
+
+def title_clinch_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return RS.title_clinch_race(p.results, p.races)

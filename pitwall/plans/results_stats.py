@@ -284,6 +284,59 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
                              "streak_start_race_id", "wins")
 
 
+def title_clinch_race(results: DataFrame, races: DataFrame) -> DataFrame:
+    """The race after which each season's champion could no longer be caught.
+
+    Races of a season are ordered by date text, then race id.  After race k a
+    rival can still gain, per remaining race, the most points anyone scored in
+    that race.  The title is clinched at the first race where the champion's
+    running total exceeds every rival's running total plus everything still
+    available (a tie can still be forced, so it does not clinch).  Champions
+    are the season's points leaders (``season_champions``); tied champions
+    never clinch, so their clinch race is NULL.
+
+    Columns: race_year, driver_id, clinch_race_id, clinch_date, races_after.
+    """
+    r = with_season(results, races, ["date"])
+    order = (r.select("race_year", "race_id", "date").distinct()
+              .withColumn("k", F.row_number().over(
+                  Window.partitionBy("race_year").orderBy(F.col("date").asc_nulls_last(), "race_id"))))
+    n_races = order.groupBy("race_year").agg(F.max("k").alias("n"))
+    pts = (r.groupBy("race_year", "race_id", "driver_id")
+            .agg(F.sum(F.coalesce("points", F.lit(0.0))).alias("race_points"))
+            .join(order.select("race_year", "race_id", "k"), ["race_year", "race_id"]))
+    race_max = pts.groupBy("race_year", "k").agg(F.max("race_points").alias("best"))
+    w_after = (Window.partitionBy("race_year").orderBy("k")
+                     .rowsBetween(1, Window.unboundedFollowing))
+    remaining = race_max.withColumn("remaining", F.coalesce(F.sum("best").over(w_after), F.lit(0.0)))
+    first = pts.groupBy("race_year", "driver_id").agg(F.min("k").alias("first_k"))
+    grid = (first.join(n_races, "race_year")
+                 .select("race_year", "driver_id", F.explode(F.sequence("first_k", "n")).alias("k")))
+    w_cum = (Window.partitionBy("race_year", "driver_id").orderBy("k")
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = (grid.join(pts.select("race_year", "driver_id", "k", "race_points"),
+                     ["race_year", "driver_id", "k"], "left")
+               .withColumn("cum", F.sum(F.coalesce("race_points", F.lit(0.0))).over(w_cum)))
+    # Leader, number of drivers level on top and the best of the rest after
+    # every race: windows over one season's drivers at one race.
+    wk = Window.partitionBy("race_year", "k")
+    ranked = (cum.withColumn("top", F.max("cum").over(wk))
+                 .withColumn("n_top", F.sum(F.when(F.col("cum") == F.col("top"), 1).otherwise(0)).over(wk))
+                 .withColumn("second", F.max(F.when(F.col("cum") < F.col("top"), F.col("cum"))).over(wk)))
+    champs = season_champions(results, races).select("race_year", "driver_id")
+    c = (ranked.join(champs, ["race_year", "driver_id"])
+               .join(remaining.select("race_year", "k", "remaining"), ["race_year", "k"]))
+    rival = F.when((F.col("cum") == F.col("top")) & (F.col("n_top") == 1),
+                   F.coalesce("second", F.lit(0.0))).otherwise(F.col("top"))
+    clinched = c.where(F.col("cum") > rival + F.col("remaining"))
+    first_clinch = clinched.groupBy("race_year", "driver_id").agg(F.min("k").alias("k"))
+    out = (champs.join(first_clinch, ["race_year", "driver_id"], "left")
+                 .join(order, ["race_year", "k"], "left").join(n_races, "race_year"))
+    return out.select("race_year", "driver_id", F.col("race_id").alias("clinch_race_id"),
+                      F.col("date").alias("clinch_date"),
+                      (F.col("n") - F.col("k")).cast("int").alias("races_after"))
+
+
 def orphan_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                    drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     """Processed results that the presentation joins drop, with the missing match."""
