@@ -21,6 +21,7 @@ from pitwall.plans import ingest as I
 from pitwall.plans import pipeline as PL
 from pitwall.plans import graphs as G
 from pitwall.plans import laps as L
+from pitwall.plans import models as M
 from pitwall.plans import presentation as P
 from pitwall.plans import quality as Q
 from pitwall.plans import results_stats as RS
@@ -397,3 +398,18 @@ def driver_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_clinch_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = processed(spark, tables_dir)
     return RS.title_clinch_race(p.results, p.races)
+
+
+def finishing_position_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return M.finishing_position_model(p.results, p.races, p.qualifying)
+
+
+def retirement_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return M.retirement_risk_model(p.results, p.races)
+
+
+def lap_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return M.lap_time_model(p.lap_times, p.pit_stops, p.races, p.results)
