@@ -44,6 +44,10 @@ log = logging.getLogger(__name__)
 RESULTS_RULE = (("raceId", "driverId"), "resultId")
 
 
+# Columns the declarative state of a fact table is shuffled by.
+CLUSTER_BY = {"lap_times": ("raceId",), "pit_stops": ("raceId",)}
+
+
 class DropRejected(ValueError):
     """A drop holds two different rows for one key; its load was not applied."""
 
@@ -181,6 +185,13 @@ def processed_state(drops: DropSource, source: str, dates=None, data_source: str
     raw = _dates_filter(drops.read(source), dates)
     if spec.load == "full":
         return shape(spec, latest_snapshot(raw), data_source, today)
+    if spec.name != "results":
+        # One shuffle serves de-duplication, the key check and the
+        # latest-version pick: each later step groups by a superset of the
+        # clustering columns, so Spark keeps this partitioning.  Lap times and
+        # pit stops cluster by race (a bounded group), which also serves the
+        # per-race and per-driver-in-race analyses downstream.
+        raw = raw.repartition(*CLUSTER_BY.get(spec.name, spec.raw_key))
     shaped = shape(spec, accepted_facts(spec, raw), data_source, today)
     return latest_per_key(shaped, list(spec.key))
 

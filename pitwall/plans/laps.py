@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_time_ms
-from pitwall.operators.joins import checked_broadcast
 from pitwall.operators.ranking import exact_median, rank_asc
 from pitwall.operators.stats import exact_median_by
 from pitwall.plans.reference_sql import over_processed
@@ -119,7 +118,9 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     laps = (lap_times.where(F.col("milliseconds").isNotNull())
                      .join(races.select("race_id", "circuit_id", "race_year"), "race_id"))
     best = laps.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return (laps.join(checked_broadcast(best), ["circuit_id", "milliseconds"])
+    # ``best`` has one row per circuit; AQE sees its real size after the
+    # aggregate and broadcasts it instead of shuffling the lap rows.
+    return (laps.join(best, ["circuit_id", "milliseconds"])
                 .select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds"))
 
 

@@ -19,23 +19,28 @@ def source_quality(raw: DataFrame, table_name: str, key: list[str], required: li
     """Per drop: rows, exact repeats, repeated keys, rows missing a required field, bad ids.
 
     ``raw`` holds every field of the source as delivered plus ``file_date``.
-    Each measure is an aggregate per drop, computed in parallel by key.
+    Everything derives from one aggregate of distinct rows with their
+    multiplicity (one shuffle of the source); the key count then groups the
+    already distinct rows.
     """
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required]) if required else F.lit(False)
     bad_id = (F.col(id_text).isNotNull() & whole_number(id_text).isNull()) if id_text else F.lit(False)
-    base = raw.groupBy("file_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(missing, 1)).alias("null_required"),
-        F.count(F.when(bad_id, 1)).alias("bad_ids"))
-    distinct_rows = raw.groupBy(*raw.columns).count().groupBy("file_date").agg(
-        F.count(F.lit(1)).alias("__distinct_rows"))
-    distinct_keys = raw.groupBy("file_date", *key).count().groupBy("file_date").agg(
+    rows = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
+               .withColumn("__missing", missing).withColumn("__bad", bad_id))
+    base = rows.groupBy("file_date").agg(
+        F.sum("__n").alias("rows"),
+        F.count(F.lit(1)).alias("__distinct_rows"),
+        F.coalesce(F.sum(F.when(F.col("__missing"), F.col("__n"))), F.lit(0)).alias("null_required"),
+        F.coalesce(F.sum(F.when(F.col("__bad"), F.col("__n"))), F.lit(0)).alias("bad_ids"))
+    distinct_keys = rows.groupBy("file_date", *key).count().groupBy("file_date").agg(
         F.count(F.lit(1)).alias("__distinct_keys"))
-    return (base.join(distinct_rows, "file_date").join(distinct_keys, "file_date")
-                .select(F.lit(table_name).alias("table_name"), "file_date", "rows",
-                        (F.col("rows") - F.col("__distinct_rows")).alias("repeated_rows"),
-                        (F.col("rows") - F.col("__distinct_keys")).alias("repeated_keys"),
-                        "null_required", "bad_ids"))
+    return (base.join(distinct_keys, "file_date")
+                .select(F.lit(table_name).alias("table_name"), "file_date",
+                        F.col("rows").cast("bigint").alias("rows"),
+                        (F.col("rows") - F.col("__distinct_rows")).cast("bigint").alias("repeated_rows"),
+                        (F.col("rows") - F.col("__distinct_keys")).cast("bigint").alias("repeated_keys"),
+                        F.col("null_required").cast("bigint").alias("null_required"),
+                        F.col("bad_ids").cast("bigint").alias("bad_ids")))
 
 
 def drop_quality_report(drops: DropSource) -> DataFrame:
