@@ -83,27 +83,41 @@ def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructT
         write_full_load(src.select(*schema.fieldNames()), path, partition_column)
         return
     target = read_table(spark, path, schema)
-    touched = src.select(partition_column)
     prefix = "__src_"
     src_keys = _renamed_keys(src, key, prefix)
+    src_parts = src.select(partition_column).distinct()
+    touched = src_parts
     if key_may_move:
         moved = (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
-                       .select(partition_column))
-        touched = touched.unionByName(moved)
-    touched = touched.distinct()
+                       .select(partition_column).distinct())
+        _refuse_emptied(target, src_keys, key, prefix, partition_column,
+                        moved.join(src_parts, partition_column, "left_anti"), path)
+        touched = src_parts.unionByName(moved).distinct()
     in_touched = target.join(touched, partition_column, "left_semi")
     kept = in_touched.join(src_keys, _key_match(in_touched, src_keys, key, prefix), "left_anti")
     out = kept.select(*schema.fieldNames()).unionByName(src.select(*schema.fieldNames()))
-    if key_may_move:
-        emptied = touched.join(out.select(partition_column).distinct(), partition_column,
-                               "left_anti").limit(1).collect()
-        if emptied:
-            raise ValueError(
-                f"upsert would empty partition {partition_column}={emptied[0][0]} of {path}; "
-                "rebuild the table from the drops instead")
     write_partition_overwrite(out, path, partition_column)
 
 
+def _refuse_emptied(target, src_keys, key, prefix, partition_column, moved_only, path) -> None:
+    """Fail before writing if a partition would lose all its rows to keys moving elsewhere.
+
+    Only partitions that hold a matched key but receive no new row can empty;
+    normally there are none, and then nothing else is read.
+    """
+    parts = moved_only.limit(10_000).collect()
+    if not parts:
+        return
+    scope = target.join(moved_only, partition_column, "left_semi")
+    left = (scope.join(src_keys, _key_match(scope, src_keys, key, prefix), "left_anti")
+                 .select(partition_column).distinct())
+    emptied = moved_only.join(left, partition_column, "left_anti").limit(1).collect()
+    if emptied:
+        raise ValueError(
+            f"upsert would empty partition {partition_column}={emptied[0][0]} of {path}; "
+            "rebuild the table from the drops instead")
+
+
 def _merge_latest(spark, src, path, schema, key, partition_column, order_column):
     from pitwall.operators.dedup import latest_per_key
     names = schema.fieldNames()

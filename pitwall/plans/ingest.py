@@ -31,7 +31,7 @@ from pitwall.functions.columns import (audit_date, full_name, race_range, race_t
                                        whole_number)
 from pitwall.operators.dedup import (accepted_rows, conflicting_drops, latest_per_key,
                                      validated_drop)
-from pitwall.operators.upsert import (assert_unique_key, merge_upsert, write_full_load,
+from pitwall.operators.upsert import (merge_upsert, read_table, write_full_load,
                                       write_partition_overwrite)
 from pitwall.plans.layers import Layers
 from pitwall.schemas import (PROCESSED_DDL, RACE_RANGE_WIDTH, SOURCE_ORDER, SOURCES,
@@ -117,20 +117,24 @@ def ingest_source(spark: SparkSession, drops: DropSource, layers: Layers, source
         write_full_load(shaped, path, spec.partition_column)
         return LoadOutcome(source, file_date, "loaded")
 
-    valid = validate(spec, raw)
-    bad = valid.groupBy(*conflict_key(spec)).count().where(F.col("count") > 1).limit(1).collect()
+    # The validated drop is written once to a staging table: the key check,
+    # the upsert and the presentation jobs of this drop all read it from
+    # there instead of recomputing it from the raw rows.
+    staged_path = layers.staging(source)
+    shaped = shape(spec, validate(spec, raw), data_source, today)
+    write_partition_overwrite(shaped, staged_path, "file_date")
+    ddl = PROCESSED_DDL[source]
+    staged = (read_table(spark, staged_path, struct_of(ddl))
+              .where(F.col("file_date") == F.lit(file_date)))
+    check_key = list(spec.key)
+    bad = staged.groupBy(*check_key).count().where(F.col("count") > 1).limit(1).collect()
     if bad:
-        detail = f"key {dict(zip(conflict_key(spec), bad[0][:-1]))} has conflicting rows"
+        detail = f"key {dict(zip(check_key, bad[0][:-1]))} has conflicting rows"
         log.warning("drop %s of %s rejected: %s", file_date, source, detail)
         return LoadOutcome(source, file_date, "rejected", detail)
-    shaped = with_partition(spec, shape(spec, valid, data_source, today))
-    ddl = PROCESSED_DDL[source] + f", {spec.partition_column} BIGINT"
-    merge_upsert(spark, shaped, path, struct_of(ddl), list(spec.key), spec.partition_column,
-                 key_may_move=(source in ("results", "qualifying")))
-    if source == "results":
-        # The drop's accepted rows, kept as a small change table for the
-        # presentation jobs of this drop (they need exactly these rows).
-        write_partition_overwrite(shaped.drop("race_range"), layers.staging("results"), "file_date")
+    merge_upsert(spark, with_partition(spec, staged), path,
+                 struct_of(ddl + f", {spec.partition_column} BIGINT"), list(spec.key),
+                 spec.partition_column, key_may_move=(source in ("results", "qualifying")))
     return LoadOutcome(source, file_date, "loaded")
 
 
@@ -146,7 +150,6 @@ def ingest_sources(spark: SparkSession, drops: DropSource, layers: Layers, file_
 
 def drop_results(spark: SparkSession, layers: Layers, file_date: str) -> DataFrame:
     """Processed results whose ``file_date`` is the drop (its accepted rows)."""
-    from pitwall.operators.upsert import read_table
     ddl = PROCESSED_DDL["results"]
     return (read_table(spark, layers.staging("results"), struct_of(ddl))
             .where(F.col("file_date") == F.lit(file_date)))
