@@ -101,7 +101,11 @@ def finishing_position_model(results: DataFrame, races: DataFrame, qualifying: D
                      maxBins=128, seed=seed),
     ]
     data = feats.withColumn("label", F.col("position").cast("double"))
-    model = Pipeline(stages=stages).fit(data.where(F.col("race_year") <= TRAIN_LAST_SEASON))
+    train = data.where(F.col("race_year") <= TRAIN_LAST_SEASON)
+    if not train.limit(1).collect():
+        return data.limit(0).select("result_id", F.col("position").cast("int").alias("actual"),
+                                    F.lit(None).cast("double").alias("predicted"))
+    model = Pipeline(stages=stages).fit(train)
     scored = model.transform(data.where(F.col("race_year").isin(list(SCORED_SEASONS))))
     return scored.select("result_id", F.col("position").cast("int").alias("actual"),
                          F.col("prediction").alias("predicted"))
@@ -147,7 +151,11 @@ def retirement_risk_model(results: DataFrame, races: DataFrame) -> DataFrame:
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100),
     ]
     data = feats.withColumn("label", F.col("label").cast("double"))
-    model = Pipeline(stages=stages).fit(data.where(F.col("race_year") <= TRAIN_LAST_SEASON))
+    train = data.where(F.col("race_year") <= TRAIN_LAST_SEASON)
+    if train.select("label").distinct().count() < 2:
+        return data.limit(0).select("result_id", F.col("label").cast("int").alias("label"),
+                                    F.lit(None).cast("double").alias("probability"))
+    model = Pipeline(stages=stages).fit(train)
     scored = model.transform(data.where(F.col("race_year").isin(list(SCORED_SEASONS))))
     return scored.select("result_id", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("probability"))
@@ -190,7 +198,14 @@ def lap_time_model(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame,
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.001),
     ]
-    model = Pipeline(stages=stages).fit(data.where(F.col("race_year") <= TRAIN_LAST_SEASON))
+    train = data.where(F.col("race_year") <= TRAIN_LAST_SEASON)
+    if not train.limit(1).collect():
+        return data.limit(0).select("race_id", "race_year", "driver_id",
+                                    F.lit(None).cast("bigint").alias("constructor_id"),
+                                    F.lit(0).cast("bigint").alias("laps"),
+                                    F.lit(None).cast("double").alias("pace_delta_ms"),
+                                    F.lit(None).cast("int").alias("pace_rank"))
+    model = Pipeline(stages=stages).fit(train)
     scored = model.transform(data.where(F.col("race_year").isin(list(SCORED_SEASONS))))
     team = results.groupBy("race_id", "driver_id").agg(F.min_by("constructor_id", "result_id").alias("constructor_id"))
     pace = (scored.groupBy("race_id", "race_year", "driver_id").agg(

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import audit_clock, normalized_points, truncated_points, win_flag
@@ -38,6 +38,22 @@ CALCULATED_KEY = ["race_id", "driver_id"]
 CALCULATED_UPDATES = ["position", "points", "calculated_points"]
 
 
+def one_row_per_driver(drivers: DataFrame, by_drop: bool = False) -> DataFrame:
+    """Drivers with a numeric id, one row per id (and drop with ``by_drop``).
+
+    A snapshot may repeat a driver's row or hold two different rows for one
+    id; the presentation needs one row per result, so the first row by name,
+    number and nationality (NULLs last) represents the id.  Groups are the
+    rows of one id, so the window is small.
+    """
+    keys = ["driver_id"] + (["file_date"] if by_drop else [])
+    w = Window.partitionBy(*keys).orderBy(F.col("name").asc_nulls_last(),
+                                          F.col("number").asc_nulls_last(),
+                                          F.col("nationality").asc_nulls_last())
+    return (drivers.where(F.col("driver_id").isNotNull())
+                   .withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn"))
+
+
 def _dims(races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructors: DataFrame,
           by_drop: bool):
     extra = ["file_date"] if by_drop else []
@@ -45,7 +61,7 @@ def _dims(races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructor
                       F.col("race_timestamp").alias("race_date"),
                       F.col("time").alias("race_time"), "circuit_id", *extra)
     ci = circuits.select("circuit_id", F.col("location").alias("circuit_location"), *extra)
-    dr = (drivers.where(F.col("driver_id").isNotNull())
+    dr = (one_row_per_driver(drivers, by_drop)
                  .select("driver_id", F.col("name").alias("driver_name"),
                          F.col("number").alias("driver_number"),
                          F.col("nationality").alias("driver_nationality"), *extra))
@@ -116,7 +132,7 @@ def calculated_staged(results: DataFrame, drivers: DataFrame, constructors: Data
     fd = ["file_date"] if by_drop else []
     r = (results.where(F.col("position") <= cutoff)
                 .select("race_id", "driver_id", "constructor_id", "position", "points", "file_date"))
-    dr = drivers.where(F.col("driver_id").isNotNull()).select(
+    dr = one_row_per_driver(drivers, by_drop).select(
         "driver_id", F.col("name").alias("driver_name"), *fd)
     co = checked_broadcast(constructors.select("constructor_id", F.col("name").alias("team_name"), *fd))
     ra = races.select("race_id", "race_year", *fd)
@@ -199,8 +215,11 @@ def refresh_calculated(spark: SparkSession, layers: Layers, drop_rows: DataFrame
 # ---------------------------------------------------------------------------
 
 DROP_VIEWS = dict(acc_results=ACCEPTED_RESULTS_SQL, s_races=SHAPED_RACES_SQL,
-                   s_circuits=SHAPED_CIRCUITS_SQL, s_drivers=SHAPED_DRIVERS_SQL,
-                   s_constructors=SHAPED_CONSTRUCTORS_SQL)
+                  s_circuits=SHAPED_CIRCUITS_SQL,
+                  s_drivers=f"""SELECT * FROM ({SHAPED_DRIVERS_SQL}) d WHERE driver_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY file_date, driver_id
+                           ORDER BY name NULLS LAST, number NULLS LAST, nationality NULLS LAST) = 1""",
+                  s_constructors=SHAPED_CONSTRUCTORS_SQL)
 
 RACE_RESULTS_BODY_SQL = """
 SELECT r.race_id, ra.race_year, ra.name AS race_name, ra.race_timestamp AS race_date,

@@ -141,5 +141,6 @@ WITH d AS (SELECT DISTINCT * FROM results),
 low AS (SELECT * FROM d QUALIFY resultId IS NOT DISTINCT FROM
             min(resultId) OVER (PARTITION BY raceId, driverId, file_date)),
 last_drop AS (SELECT raceId, max(file_date) AS file_date FROM low GROUP BY raceId)
-SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, position, points, file_date
-FROM low JOIN last_drop USING (raceId, file_date)"""
+SELECT l.resultId AS result_id, l.raceId AS race_id, l.driverId AS driver_id, l.position, l.points,
+       l.file_date
+FROM low l JOIN last_drop t ON l.raceId IS NOT DISTINCT FROM t.raceId AND l.file_date = t.file_date"""
