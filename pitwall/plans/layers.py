@@ -73,6 +73,18 @@ class Layers:
     def mark_done(self, stage: str, file_date: str) -> None:
         fs.mkdirs(self.spark, f"{self.base}/_progress/{stage}/{file_date}")
 
+    def write_load_log(self, outcomes) -> None:
+        """Append what happened to each source load (loaded / rejected and why)."""
+        if not outcomes:
+            return
+        rows = [(o.source, o.file_date, o.status, o.detail) for o in outcomes]
+        (self.spark.createDataFrame(rows, "source STRING, file_date STRING, status STRING, detail STRING")
+             .withColumn("logged_at", F.current_timestamp())
+             .coalesce(1).write.mode("append").parquet(f"{self.base}/_load_log"))
+
+    def load_log(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.base}/_load_log")
+
     def table_sizes(self, names: list[tuple[str, str]]) -> DataFrame:
         """One row per (layer, table): ``table_name`` and ``row_count``; 0 for a missing table."""
         rows = []

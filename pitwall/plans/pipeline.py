@@ -51,6 +51,7 @@ def run_drops(spark: SparkSession, drops: DropSource, layers: Layers, dates: lis
                 P.refresh_standings(spark, layers, d)
             if "calculated_race_results" in presentation:
                 P.refresh_calculated(spark, layers, rows, now)
+        layers.write_load_log(got)
         layers.mark_done(stage, d)
     for o in outcomes:
         if o.status != "loaded":

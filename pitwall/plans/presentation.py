@@ -115,6 +115,11 @@ def constructor_standings_rows(race_results: DataFrame) -> DataFrame:
     return rank_desc(agg, "total_points", ["race_year"])
 
 
+def sort_standings(standings: DataFrame) -> DataFrame:
+    """Presentation order: latest season first, then rank.  Stored tables keep no order."""
+    return standings.orderBy(F.col("race_year").desc(), F.col("rank").asc())
+
+
 def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
     """Seasons holding a race_results row of the drop (one row per season)."""
     return race_results.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
