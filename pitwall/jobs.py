@@ -125,6 +125,8 @@ def calculated_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     drops = _drops(spark, tables_dir)
     dates = drops.drop_dates()
+    if not dates:
+        return spark.createDataFrame([], "table_name STRING, row_count BIGINT")
     return PL.backfill_drops(spark, drops, new_run_dir(spark, "backfill"), dates[0], dates[-1],
                              reset=True)
 

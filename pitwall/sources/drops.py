@@ -75,6 +75,7 @@ class TableDrops(DropSource):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
         self.fmt = fmt
+        self._dates: list[str] | None = None
 
     def path(self, source: str) -> str:
         suffix = f".{self.fmt}" if self.fmt in ("parquet", "orc") else ""
@@ -91,14 +92,13 @@ class TableDrops(DropSource):
 
     def drop_dates(self, first: str | None = None, last: str | None = None) -> list[str]:
         # One small aggregate over the file_date column of every source (a
-        # handful of distinct values; the scan reads only that column).
-        parts = [self._table(s).select("file_date") for s in SOURCE_ORDER]
-        union = reduce(DataFrame.unionByName, parts).distinct()
-        if first is not None:
-            union = union.where(F.col("file_date") >= first)
-        if last is not None:
-            union = union.where(F.col("file_date") <= last)
-        return sorted(r[0] for r in union.collect() if r[0] is not None)
+        # handful of distinct values; the scan reads only that column).  The
+        # tables are read-only inputs, so the answer is kept per instance.
+        if self._dates is None:
+            parts = [self._table(s).select("file_date") for s in SOURCE_ORDER]
+            union = reduce(DataFrame.unionByName, parts).distinct()
+            self._dates = sorted(r[0] for r in union.collect() if r[0] is not None)
+        return _in_range(self._dates, first, last)
 
 
 class FolderDrops(DropSource):
