@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import checked_broadcast
 from pitwall.operators.ranking import rank_desc
+from pitwall.operators.scan import running_total
 from pitwall.plans.reference_sql import over_processed
 
 
@@ -80,15 +81,15 @@ def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
 
     Points are first summed per driver and race, so that two results of one
     driver in one race count together at that race; the running sum is a
-    window per season and driver (a driver's season is a bounded group).
+    skew-safe segmented scan (a driver who enters almost every race is split
+    across tasks).
     """
     r = with_season(results, races, ["date"])
     per_race = r.groupBy("race_year", "driver_id", "race_id", "date").agg(
         F.sum(F.coalesce("points", F.lit(0.0))).alias("race_points"))
-    w = (Window.partitionBy("race_year", "driver_id")
-               .orderBy(F.col("date").asc_nulls_last(), "race_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = per_race.withColumn("cumulative_points", F.sum("race_points").over(w)).drop("race_points", "date")
+    cum = running_total(per_race, ["race_year", "driver_id"],
+                        [F.col("date").asc_nulls_last(), F.col("race_id")],
+                        "race_points", "cumulative_points").drop("race_points", "date")
     return (r.join(cum, ["race_year", "driver_id", "race_id"])
              .select("race_year", "race_id", "driver_id", "points", "cumulative_points"))
 
@@ -252,26 +253,17 @@ def driver_age_at_first_win(results: DataFrame, races: DataFrame, drivers: DataF
 def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
     """Longest run of consecutive wins per driver, over starts ordered by date then race.
 
-    A win's streak is identified by the last non-win start before it.  That
-    is found within the start's year first (a window per driver and year),
-    and otherwise from a running maximum over the driver's per-year
-    summaries (one row per year), so no task sees a driver's whole career.
+    A win's streak is identified by the last non-win start before it: a
+    running maximum of the non-win order keys, computed as a skew-safe
+    segmented scan so that no task sees a driver's whole career.
     """
     r = (with_season(results, races, ["date"])
          .withColumn("__k", race_order_key("date", "race_id", "result_id"))
-         .withColumn("__chunk", F.coalesce(F.substring("date", 1, 4), F.lit("9999")))
          .withColumn("__win", F.coalesce(F.col("position") == 1, F.lit(False))))
-    loss_key = F.when(~F.col("__win"), F.col("__k"))
-    w_in = (Window.partitionBy("driver_id", "__chunk").orderBy("__k")
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    r = r.withColumn("__last_loss_in", F.max(loss_key).over(w_in))
-    chunks = r.groupBy("driver_id", "__chunk").agg(F.max(loss_key).alias("__chunk_loss"))
-    w_prev = (Window.partitionBy("driver_id").orderBy("__chunk")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = chunks.withColumn("__prev_loss", F.max("__chunk_loss").over(w_prev))
+    r = r.withColumn("__loss_key", F.when(~F.col("__win"), F.col("__k")))
+    r = running_total(r, ["driver_id"], ["__k"], "__loss_key", "__last_loss", how="max")
     wins = (r.where(F.col("__win"))
-             .join(chunks.select("driver_id", "__chunk", "__prev_loss"), ["driver_id", "__chunk"])
-             .withColumn("__streak", F.coalesce("__last_loss_in", "__prev_loss", F.lit(""))))
+             .withColumn("__streak", F.coalesce("__last_loss", F.lit(""))))
     streaks = wins.groupBy("driver_id", "__streak").agg(
         F.count(F.lit(1)).alias("len"), F.min_by("race_id", "__k").alias("start_race"),
         F.min("__k").alias("start_key"))
