@@ -33,6 +33,13 @@ def running_total(df: DataFrame, group: list[str], order: list, value: str, name
     ``max_group_rows`` rows a plain window is used; otherwise the segmented
     scan splits the large groups.
     """
+    return running_totals(df, group, order, [(value, name)], how, partitions, max_group_rows)
+
+
+def running_totals(df: DataFrame, group: list[str], order: list, values: list[tuple[str, str]],
+                   how: str = "sum", partitions: int | None = None,
+                   max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Several running values (``(value, name)`` pairs) in one pass; see ``running_total``."""
     spark = df.sparkSession
     agg = F.sum if how == "sum" else F.max
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -41,28 +48,31 @@ def running_total(df: DataFrame, group: list[str], order: list, value: str, name
     if biggest <= max_group_rows:
         w = (Window.partitionBy(*group).orderBy(*order_cols)
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.withColumn(name, agg(value).over(w))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.select("*", *[agg(v).over(w).alias(n) for v, n in values])
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Partition ids must be identical for the running values and the
     # subtotals, so the range-partitioned rows are materialized once.
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
+    ranged = (df.repartitionByRange(n_parts, *[F.col(g) for g in group], *order_cols)
                 .withColumn("__pid", F.spark_partition_id())
                 .checkpoint(eager=True))
     w_local = (Window.partitionBy("__pid", *group).orderBy(*order_cols)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("__local", agg(value).over(w_local))
-    sub = ranged.groupBy("__pid", *group).agg(agg(value).alias("__sub"))
+    local = ranged.select("*", *[agg(v).over(w_local).alias(f"__local_{i}") for i, (v, _) in enumerate(values)])
+    sub = ranged.groupBy("__pid", *group).agg(*[agg(v).alias(f"__sub_{i}") for i, (v, _) in enumerate(values)])
     w_prev = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sub.select(F.col("__pid").alias("__opid"), *[F.col(g).alias("__o_" + g) for g in group],
-                         agg("__sub").over(w_prev).alias("__off"))
+                         *[agg(f"__sub_{i}").over(w_prev).alias(f"__off_{i}") for i in range(len(values))])
     cond = reduce(lambda a, b: a & b,
                   [local["__pid"] == offsets["__opid"]] +
                   [local[g].eqNullSafe(offsets["__o_" + g]) for g in group])
     j = local.join(offsets, cond, "left")
-    if how == "sum":
-        total = F.when(F.col("__local").isNull() & F.col("__off").isNull(), F.lit(None)).otherwise(
-            F.coalesce("__off", F.lit(0)) + F.coalesce("__local", F.lit(0)))
-    else:
-        total = F.greatest("__off", "__local")
-    keep = [c for c in df.columns]
-    return j.select(*keep, total.alias(name))
+    outs = []
+    for i, (_, name) in enumerate(values):
+        lo, off = F.col(f"__local_{i}"), F.col(f"__off_{i}")
+        if how == "sum":
+            total = F.when(lo.isNull() & off.isNull(), F.lit(None)).otherwise(
+                F.coalesce(off, F.lit(0)) + F.coalesce(lo, F.lit(0)))
+        else:
+            total = F.greatest(off, lo)
+        outs.append(total.alias(name))
+    return j.select(*df.columns, *outs)

@@ -18,6 +18,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.scan import running_totals
 from pitwall.plans.laps import qualifying_gap_to_pole, stint_lengths
 from pitwall.plans.results_stats import with_season
 
@@ -31,8 +32,8 @@ def _history(r: DataFrame, who: str, value: str, prefix: str, prior: float,
 
     ``r`` has one row per result with ``race_year``, ``date``, ``race_id`` and
     ``result_id``.  Earlier seasons come from per-season totals accumulated
-    over seasons (one row per season); the current season from a window per
-    ``who`` and season.  Returns ``result_id``, ``{prefix}_n`` (earlier
+    over seasons (one row per season); the current season from a skew-safe
+    running total per ``who`` and season.  Returns ``result_id``, ``{prefix}_n`` (earlier
     results) and ``{prefix}_mean``.
     """
     v = F.col(value).cast("double")
@@ -41,12 +42,7 @@ def _history(r: DataFrame, who: str, value: str, prefix: str, prior: float,
                 .rowsBetween(Window.unboundedPreceding, -1))
     season = season.select(who, "race_year", F.coalesce(F.sum("__s").over(ws), F.lit(0.0)).alias("__ps"),
                            F.coalesce(F.sum("__c").over(ws), F.lit(0)).alias("__pc"))
-    w = (Window.partitionBy(who, "race_year")
-               .orderBy(F.col("date").asc_nulls_last(), "race_id", "result_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    sofar = r.select("result_id", who, "race_year",
-                     F.coalesce(F.sum(v).over(w), F.lit(0.0)).alias("__ss"),
-                     F.coalesce(F.count(v).over(w), F.lit(0)).alias("__sc"))
+    sofar = _before_each(r, who, v)
     j = sofar.join(season, [who, "race_year"])
     n = F.col("__pc") + F.col("__sc")
     mean = (F.col("__ps") + F.col("__ss") + F.lit(weight * prior)) / (n + F.lit(weight))
@@ -58,15 +54,28 @@ def _season_so_far(r: DataFrame, who: str, value: str, prefix: str, prior: float
     """Mean of ``value`` for ``who`` in the same season before each result, shrunk toward ``prior``.
 
     Reliability and form change from season to season, so the current
-    season's record carries its own signal.  Window per ``who`` and season.
+    season's record carries its own signal.
     """
     v = F.col(value).cast("double")
-    w = (Window.partitionBy(who, "race_year")
-               .orderBy(F.col("date").asc_nulls_last(), "race_id", "result_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    s = F.coalesce(F.sum(v).over(w), F.lit(0.0))
-    n = F.coalesce(F.count(v).over(w), F.lit(0))
-    return r.select("result_id", ((s + F.lit(weight * prior)) / (n + F.lit(weight))).alias(f"{prefix}_season"))
+    sofar = _before_each(r, who, v)
+    s, n = F.col("__ss"), F.col("__sc")
+    return sofar.select("result_id", ((s + F.lit(weight * prior)) / (n + F.lit(weight))).alias(f"{prefix}_season"))
+
+
+def _before_each(r: DataFrame, who: str, v) -> DataFrame:
+    """Sum (``__ss``) and count (``__sc``) of ``v`` over ``who``'s earlier results in the same season.
+
+    A skew-safe running total (one driver can be in almost every race), minus
+    the result's own value.
+    """
+    base = r.select("result_id", who, "race_year", "date", "race_id",
+                    v.alias("__v"), v.isNotNull().cast("int").alias("__one"))
+    run = running_totals(base, [who, "race_year"],
+                         [F.col("date").asc_nulls_last(), F.col("race_id"), F.col("result_id")],
+                         [("__v", "__sum"), ("__one", "__cnt")])
+    return run.select("result_id", who, "race_year",
+                      (F.coalesce("__sum", F.lit(0.0)) - F.coalesce("__v", F.lit(0.0))).alias("__ss"),
+                      (F.col("__cnt") - F.col("__one")).alias("__sc"))
 
 
 def _fill(df: DataFrame, cols: list[str], default: float) -> DataFrame:
