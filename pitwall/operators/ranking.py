@@ -1,29 +1,49 @@
-"""Competition ranking (ties share a rank, a gap follows)."""
+"""Competition ranking (ties share a rank, a gap follows).
+
+A rank is ``1 + the number of rows in the partition with a strictly better
+score``, so it only needs the distribution of scores: rows are counted per
+partition and score, the counts are summed in score order with the skew-safe
+running total, and the rank is joined back.  No task ever holds all rows of a
+partition (or, for a global rank, all rows).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.scan import running_total
+
+
+def _rank(df: DataFrame, score: str, partition_by: list[str] | None, name: str, descending: bool) -> DataFrame:
+    part = list(partition_by or [])
+    dist = df.groupBy(*part, score).agg(F.count(F.lit(1)).alias("__n"))
+    order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
+    cum = running_total(dist, part, [order], "__n", "__upto")
+    ranks = cum.select(*[F.col(c).alias("__r_" + c) for c in part + [score]],
+                       (F.col("__upto") - F.col("__n") + 1).cast("int").alias(name))
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(ranks["__r_" + c]) for c in part + [score]])
+    return df.join(ranks, cond).drop(*["__r_" + c for c in part + [score]])
+
 
 def rank_desc(df: DataFrame, score: str, partition_by: list[str] | None = None,
               name: str = "rank") -> DataFrame:
-    """``1 + number of rows in the partition with a strictly greater score``; NULL scores last.
-
-    Used per season, where a partition is one season's groups.  A global rank
-    (no ``partition_by``) runs in one task and is meant for small, already
-    aggregated inputs only.
-    """
-    w = Window.partitionBy(*(partition_by or [])).orderBy(F.col(score).desc_nulls_last())
-    return df.withColumn(name, F.rank().over(w).cast("int"))
+    """Rank by ``score`` descending within each partition; NULL scores rank last."""
+    return _rank(df, score, partition_by, name, True)
 
 
 def rank_asc(df: DataFrame, score: str, partition_by: list[str] | None = None,
              name: str = "rank") -> DataFrame:
-    w = Window.partitionBy(*(partition_by or [])).orderBy(F.col(score).asc_nulls_last())
-    return df.withColumn(name, F.rank().over(w).cast("int"))
+    """Rank by ``score`` ascending within each partition; NULL scores rank last."""
+    return _rank(df, score, partition_by, name, False)
 
 
 def exact_median(col: str) -> Column:
-    """Middle value of the group's non-NULL values; the mean of the two middle ones for an even count."""
+    """Middle value of the group's non-NULL values; the mean of the two middle ones for an even count.
+
+    Holds a group's values in one buffer: use it for bounded groups (a
+    driver's laps in one race); see ``stats.exact_median_by`` otherwise.
+    """
     return F.percentile(F.col(col), F.lit(0.5))

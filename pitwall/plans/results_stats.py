@@ -290,9 +290,11 @@ def title_clinch_race(results: DataFrame, races: DataFrame) -> DataFrame:
     Columns: race_year, driver_id, clinch_race_id, clinch_date, races_after.
     """
     r = with_season(results, races, ["date"])
-    order = (r.select("race_year", "race_id", "date").distinct()
-              .withColumn("k", F.row_number().over(
-                  Window.partitionBy("race_year").orderBy(F.col("date").asc_nulls_last(), "race_id"))))
+    # Position of each race in its season (a season's races are not a
+    # bounded group, so the index is a skew-safe running count).
+    order = running_total(r.select("race_year", "race_id", "date").distinct().withColumn("__one", F.lit(1)),
+                          ["race_year"], [F.col("date").asc_nulls_last(), F.col("race_id")],
+                          "__one", "k").drop("__one")
     n_races = order.groupBy("race_year").agg(F.max("k").alias("n"))
     pts = (r.groupBy("race_year", "race_id", "driver_id")
             .agg(F.sum(F.coalesce("points", F.lit(0.0))).alias("race_points"))
