@@ -131,6 +131,12 @@ def standings_for_seasons(race_results: DataFrame, seasons: DataFrame, drivers:
     return driver_standings_rows(scope) if drivers else constructor_standings_rows(scope)
 
 
+def staged_updates_view(df: DataFrame, view_name: str) -> DataFrame:
+    """Name a drop's staged rows so they can be read from SQL (session-scoped view)."""
+    df.createOrReplaceTempView(view_name)
+    return df
+
+
 def calculated_staged(results: DataFrame, drivers: DataFrame, constructors: DataFrame,
                       races: DataFrame, cutoff: int = 10, by_drop: bool = False) -> DataFrame:
     """Top-ten finishes of the given results, scored ``cutoff + 1 - position``."""
