@@ -57,6 +57,25 @@ def _key_match(left: DataFrame, right: DataFrame, key: list[str], prefix: str):
                   [left[k].eqNullSafe(right[prefix + k]) for k in key])
 
 
+# Up to this many touched partitions are pushed into the scan as a literal
+# filter (static partition pruning); beyond it the semi-join alone restricts
+# the rows (and dynamic pruning applies when the touched side is broadcast).
+STATIC_PRUNE_MAX = 10_000
+
+
+def in_partitions(target: DataFrame, touched: DataFrame, partition_column: str) -> DataFrame:
+    """Rows of ``target`` in the ``touched`` partitions; a NULL partition value matches NULL."""
+    values = touched.limit(STATIC_PRUNE_MAX + 1).collect()
+    if len(values) <= STATIC_PRUNE_MAX:
+        present = [v[0] for v in values if v[0] is not None]
+        cond = F.col(partition_column).isin(present) if present else F.lit(False)
+        if any(v[0] is None for v in values):
+            cond = cond | F.col(partition_column).isNull()
+        target = target.where(cond)
+    t = touched.select(F.col(partition_column).alias("__touched"))
+    return target.join(t, target[partition_column].eqNullSafe(t["__touched"]), "left_semi")
+
+
 def assert_unique_key(df: DataFrame, key: list[str], what: str = "rows") -> None:
     """Reject input that holds one key twice (NULLs equal)."""
     dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
@@ -90,10 +109,11 @@ def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructT
     if key_may_move:
         moved = (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
                        .select(partition_column).distinct())
-        _refuse_emptied(target, src_keys, key, prefix, partition_column,
-                        moved.join(src_parts, partition_column, "left_anti"), path)
+        moved_only = moved.join(src_parts.select(F.col(partition_column).alias("__sp")),
+                                moved[partition_column].eqNullSafe(F.col("__sp")), "left_anti")
+        _refuse_emptied(target, src_keys, key, prefix, partition_column, moved_only, path)
         touched = src_parts.unionByName(moved).distinct()
-    in_touched = target.join(touched, partition_column, "left_semi")
+    in_touched = in_partitions(target, touched, partition_column)
     kept = in_touched.join(src_keys, _key_match(in_touched, src_keys, key, prefix), "left_anti")
     out = kept.select(*schema.fieldNames()).unionByName(src.select(*schema.fieldNames()))
     write_partition_overwrite(out, path, partition_column)
@@ -108,10 +128,11 @@ def _refuse_emptied(target, src_keys, key, prefix, partition_column, moved_only,
     parts = moved_only.limit(10_000).collect()
     if not parts:
         return
-    scope = target.join(moved_only, partition_column, "left_semi")
+    scope = in_partitions(target, moved_only, partition_column)
     left = (scope.join(src_keys, _key_match(scope, src_keys, key, prefix), "left_anti")
-                 .select(partition_column).distinct())
-    emptied = moved_only.join(left, partition_column, "left_anti").limit(1).collect()
+                 .select(F.col(partition_column).alias("__left")).distinct())
+    emptied = (moved_only.join(left, moved_only[partition_column].eqNullSafe(left["__left"]), "left_anti")
+                         .limit(1).collect())
     if emptied:
         raise ValueError(
             f"upsert would empty partition {partition_column}={emptied[0][0]} of {path}; "
@@ -130,7 +151,7 @@ def _merge_latest(spark, src, path, schema, key, partition_column, order_column)
     moved = (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
                    .select(partition_column))
     touched = src.select(partition_column).unionByName(moved).distinct()
-    in_touched = target.join(touched, partition_column, "left_semi")
+    in_touched = in_partitions(target, touched, partition_column)
     both = (in_touched.select(*names).withColumn("__src", F.lit(0))
             .unionByName(src.select(*names).withColumn("__src", F.lit(1))))
     from pyspark.sql import Window
@@ -172,7 +193,7 @@ def merge_selective_audit(spark: SparkSession, staged: DataFrame, path: str, sch
     matched_parts = (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
                            .select(partition_column))
     touched = staged.select(partition_column).unionByName(matched_parts).distinct()
-    tgt = target.join(touched, partition_column, "left_semi")
+    tgt = in_partitions(target, touched, partition_column)
     t = tgt.select(*[F.col(c).alias("t_" + c) for c in schema.fieldNames()]).withColumn("t_hit", F.lit(True))
     s = staged.select(*[F.col(c).alias("s_" + c) for c in staged.columns]).withColumn("s_hit", F.lit(True))
     cond = reduce(lambda a, b: a & b, [t["t_" + k].eqNullSafe(s["s_" + k]) for k in key])

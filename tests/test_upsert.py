@@ -74,3 +74,23 @@ def test_audited_merge_updates_listed_columns_only(spark, scratch):
     assert rows[1].name == "first" and rows[1].score is None          # NULL overwrites
     assert rows[1].created_date == t1 and rows[1].updated_date == t2
     assert rows[2].updated_date is None and rows[2].score == 3
+
+
+def test_rows_in_the_null_partition_survive_an_upsert(spark, scratch):
+    path = scratch + "/t"
+    merge_upsert(spark, spark.createDataFrame([(1, "a", "d1", None), (2, "b", "d1", None)], SCHEMA),
+                 path, SCHEMA, ["k"], "p")
+    merge_upsert(spark, spark.createDataFrame([(3, "c", "d2", None)], SCHEMA), path, SCHEMA, ["k"], "p")
+    assert sorted(r.k for r in read_table(spark, path, SCHEMA).collect()) == [1, 2, 3]
+
+
+def test_touched_partitions_are_pruned_in_the_scan(spark, scratch):
+    from pitwall.operators.upsert import in_partitions
+    path = scratch + "/t"
+    rows = spark.range(1000).selectExpr("id as k", "'x' as v", "'d' as d", "id % 20 as p")
+    rows.write.partitionBy("p").parquet(path)
+    touched = spark.createDataFrame([(3,), (7,)], "p BIGINT")
+    pruned = in_partitions(read_table(spark, path, SCHEMA), touched, "p")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "p#" in plan and " IN (3,7)" in plan.replace(", ", ",")
+    assert sorted({r.p for r in pruned.collect()}) == [3, 7]
