@@ -1,26 +1,36 @@
 """Competition ranking (ties share a rank, a gap follows).
 
 A rank is ``1 + the number of rows in the partition with a strictly better
-score``, so it only needs the distribution of scores: rows are counted per
-partition and score, the counts are summed in score order with the skew-safe
-running total, and the rank is joined back.  No task ever holds all rows of a
-partition (or, for a global rank, all rows).
+score``.  The input is written once and its largest partition measured; small
+partitions use a plain rank window.  Large ones use only the distribution of
+scores: rows are counted per partition and score, the counts are summed in
+score order with the skew-safe running total, and the rank is joined back, so
+no task holds all rows of a partition (or, for a global rank, all rows).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.scan import running_total
+from pitwall.operators.scan import MAX_GROUP_ROWS, materialize, running_total
 
 
-def _rank(df: DataFrame, score: str, partition_by: list[str] | None, name: str, descending: bool) -> DataFrame:
+def _rank(df: DataFrame, score: str, partition_by: list[str] | None, name: str, descending: bool,
+          bounded: bool = False) -> DataFrame:
     part = list(partition_by or [])
-    dist = df.groupBy(*part, score).agg(F.count(F.lit(1)).alias("__n"))
     order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
+    if bounded:
+        return df.withColumn(name, F.rank().over(Window.partitionBy(*part).orderBy(order)).cast("int"))
+    # The input is written once; when no partition is large, a plain rank
+    # window over it is the cheapest plan.
+    df = materialize(df, "rank-input")
+    biggest = df.groupBy(*part).count().agg(F.max("count")).collect()[0][0] or 0
+    if biggest <= MAX_GROUP_ROWS:
+        return df.withColumn(name, F.rank().over(Window.partitionBy(*part).orderBy(order)).cast("int"))
+    dist = df.groupBy(*part, score).agg(F.count(F.lit(1)).alias("__n"))
     cum = running_total(dist, part, [order], "__n", "__upto")
     ranks = cum.select(*[F.col(c).alias("__r_" + c) for c in part + [score]],
                        (F.col("__upto") - F.col("__n") + 1).cast("int").alias(name))
@@ -29,15 +39,19 @@ def _rank(df: DataFrame, score: str, partition_by: list[str] | None, name: str,
 
 
 def rank_desc(df: DataFrame, score: str, partition_by: list[str] | None = None,
-              name: str = "rank") -> DataFrame:
-    """Rank by ``score`` descending within each partition; NULL scores rank last."""
-    return _rank(df, score, partition_by, name, True)
+              name: str = "rank", bounded: bool = False) -> DataFrame:
+    """Rank by ``score`` descending within each partition; NULL scores rank last.
+
+    ``bounded`` declares that every partition is small by construction (for
+    example one row per team of a fixed set), which allows a plain window.
+    """
+    return _rank(df, score, partition_by, name, True, bounded)
 
 
 def rank_asc(df: DataFrame, score: str, partition_by: list[str] | None = None,
-             name: str = "rank") -> DataFrame:
+             name: str = "rank", bounded: bool = False) -> DataFrame:
     """Rank by ``score`` ascending within each partition; NULL scores rank last."""
-    return _rank(df, score, partition_by, name, False)
+    return _rank(df, score, partition_by, name, False, bounded)
 
 
 def exact_median(col: str) -> Column:

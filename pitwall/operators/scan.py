@@ -11,9 +11,24 @@ from __future__ import annotations
 
 from functools import reduce
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import work_root
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts the lineage (later steps and retries read the written files, not the
+    upstream plan) and fixes the rows for steps that must see them twice.
+    """
+    path = f"{work_root(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 # Groups up to this many rows run as a plain window in one task.
 MAX_GROUP_ROWS = 2_000_000
@@ -28,8 +43,8 @@ def running_total(df: DataFrame, group: list[str], order: list, value: str, name
     deterministic (add a tie-breaking id).  NULL values add nothing; the
     running value is NULL until the first non-NULL one.
 
-    The input is checkpointed once (to the session's checkpoint folder) and
-    its largest group measured: when every group has at most
+    The input is written once as Parquet below the session's checkpoint
+    folder and its largest group measured: when every group has at most
     ``max_group_rows`` rows a plain window is used; otherwise the segmented
     scan splits the large groups.
     """
@@ -43,7 +58,7 @@ def running_totals(df: DataFrame, group: list[str], order: list, values: list[tu
     spark = df.sparkSession
     agg = F.sum if how == "sum" else F.max
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    df = df.checkpoint(eager=True)
+    df = materialize(df, "scan-input")
     biggest = df.groupBy(*group).count().agg(F.max("count")).collect()[0][0] or 0
     if biggest <= max_group_rows:
         w = (Window.partitionBy(*group).orderBy(*order_cols)
@@ -52,9 +67,8 @@ def running_totals(df: DataFrame, group: list[str], order: list, values: list[tu
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Partition ids must be identical for the running values and the
     # subtotals, so the range-partitioned rows are materialized once.
-    ranged = (df.repartitionByRange(n_parts, *[F.col(g) for g in group], *order_cols)
-                .withColumn("__pid", F.spark_partition_id())
-                .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n_parts, *[F.col(g) for g in group], *order_cols)
+                           .withColumn("__pid", F.spark_partition_id()), "scan-ranged")
     w_local = (Window.partitionBy("__pid", *group).orderBy(*order_cols)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[agg(v).over(w_local).alias(f"__local_{i}") for i, (v, _) in enumerate(values)])

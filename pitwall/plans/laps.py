@@ -96,7 +96,9 @@ def pit_crew_ranking(pit_stops: DataFrame, results: DataFrame, races: DataFrame)
     counts = stops.groupBy("race_year", "constructor_id").agg(F.count(F.lit(1)).alias("stops"))
     med = exact_median_by(stops, ["race_year", "constructor_id"], "milliseconds", "median_ms")
     out = counts.join(med, ["race_year", "constructor_id"])
-    return rank_asc(out, "median_ms", ["race_year"]).select(
+    # One row per team and season; teams are a fixed set, so a season's
+    # ranking is a small group.
+    return rank_asc(out, "median_ms", ["race_year"], bounded=True).select(
         "race_year", "constructor_id", "stops", "median_ms", "rank")
 
 
