@@ -49,5 +49,7 @@ def test_conflicting_drop_is_rejected_and_leaves_the_table(spark, scratch):
     layers = Layers.open(spark, scratch + "/layers")
     out = run_drops(spark, drops, layers, drops.drop_dates(), sources=("lap_times",), presentation=())
     assert [o.status for o in out] == ["loaded", "rejected"]
+    log = {(r.file_date, r.status) for r in layers.load_log().collect()}
+    assert log == {("2021-03-21", "loaded"), ("2021-04-18", "rejected")}
     assert [(r.lap, r.file_date) for r in layers.read_processed("lap_times").collect()] == [(1, "2021-03-21")]
     assert [(r.lap, r.file_date) for r in processed_state(drops, "lap_times").collect()] == [(1, "2021-03-21")]

@@ -58,3 +58,15 @@ def test_all_drops_read_takes_the_date_from_the_folder(spark, scratch):
     drops = FolderDrops(spark, scratch)
     got = sorted({r.file_date for r in drops.read("results").collect()})
     assert got == ["2021-03-21", "2021-04-18"]
+
+
+def test_raw_external_tables_register_every_source(spark, scratch):
+    from pitwall.sources.catalog import raw_external_tables
+    write_full_drop(scratch, "2021-04-18")
+    sizes = {(r.table_name, r.file_date): r.row_count
+             for r in raw_external_tables(spark, FolderDrops(spark, scratch), database="raw_test").collect()}
+    assert sizes == {("circuits", "2021-04-18"): 2, ("races", "2021-04-18"): 2,
+                     ("constructors", "2021-04-18"): 1, ("drivers", "2021-04-18"): 2,
+                     ("results", "2021-04-18"): 2, ("pit_stops", "2021-04-18"): 2,
+                     ("lap_times", "2021-04-18"): 4, ("qualifying", "2021-04-18"): 2}
+    assert spark.table("raw_test.results_20210418").where("raceId = 10").count() == 1
