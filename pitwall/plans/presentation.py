@@ -21,6 +21,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall import fs
 from pitwall.functions.columns import audit_clock, normalized_points, truncated_points, win_flag
 from pitwall.operators.dedup import latest_per_key
 from pitwall.operators.joins import checked_broadcast
@@ -189,13 +190,24 @@ def _snapshots(layers: Layers):
 
 def refresh_race_results(spark: SparkSession, layers: Layers, drop_rows: DataFrame,
                          now: _dt.datetime | None = None) -> None:
-    """Upsert the drop's wide rows into presentation race_results (partitioned by season)."""
+    """Upsert the drop's wide rows into presentation race_results (partitioned by season).
+
+    The joined rows are staged once, so the key check and the upsert read
+    them instead of repeating the joins.
+    """
     races, circuits, drivers, constructors = _snapshots(layers)
     rows = race_results_rows(drop_rows, races, circuits, drivers, constructors, now)
-    assert_unique_key(rows, RACE_RESULTS_KEY, "race_results rows of the drop")
-    merge_upsert(spark, rows, layers.presentation("race_results"),
-                 struct_of(PRESENTATION_DDL["race_results"]), RACE_RESULTS_KEY, "race_year",
-                 key_may_move=True)
+    schema = struct_of(PRESENTATION_DDL["race_results"])
+    staged_path = layers.staging("race_results")
+    write_partition_overwrite(rows, staged_path, "file_date")
+    if not fs.is_table(spark, staged_path):
+        return
+    dates = [r[0] for r in drop_rows.select("file_date").distinct().collect()]
+    staged = (read_table(spark, staged_path, schema).select(*schema.fieldNames())
+              .where(F.col("file_date").isin(dates)))
+    assert_unique_key(staged, RACE_RESULTS_KEY, "race_results rows of the drop")
+    merge_upsert(spark, staged, layers.presentation("race_results"), schema, RACE_RESULTS_KEY,
+                 "race_year", key_may_move=True)
 
 
 def refresh_standings(spark: SparkSession, layers: Layers, file_date: str) -> None:
