@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.llm.common import read_table
+from pitwall.llm.common import read_table, remainder
 from pitwall.llm.exact_dedup import exact_duplicates
+from pitwall.llm.packing import pack_documents
+from pitwall.llm.pii import KINDS, find_personal_data, span_text
 from pitwall.llm.simhash_dedup import near_duplicates
+from pitwall.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,3 +21,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, for every document."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out to measure it."""
+    documents, held_out = read_table(spark, tables_dir, "documents"), remainder("doc_id", 5) == 0
+    model = fit_toxicity(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of 1024 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts per kind, and all spans."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    kinds = F.transform("base_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k.name}")
+              for i, k in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(span_text("base_spans"), 256).alias("base_sha256"),
+                        span_text("spans").alias("spans"))
