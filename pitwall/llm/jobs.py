@@ -11,6 +11,15 @@ from pitwall.llm.packing import pack_documents
 from pitwall.llm.pii import KINDS, find_personal_data, span_text
 from pitwall.llm.simhash_dedup import near_duplicates
 from pitwall.llm.toxicity import fit_toxicity, score_toxicity
+from pitwall.llm.url_rules import judge_urls, rule_table
+
+# Action, host and path.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +53,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
               for i, k in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_text("base_spans"), 256).alias("base_sha256"),
                         span_text("spans").alias("spans"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL of every page is allowed, and by which rule."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), rule_table(spark, URL_RULES))
