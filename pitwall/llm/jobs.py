@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.common import read_table, remainder
 from pitwall.llm.exact_dedup import exact_duplicates
+from pitwall.llm.fertility import judge_fertility
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.pii import KINDS, find_personal_data, span_text
+from pitwall.llm.quality import score_quality
 from pitwall.llm.simhash_dedup import near_duplicates
 from pitwall.llm.toxicity import fit_toxicity, score_toxicity
 from pitwall.llm.url_rules import judge_urls, rule_table
@@ -58,3 +60,16 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the URL of every page is allowed, and by which rule."""
     return judge_urls(read_table(spark, tables_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out to measure it."""
+    held_out = remainder("doc_id", 4) == 2
+    scored = score_quality(read_table(spark, tables_dir, "documents"),
+                           read_table(spark, tables_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts, tokeniser fertility and verdict of every document."""
+    return judge_fertility(read_table(spark, tables_dir, "documents"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import cut_lineage, texts
-from pitwall.llm.tokens import byte_encoder, tokenizer_folder
+from pitwall.llm.tokens import byte_tokenizer, tokenizer_folder
 
 END_OF_DOCUMENT = 2
 
@@ -87,15 +87,14 @@ def token_pieces(documents: DataFrame, tokens: int = 1024, tokenizers: str | Non
     Only the first piece of a longer document is shorter than ``tokens``.
     """
     folder = tokenizer_folder(tokenizers)
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     docs = texts(documents, id_col, text_col)
 
     def cut(batches):
-        encoder = byte_encoder(folder)
+        encode = byte_tokenizer(folder).encode_ordinary
         for batch in batches:
             rows = []
             for at, text in enumerate(batch["text"]):
-                ids = encoder.encode(text.as_py()) + end
+                ids = np.array([*encode(text.as_py()), END_OF_DOCUMENT], "<u4").tobytes()
                 total = len(ids) // 4
                 stops = range(total % tokens or tokens, total + 1, tokens)
                 for piece, stop in enumerate(stops):

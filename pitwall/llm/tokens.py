@@ -1,15 +1,13 @@
-"""Token ids of whole texts with public vocabularies, remembering words already seen."""
+"""Public tokenisers, loaded once per process from a folder of vocabulary files."""
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from functools import cache
 
 # How the byte-level vocabulary parts a text before merging.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words kept per process; a full memory is emptied and filled anew.
-REMEMBERED = 600_000
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -17,54 +15,19 @@ def tokenizer_folder(folder: str | None = None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
-class WordEncoder:
-    """Encodes texts word by word.
+@cache
+def byte_tokenizer(folder: str):
+    """The byte-level vocabulary of 50,257 ids; special tokens in a text are ordinary text."""
+    import tiktoken
 
-    Both kinds of vocabulary let a single space before a word only join that
-    word, so a text may be cut before such spaces.  Texts with other runs of
-    white space next to a space are encoded whole.  Ids come as little-endian
-    unsigned 32-bit numbers.
-    """
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __init__(self, whole: Callable[[str], bytes], word: Callable[[str], bytes]):
-        self.whole, self.word = whole, word
-        self.seen: dict[str, bytes | None] = {}
 
-    def _new(self, word: str) -> bytes | None:
-        if len(self.seen) >= REMEMBERED:
-            self.seen.clear()
-        # None: the space before this word belongs to a longer run of white space.
-        ids = None if not word or word[0].isspace() else self.word(" " + word)
-        if len(word) < 64:
-            self.seen[word] = ids
-        return ids
+@cache
+def piece_tokenizer(folder: str):
+    """The SentencePiece vocabulary of 32,000 pieces with byte fallback."""
+    import sentencepiece
 
-    def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if not first or first[0].isspace():
-            return self.whole(text)
-        seen, new = self.seen, self._new
-        ids = [seen[w] if w in seen else new(w) for w in rest]
-        if None in ids:
-            return self.whole(text)
-        return self.whole(first) + b"".join(ids)
-
-
-_ready: dict[str, WordEncoder] = {}
-
-
-def byte_encoder(folder: str) -> WordEncoder:
-    """The byte-level vocabulary of 50,257 ids; one encoder per process."""
-    if folder not in _ready:
-        import numpy as np
-        import tiktoken
-
-        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-        encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-        def encode(text: str) -> bytes:
-            return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
-
-        _ready[folder] = WordEncoder(encode, encode)
-    return _ready[folder]
+    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
