@@ -9,6 +9,7 @@ from pitwall.llm.common import read_table, remainder
 from pitwall.llm.exact_dedup import exact_duplicates
 from pitwall.llm.fertility import judge_fertility
 from pitwall.llm.packing import pack_documents
+from pitwall.llm.piece_scan import encoded_documents
 from pitwall.llm.pii import KINDS, find_personal_data, span_text
 from pitwall.llm.quality import score_quality
 from pitwall.llm.simhash_dedup import near_duplicates
@@ -73,3 +74,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts, tokeniser fertility and verdict of every document."""
     return judge_fertility(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text again."""
+    return encoded_documents(read_table(spark, tables_dir, "documents"))
