@@ -110,7 +110,10 @@ class PieceLattice:
         return ids[::-1]
 
 
-lattice = cache(PieceLattice)
+@cache
+def lattice(folder: str) -> PieceLattice:
+    """One lattice per process."""
+    return PieceLattice(folder)
 
 
 @cache
