@@ -5,7 +5,8 @@ Rules shared by every incremental source:
 * exactly repeated rows of one drop count once;
 * for results, of rows sharing (race, driver) in a drop only the lowest
   result id survives;
-* a drop that still holds two different rows for one key is rejected whole;
+* a results drop that still holds two different rows for one key is rejected
+  whole; other sources keep the row with the fewest NULLs;
 * across drops, the row of the latest accepted drop wins per key.
 
 All of it is expressed with aggregates and windows partitioned by the key, so
@@ -15,6 +16,8 @@ formed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +51,18 @@ def accepted_rows(df: DataFrame, key: list[str]) -> DataFrame:
     return df.join(conflicting_drops(df, key), "file_date", "left_anti")
 
 
+def fullest_first(columns: list[str]) -> list:
+    """Sort order of different rows of one key: fewest NULLs, then least by ``columns``, NULLs last."""
+    nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in columns])
+    return [nulls, *[F.col(c).asc_nulls_last() for c in columns]]
+
+
+def fullest_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """One row per key and drop, the first in the order of ``fullest_first``."""
+    w = Window.partitionBy(*key, "file_date").orderBy(*fullest_first(columns))
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
 def latest_per_key(df: DataFrame, key: list[str], order_col: str = "file_date") -> DataFrame:
     """Per key, the row with the greatest ``order_col`` (the last applied version)."""
     w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import reduce
 
-# Dimension sides up to this many rows are broadcast; beyond it the join is
-# left to a shuffle join (with AQE's skew handling for hot keys).
-BROADCAST_MAX_ROWS = 1_000_000
+from pyspark.sql import DataFrame
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys`` where NULL equals NULL; each key appears once, from ``left``.
 
-    The check runs a small job (it stops counting past the bound), so use it
-    for dimension tables, never for facts.
+    For joining totals back to the rows they were computed from, which must
+    not lose rows whose key is NULL.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    right = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"__right_{k}"]) for k in keys])
+    return left.join(right, same, how).drop(*[f"__right_{k}" for k in keys])

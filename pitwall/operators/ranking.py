@@ -1,11 +1,10 @@
 """Competition ranking (ties share a rank, a gap follows).
 
 A rank is ``1 + the number of rows in the partition with a strictly better
-score``.  The input is written once and its largest partition measured; small
-partitions use a plain rank window.  Large ones use only the distribution of
-scores: rows are counted per partition and score, the counts are summed in
-score order with the skew-safe running total, and the rank is joined back, so
-no task holds all rows of a partition (or, for a global rank, all rows).
+score``.  Only the distribution of scores is ranked: rows are counted per
+partition and score, the counts are summed in score order with the skew-safe
+running total, and the rank is joined back, so no task holds all rows of a
+partition (or, for a global rank, all rows).
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.scan import MAX_GROUP_ROWS, materialize, running_total
+from pitwall.operators.scan import materialize, running_total
 
 
 def _rank(df: DataFrame, score: str, partition_by: list[str] | None, name: str, descending: bool,
@@ -24,12 +23,8 @@ def _rank(df: DataFrame, score: str, partition_by: list[str] | None, name: str,
     order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
     if bounded:
         return df.withColumn(name, F.rank().over(Window.partitionBy(*part).orderBy(order)).cast("int"))
-    # The input is written once; when no partition is large, a plain rank
-    # window over it is the cheapest plan.
+    # Written once: scores that are sums must not differ between their distribution and the rows.
     df = materialize(df, "rank-input")
-    biggest = df.groupBy(*part).count().agg(F.max("count")).collect()[0][0] or 0
-    if biggest <= MAX_GROUP_ROWS:
-        return df.withColumn(name, F.rank().over(Window.partitionBy(*part).orderBy(order)).cast("int"))
     dist = df.groupBy(*part, score).agg(F.count(F.lit(1)).alias("__n"))
     cum = running_total(dist, part, [order], "__n", "__upto")
     ranks = cum.select(*[F.col(c).alias("__r_" + c) for c in part + [score]],

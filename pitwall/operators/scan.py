@@ -30,40 +30,26 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Groups up to this many rows run as a plain window in one task.
-MAX_GROUP_ROWS = 2_000_000
-
-
 def running_total(df: DataFrame, group: list[str], order: list, value: str, name: str,
-                  how: str = "sum", partitions: int | None = None,
-                  max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                  how: str = "sum", partitions: int | None = None) -> DataFrame:
     """``df`` plus ``name``: inclusive running sum (or max) of ``value`` per group in ``order``.
 
     ``order`` must be unique within a group for the result to be
     deterministic (add a tie-breaking id).  NULL values add nothing; the
     running value is NULL until the first non-NULL one.
 
-    The input is written once as Parquet below the session's checkpoint
-    folder and its largest group measured: when every group has at most
-    ``max_group_rows`` rows a plain window is used; otherwise the segmented
-    scan splits the large groups.
+    The range-partitioned rows are written once below the session's checkpoint
+    folder.
     """
-    return running_totals(df, group, order, [(value, name)], how, partitions, max_group_rows)
+    return running_totals(df, group, order, [(value, name)], how, partitions)
 
 
 def running_totals(df: DataFrame, group: list[str], order: list, values: list[tuple[str, str]],
-                   how: str = "sum", partitions: int | None = None,
-                   max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                   how: str = "sum", partitions: int | None = None) -> DataFrame:
     """Several running values (``(value, name)`` pairs) in one pass; see ``running_total``."""
     spark = df.sparkSession
     agg = F.sum if how == "sum" else F.max
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    df = materialize(df, "scan-input")
-    biggest = df.groupBy(*group).count().agg(F.max("count")).collect()[0][0] or 0
-    if biggest <= max_group_rows:
-        w = (Window.partitionBy(*group).orderBy(*order_cols)
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.select("*", *[agg(v).over(w).alias(n) for v, n in values])
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Partition ids must be identical for the running values and the
     # subtotals, so the range-partitioned rows are materialized once.

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,23 +57,15 @@ def _key_match(left: DataFrame, right: DataFrame, key: list[str], prefix: str):
                   [left[k].eqNullSafe(right[prefix + k]) for k in key])
 
 
-# Up to this many touched partitions are pushed into the scan as a literal
-# filter (static partition pruning); beyond it the semi-join alone restricts
-# the rows (and dynamic pruning applies when the touched side is broadcast).
-STATIC_PRUNE_MAX = 10_000
-
-
 def in_partitions(target: DataFrame, touched: DataFrame, partition_column: str) -> DataFrame:
-    """Rows of ``target`` in the ``touched`` partitions; a NULL partition value matches NULL."""
-    values = touched.limit(STATIC_PRUNE_MAX + 1).collect()
-    if len(values) <= STATIC_PRUNE_MAX:
-        present = [v[0] for v in values if v[0] is not None]
-        cond = F.col(partition_column).isin(present) if present else F.lit(False)
-        if any(v[0] is None for v in values):
-            cond = cond | F.col(partition_column).isNull()
-        target = target.where(cond)
-    t = touched.select(F.col(partition_column).alias("__touched"))
-    return target.join(t, target[partition_column].eqNullSafe(t["__touched"]), "left_semi")
+    """Rows of ``target`` in the ``touched`` partitions; a NULL partition value matches NULL.
+
+    The values become a literal filter, so the scan lists only those folders.
+    They are one per touched folder, of which the reader holds a list anyway.
+    """
+    values = [v[0] for v in touched.distinct().collect()]
+    cond = F.col(partition_column).isin([v for v in values if v is not None])
+    return target.where(cond | F.col(partition_column).isNull() if None in values else cond)
 
 
 def assert_unique_key(df: DataFrame, key: list[str], what: str = "rows") -> None:
@@ -104,43 +96,40 @@ def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructT
     target = read_table(spark, path, schema)
     prefix = "__src_"
     src_keys = _renamed_keys(src, key, prefix)
-    src_parts = src.select(partition_column).distinct()
-    touched = src_parts
+    touched = src.select(partition_column)
     if key_may_move:
-        moved = (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
-                       .select(partition_column).distinct())
-        moved_only = moved.join(src_parts.select(F.col(partition_column).alias("__sp")),
-                                moved[partition_column].eqNullSafe(F.col("__sp")), "left_anti")
-        _refuse_emptied(target, src_keys, key, prefix, partition_column, moved_only, path)
-        touched = src_parts.unionByName(moved).distinct()
+        touched = touched.unionByName(_matched_partitions(target, src_keys, key, prefix, partition_column))
     in_touched = in_partitions(target, touched, partition_column)
     kept = in_touched.join(src_keys, _key_match(in_touched, src_keys, key, prefix), "left_anti")
     out = kept.select(*schema.fieldNames()).unionByName(src.select(*schema.fieldNames()))
-    write_partition_overwrite(out, path, partition_column)
+    _replace_partitions(spark, out, in_touched if key_may_move else None, path, partition_column)
 
 
-def _refuse_emptied(target, src_keys, key, prefix, partition_column, moved_only, path) -> None:
-    """Fail before writing if a partition would lose all its rows to keys moving elsewhere.
+def _matched_partitions(target, src_keys, key, prefix, partition_column) -> DataFrame:
+    """Partitions that hold a stored version of a source key."""
+    return (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
+                  .select(partition_column))
 
-    Only partitions that hold a matched key but receive no new row can empty;
-    normally there are none, and then nothing else is read.
+
+def _replace_partitions(spark: SparkSession, out: DataFrame, stored: DataFrame | None, path: str,
+                        partition_column: str) -> None:
+    """Write ``out`` over the partitions it has rows for, and empty those of ``stored`` that it has none for.
+
+    A partition is left without rows when all its keys move elsewhere; a
+    dynamic overwrite alone would keep its old rows.
     """
-    parts = moved_only.limit(10_000).collect()
-    if not parts:
-        return
-    scope = in_partitions(target, moved_only, partition_column)
-    left = (scope.join(src_keys, _key_match(scope, src_keys, key, prefix), "left_anti")
-                 .select(F.col(partition_column).alias("__left")).distinct())
-    emptied = (moved_only.join(left, moved_only[partition_column].eqNullSafe(left["__left"]), "left_anti")
-                         .limit(1).collect())
-    if emptied:
-        raise ValueError(
-            f"upsert would empty partition {partition_column}={emptied[0][0]} of {path}; "
-            "rebuild the table from the drops instead")
+    emptied = []
+    if stored is not None:
+        left = stored.select(partition_column).distinct().exceptAll(out.select(partition_column).distinct())
+        emptied = [r[0] for r in left.collect()]  # folders, nearly always none
+    write_partition_overwrite(out, path, partition_column)
+    columns = StructType([f for f in out.schema.fields if f.name != partition_column])
+    for value in emptied:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{partition_column}={folder}")
 
 
 def _merge_latest(spark, src, path, schema, key, partition_column, order_column):
-    from pitwall.operators.dedup import latest_per_key
     names = schema.fieldNames()
     if not fs.is_table(spark, path):
         write_full_load(src.select(*names), path, partition_column)
@@ -148,17 +137,15 @@ def _merge_latest(spark, src, path, schema, key, partition_column, order_column)
     target = read_table(spark, path, schema)
     prefix = "__src_"
     src_keys = _renamed_keys(src, key, prefix)
-    moved = (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
-                   .select(partition_column))
-    touched = src.select(partition_column).unionByName(moved).distinct()
+    touched = src.select(partition_column).unionByName(
+        _matched_partitions(target, src_keys, key, prefix, partition_column))
     in_touched = in_partitions(target, touched, partition_column)
     both = (in_touched.select(*names).withColumn("__src", F.lit(0))
             .unionByName(src.select(*names).withColumn("__src", F.lit(1))))
-    from pyspark.sql import Window
     w = Window.partitionBy(*key).orderBy(F.col(order_column).desc(), F.col("__src").desc())
     out = (both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
                .drop("__rn", "__src"))
-    write_partition_overwrite(out, path, partition_column)
+    _replace_partitions(spark, out, in_touched, path, partition_column)
 
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: StructType,

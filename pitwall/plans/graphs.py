@@ -66,8 +66,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                     .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new
         if moved == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def teammate_components(spark: SparkSession, results: DataFrame) -> DataFrame:
@@ -130,9 +130,8 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
         scores = new
         dangling = stats["dangling"] or 0.0
         if (stats["change"] or 0.0) < tol:
-            break
-    scores = scores.select("node", "score")
-    return scores
+            return scores.select("node", "score")
+    raise RuntimeError(f"PageRank did not settle in {max_rounds} rounds")
 
 
 def driver_pagerank(spark: SparkSession, results: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import (audit_date, full_name, race_range, race_timestamp,
                                        whole_number)
-from pitwall.operators.dedup import (accepted_rows, conflicting_drops, latest_per_key,
-                                     validated_drop)
+from pitwall.operators.dedup import (accepted_rows, conflicting_drops, fullest_per_key,
+                                     latest_per_key, validated_drop)
 from pitwall.operators.upsert import (merge_upsert, read_table, write_full_load,
                                       write_partition_overwrite)
 from pitwall.plans.layers import Layers
@@ -83,7 +83,9 @@ def shape(spec: SourceSpec, raw: DataFrame, data_source: str = "",
 
 
 def validate(spec: SourceSpec, raw: DataFrame) -> DataFrame:
-    """Exact-distinct rows with the per-drop rule of the source applied."""
+    """The rows of each drop that count: one per key, for results the rows of the lowest ids."""
+    if spec.prefer:
+        return fullest_per_key(raw, list(spec.raw_key), list(spec.prefer))
     return validated_drop(raw, list(spec.raw_key),
                           RESULTS_RULE if spec.name == "results" else None)
 
@@ -178,6 +180,8 @@ def snapshot_of(raw: DataFrame, file_date: str) -> DataFrame:
 def accepted_facts(spec: SourceSpec, raw: DataFrame) -> DataFrame:
     """Validated rows of every drop that passes the key check (raw names)."""
     valid = validate(spec, raw)
+    if spec.prefer:
+        return valid  # one row per key by now, so no drop can conflict
     return accepted_rows(valid, conflict_key(spec))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_time_ms
+from pitwall.operators.joins import join_on_keys
 from pitwall.operators.ranking import exact_median, rank_asc
 from pitwall.operators.stats import exact_median_by
 from pitwall.plans.reference_sql import over_processed
@@ -39,15 +40,15 @@ def laps_led(lap_times: DataFrame) -> DataFrame:
 
 
 def lap_leaders(lap_times: DataFrame) -> DataFrame:
-    """The leader of every lap that has exactly one position-1 row."""
+    """The leader of every lap that has exactly one position-1 row, of a known driver."""
     return (lap_times.where(F.col("position") == 1).groupBy("race_id", "lap")
             .agg(F.count(F.lit(1)).alias("__n"), F.min("driver_id").alias("leader"))
-            .where(F.col("__n") == 1).drop("__n"))
+            .where((F.col("__n") == 1) & F.col("leader").isNotNull()).drop("__n"))
 
 
 def lead_changes(lap_times: DataFrame) -> DataFrame:
     leaders = lap_leaders(lap_times)
-    w = Window.partitionBy("race_id").orderBy("lap")
+    w = Window.partitionBy("race_id").orderBy(F.col("lap").asc_nulls_last())
     changes = leaders.withColumn("__prev", F.lag("leader").over(w))
     return changes.groupBy("race_id").agg(
         F.count(F.when(F.col("__prev").isNotNull() & ~F.col("__prev").eqNullSafe(F.col("leader")), 1))
@@ -122,14 +123,14 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     best = laps.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
     # ``best`` has one row per circuit; AQE sees its real size after the
     # aggregate and broadcasts it instead of shuffling the lap rows.
-    return (laps.join(best, ["circuit_id", "milliseconds"])
+    return (join_on_keys(laps, best, ["circuit_id", "milliseconds"])
                 .select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds"))
 
 
 def lap_time_outliers(lap_times: DataFrame, factor: float = 1.5) -> DataFrame:
     timed = lap_times.where(F.col("milliseconds").isNotNull())
     med = timed.groupBy("race_id", "driver_id").agg(exact_median("milliseconds").alias("median_ms"))
-    j = timed.join(med, ["race_id", "driver_id"])
+    j = join_on_keys(timed, med, ["race_id", "driver_id"])
     return (j.where(F.col("milliseconds") >= F.lit(factor) * F.col("median_ms"))
              .select("race_id", "driver_id", "lap", "milliseconds", "median_ms",
                      (F.col("milliseconds") / F.col("median_ms")).alias("ratio")))
@@ -239,7 +240,7 @@ SELECT race_id, driver_id, count(*) AS laps_led, min(lap) AS first_lap_led
 FROM p_lap_times WHERE position = 1 GROUP BY race_id, driver_id""", "p_lap_times")
 
 _LEADERS = """leaders AS (SELECT race_id, lap, min(driver_id) AS leader FROM p_lap_times WHERE position = 1
-                          GROUP BY race_id, lap HAVING count(*) = 1)"""
+                          GROUP BY race_id, lap HAVING count(*) = 1 AND min(driver_id) IS NOT NULL)"""
 
 LEAD_CHANGES_SQL = over_processed(f"""
 WITH {_LEADERS},
@@ -305,7 +306,7 @@ LAP_TIME_OUTLIERS_SQL = over_processed("""
 WITH m AS (SELECT race_id, driver_id, CAST(quantile_cont(milliseconds, 0.5) AS DOUBLE) AS median_ms
            FROM p_lap_times WHERE milliseconds IS NOT NULL GROUP BY race_id, driver_id)
 SELECT l.race_id, l.driver_id, l.lap, l.milliseconds, m.median_ms, l.milliseconds / m.median_ms AS ratio
-FROM p_lap_times l JOIN m ON m.race_id = l.race_id AND m.driver_id = l.driver_id
+FROM p_lap_times l JOIN m ON m.race_id IS NOT DISTINCT FROM l.race_id AND m.driver_id IS NOT DISTINCT FROM l.driver_id
 WHERE l.milliseconds IS NOT NULL AND l.milliseconds >= 1.5 * m.median_ms""", "p_lap_times")
 
 GRAND_SLAMS_SQL = over_processed(f"""

@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.scan import running_totals
+from pitwall.operators.joins import join_on_keys
 from pitwall.plans.laps import qualifying_gap_to_pole, stint_lengths
 from pitwall.plans.results_stats import with_season
 
@@ -32,18 +32,18 @@ def _history(r: DataFrame, who: str, value: str, prefix: str, prior: float,
 
     ``r`` has one row per result with ``race_year``, ``date``, ``race_id`` and
     ``result_id``.  Earlier seasons come from per-season totals accumulated
-    over seasons (one row per season); the current season from a skew-safe
-    running total per ``who`` and season.  Returns ``result_id``, ``{prefix}_n`` (earlier
+    over seasons (one row per season); the current season from
+    the totals of its earlier dates.  Returns ``result_id``, ``{prefix}_n`` (earlier
     results) and ``{prefix}_mean``.
     """
     v = F.col(value).cast("double")
     season = r.groupBy(who, "race_year").agg(F.sum(v).alias("__s"), F.count(v).alias("__c"))
-    ws = (Window.partitionBy(who).orderBy("race_year")
+    ws = (Window.partitionBy(who).orderBy(F.col("race_year").asc_nulls_last())
                 .rowsBetween(Window.unboundedPreceding, -1))
     season = season.select(who, "race_year", F.coalesce(F.sum("__s").over(ws), F.lit(0.0)).alias("__ps"),
                            F.coalesce(F.sum("__c").over(ws), F.lit(0)).alias("__pc"))
     sofar = _before_each(r, who, v)
-    j = sofar.join(season, [who, "race_year"])
+    j = join_on_keys(sofar, season, [who, "race_year"])
     n = F.col("__pc") + F.col("__sc")
     mean = (F.col("__ps") + F.col("__ss") + F.lit(weight * prior)) / (n + F.lit(weight))
     return j.select("result_id", n.cast("double").alias(f"{prefix}_n"), mean.alias(f"{prefix}_mean"))
@@ -63,19 +63,18 @@ def _season_so_far(r: DataFrame, who: str, value: str, prefix: str, prior: float
 
 
 def _before_each(r: DataFrame, who: str, v) -> DataFrame:
-    """Sum (``__ss``) and count (``__sc``) of ``v`` over ``who``'s earlier results in the same season.
+    """Sum (``__ss``) and count (``__sc``) of ``v`` over ``who``'s results on earlier dates of the same season.
 
-    A skew-safe running total (one driver can be in almost every race), minus
-    the result's own value.
+    Other results of the same race day are not known before the race.  Values
+    are summed per date first, so a window holds at most a season's dates.
     """
-    base = r.select("result_id", who, "race_year", "date", "race_id",
-                    v.alias("__v"), v.isNotNull().cast("int").alias("__one"))
-    run = running_totals(base, [who, "race_year"],
-                         [F.col("date").asc_nulls_last(), F.col("race_id"), F.col("result_id")],
-                         [("__v", "__sum"), ("__one", "__cnt")])
-    return run.select("result_id", who, "race_year",
-                      (F.coalesce("__sum", F.lit(0.0)) - F.coalesce("__v", F.lit(0.0))).alias("__ss"),
-                      (F.col("__cnt") - F.col("__one")).alias("__sc"))
+    keys = [who, "race_year", "date"]
+    days = r.groupBy(*keys).agg(F.sum(v).alias("__s"), F.count(v).alias("__c"))
+    before = (Window.partitionBy(who, "race_year").orderBy(F.col("date").asc_nulls_last())
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select(*keys, F.coalesce(F.sum("__s").over(before), F.lit(0.0)).alias("__ss"),
+                       F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__sc"))
+    return join_on_keys(r.select("result_id", *keys), days, keys)
 
 
 def _fill(df: DataFrame, cols: list[str], default: float) -> DataFrame:
@@ -100,7 +99,6 @@ def finishing_position_model(results: DataFrame, races: DataFrame, qualifying: D
                .join(_history(ex, "driver_id", "position", "drv", float(prior)), "result_id", "left")
                .join(_history(ex, "constructor_id", "position", "team", float(prior)), "result_id", "left"))
     feats = _fill(feats, ["quali_gap"], 5.0)
-    feats = feats.withColumn("has_quali", F.col("quali_gap") < 5.0)
     feats = feats.withColumn("circuit", F.coalesce(F.col("circuit_id").cast("string"), F.lit("?")))
     stages = [
         StringIndexer(inputCol="circuit", outputCol="circuit_ix", handleInvalid="keep"),

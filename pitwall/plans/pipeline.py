@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.dedup import exact_distinct, lowest_id_per_group
+from pitwall.operators.dedup import accepted_rows, exact_distinct, lowest_id_per_group
 from pitwall.operators.upsert import merge_upsert
 from pitwall.plans import presentation as P
 from pitwall.plans.ingest import (RESULTS_RULE, LoadOutcome, assert_drop_order, drop_results,
@@ -134,7 +134,9 @@ def results_partition_overwrite(spark: SparkSession, drops: DropSource, root: st
     ddl = PROCESSED_DDL["results"] + ", race_range BIGINT"
     for d in sorted(dates or drops.drop_dates()):
         raw = drops.read("results", d)
-        rows = lowest_id_per_group(exact_distinct(raw), list(RESULTS_RULE[0]), RESULTS_RULE[1])
+        # As on any load, a drop with two different rows for one result is rejected.
+        rows = accepted_rows(lowest_id_per_group(exact_distinct(raw), list(RESULTS_RULE[0]), RESULTS_RULE[1]),
+                             [RESULTS_RULE[1]])
         shaped = with_partition(spec, shape(spec, rows, data_source))
         merge_upsert(spark, shaped, path, struct_of(ddl), ["race_id"], "race_range")
     return layers.read_processed("results")

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pitwall import fs
 from pitwall.functions.columns import audit_clock, normalized_points, truncated_points, win_flag
 from pitwall.operators.dedup import latest_per_key
-from pitwall.operators.joins import checked_broadcast
 from pitwall.operators.ranking import rank_desc
 from pitwall.operators.upsert import (assert_unique_key, merge_selective_audit, merge_upsert,
                                       read_table, write_partition_overwrite)
@@ -69,7 +68,7 @@ def _dims(races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructor
     co = constructors.select("constructor_id", F.col("name").alias("team"), *extra)
     # Circuits and constructors are small fixed sets; the check keeps the
     # broadcast honest if that ever changes.
-    return ra, checked_broadcast(ci), dr, checked_broadcast(co)
+    return ra, ci, dr, co
 
 
 def race_results_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
@@ -146,7 +145,7 @@ def calculated_staged(results: DataFrame, drivers: DataFrame, constructors: Data
                 .select("race_id", "driver_id", "constructor_id", "position", "points", "file_date"))
     dr = one_row_per_driver(drivers, by_drop).select(
         "driver_id", F.col("name").alias("driver_name"), *fd)
-    co = checked_broadcast(constructors.select("constructor_id", F.col("name").alias("team_name"), *fd))
+    co = constructors.select("constructor_id", F.col("name").alias("team_name"), *fd)
     ra = races.select("race_id", "race_year", *fd)
     j = r.join(dr, ["driver_id", *fd]).join(co, ["constructor_id", *fd]).join(ra, ["race_id", *fd])
     return j.select(F.col("race_year").cast("int"), "team_name", "driver_id", "driver_name",

@@ -70,13 +70,15 @@ SELECT * FROM ({ACCEPTED_RESULTS_SQL}) a
 QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY file_date DESC) = 1"""
 
 
-def accepted_fact_sql(table: str, columns: str, key: str, shaped_columns: str) -> str:
-    """Exact-distinct rows of the drops without key conflicts, shaped."""
+def accepted_fact_sql(table: str, preferred: str, key: str, shaped_columns: str) -> str:
+    """Per drop and key the row with the fewest NULLs, then the least by ``preferred``, shaped."""
+    columns = preferred.split(", ")
+    nulls = " + ".join(f"({c} IS NULL)::INT" for c in columns)
+    order = ", ".join(f"{c} NULLS LAST" for c in columns)
     return f"""
-WITH d AS (SELECT DISTINCT {columns}, file_date FROM {table}),
-bad AS (SELECT file_date FROM d GROUP BY file_date, {key} HAVING count(*) > 1)
 SELECT {shaped_columns}, '' AS data_source, file_date, current_date AS ingested_date
-FROM d WHERE file_date NOT IN (SELECT file_date FROM bad)"""
+FROM {table}
+QUALIFY row_number() OVER (PARTITION BY {key}, file_date ORDER BY {nulls}, {order}) = 1"""
 
 
 def latest_fact_sql(accepted: str, key: str) -> str:
@@ -86,17 +88,17 @@ QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY file_date DESC) = 1"""
 
 
 PROCESSED_PIT_STOPS_SQL = latest_fact_sql(accepted_fact_sql(
-    "pit_stops", "raceId, driverId, stop, lap, time, duration, milliseconds", "raceId, driverId, stop",
+    "pit_stops", "milliseconds, lap, time, duration", "raceId, driverId, stop",
     "raceId AS race_id, driverId AS driver_id, stop, lap, time, duration, milliseconds"),
     "race_id, driver_id, stop")
 
 PROCESSED_LAP_TIMES_SQL = latest_fact_sql(accepted_fact_sql(
-    "lap_times", "raceId, driverId, lap, position, time, milliseconds", "raceId, driverId, lap",
+    "lap_times", "milliseconds, position, time", "raceId, driverId, lap",
     "raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds"),
     "race_id, driver_id, lap")
 
 PROCESSED_QUALIFYING_SQL = latest_fact_sql(accepted_fact_sql(
-    "qualifying", "qualifyId, raceId, driverId, constructorId, number, position, q1, q2, q3",
+    "qualifying", "raceId, driverId, constructorId, number, position, q1, q2, q3",
     "qualifyId",
     "qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, "
     "constructorId AS constructor_id, number, position, q1, q2, q3"),
@@ -136,10 +138,8 @@ UNION ALL SELECT 'qualifying', count(*) FROM p_qualifying""", **PROCESSED_VIEWS)
 
 # Loading by whole races: de-duplicated drops; per race, the rows of the
 # latest drop that holds the race.
-RESULTS_BY_RACE_SQL = """
-WITH d AS (SELECT DISTINCT * FROM results),
-low AS (SELECT * FROM d QUALIFY resultId IS NOT DISTINCT FROM
-            min(resultId) OVER (PARTITION BY raceId, driverId, file_date)),
+RESULTS_BY_RACE_SQL = f"""
+WITH low AS (SELECT * FROM ({ACCEPTED_RAW_RESULTS_SQL}) a),
 last_drop AS (SELECT raceId, max(file_date) AS file_date FROM low GROUP BY raceId)
 SELECT l.resultId AS result_id, l.raceId AS race_id, l.driverId AS driver_id, l.position, l.points,
        l.file_date

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import checked_broadcast
+from pitwall.operators.joins import join_on_keys
 from pitwall.operators.ranking import rank_desc
 from pitwall.operators.scan import running_total
 from pitwall.plans.reference_sql import over_processed
@@ -70,7 +70,7 @@ def constructor_season_summary(results: DataFrame, races: DataFrame,
         F.count(F.when(F.col("position").between(1, 3), 1)).alias("podiums"),
         F.count(F.when(F.col("position").isNull(), 1)).alias("not_classified"),
         F.sum("points").alias("points"))
-    teams = checked_broadcast(constructors.select("constructor_id", F.col("name").alias("team")))
+    teams = (constructors.select("constructor_id", F.col("name").alias("team")))
     return (agg.join(teams, "constructor_id", "left")
                .select("race_year", "constructor_id", "team", "entries", "wins", "podiums",
                        "not_classified", "points"))
@@ -90,7 +90,7 @@ def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     cum = running_total(per_race, ["race_year", "driver_id"],
                         [F.col("date").asc_nulls_last(), F.col("race_id")],
                         "race_points", "cumulative_points").drop("race_points", "date")
-    return (r.join(cum, ["race_year", "driver_id", "race_id"])
+    return (join_on_keys(r, cum, ["race_year", "driver_id", "race_id"])
              .select("race_year", "race_id", "driver_id", "points", "cumulative_points"))
 
 
@@ -111,20 +111,20 @@ def standings_by_date(results: DataFrame, races: DataFrame) -> DataFrame:
     r = with_season(results, races, ["date"]).where(F.col("date").isNotNull())
     dates = _season_dates(r)
     last = dates.groupBy("race_year").agg(F.max("date_idx").alias("n_dates"))
-    day = (r.join(dates, ["race_year", "date"])
+    day = (join_on_keys(r, dates, ["race_year", "date"])
             .groupBy("race_year", "driver_id", "date_idx")
             .agg(F.sum(F.coalesce("points", F.lit(0.0))).alias("day_points")))
     first = day.groupBy("race_year", "driver_id").agg(F.min("date_idx").alias("first_idx"))
-    grid = (first.join(last, "race_year")
+    grid = (join_on_keys(first, last, ["race_year"])
                  .select("race_year", "driver_id",
                          F.explode(F.sequence("first_idx", "n_dates")).alias("date_idx")))
     w = (Window.partitionBy("race_year", "driver_id").orderBy("date_idx")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = (grid.join(day, ["race_year", "driver_id", "date_idx"], "left")
+    cum = (join_on_keys(grid, day, ["race_year", "driver_id", "date_idx"], "left")
                .withColumn("cumulative_points",
                            F.sum(F.coalesce("day_points", F.lit(0.0))).over(w)))
     ranked = rank_desc(cum, "cumulative_points", ["race_year", "date_idx"])
-    return (ranked.join(dates, ["race_year", "date_idx"])
+    return (join_on_keys(ranked, dates, ["race_year", "date_idx"])
                   .select("race_year", "date", "driver_id", "cumulative_points", "rank"))
 
 
@@ -133,7 +133,7 @@ def season_champions(results: DataFrame, races: DataFrame) -> DataFrame:
         F.sum(F.coalesce("points", F.lit(0.0))).alias("total_points"),
         F.count(F.when(F.col("position") == 1, 1)).alias("wins"))
     best = per.groupBy("race_year").agg(F.max("total_points").alias("__best"))
-    return (per.join(best, "race_year")
+    return (join_on_keys(per, best, ["race_year"])
                .where(F.col("total_points") == F.col("__best"))
                .select("race_year", "driver_id", "total_points", "wins"))
 
@@ -228,7 +228,7 @@ def status_breakdown(results: DataFrame, races: DataFrame) -> DataFrame:
     per = with_season(results, races).groupBy("race_year", "status_id").agg(
         F.count(F.lit(1)).alias("results"))
     season = per.groupBy("race_year").agg(F.sum("results").alias("__all"))
-    return (per.join(season, "race_year")
+    return (join_on_keys(per, season, ["race_year"])
                .select("race_year", "status_id", "results",
                        (F.col("results") / F.col("__all")).alias("share")))
 
@@ -335,10 +335,10 @@ def orphan_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                    drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     """Processed results that the presentation joins drop, with the missing match."""
     ra = races.select("race_id", "circuit_id").withColumn("__race", F.lit(True))
-    ci = checked_broadcast(circuits.select("circuit_id").distinct().withColumn("__circuit", F.lit(True)))
+    ci = (circuits.select("circuit_id").distinct().withColumn("__circuit", F.lit(True)))
     dr = (drivers.where(F.col("driver_id").isNotNull()).select("driver_id").distinct()
                  .withColumn("__driver", F.lit(True)))
-    co = checked_broadcast(constructors.select("constructor_id").distinct()
+    co = (constructors.select("constructor_id").distinct()
                            .withColumn("__team", F.lit(True)))
     j = (results.select("result_id", "race_id", "driver_id", "constructor_id")
                 .join(ra, "race_id", "left").join(ci, "circuit_id", "left")

@@ -29,6 +29,7 @@ class SourceSpec:
     raw_format: str                   # "csv", "json" or "json_multiline"
     partition_column: str | None = None
     extra_raw: tuple = field(default=())   # declared by raw tables but not ingested
+    prefer: tuple = field(default=())      # raw columns that choose between a drop's rows of one key
 
     @property
     def raw_schema(self) -> T.StructType:
@@ -115,7 +116,7 @@ PIT_STOPS = SourceSpec(
     key=("race_id", "driver_id", "stop"), raw_key=("raceId", "driverId", "stop"),
     required=("raceId", "driverId", "stop", "lap", "time"),
     load="incremental", raw_file="pit_stops.json", raw_format="json_multiline",
-    partition_column="race_range",
+    partition_column="race_range", prefer=("milliseconds", "lap", "time", "duration"),
 )
 
 LAP_TIMES = SourceSpec(
@@ -127,7 +128,7 @@ LAP_TIMES = SourceSpec(
     key=("race_id", "driver_id", "lap"), raw_key=("raceId", "driverId", "lap"),
     required=("raceId", "driverId", "lap"),
     load="incremental", raw_file="lap_times", raw_format="csv",
-    partition_column="race_range",
+    partition_column="race_range", prefer=("milliseconds", "position", "time"),
 )
 
 QUALIFYING = SourceSpec(
@@ -141,6 +142,7 @@ QUALIFYING = SourceSpec(
     required=("qualifyId", "raceId", "driverId", "constructorId"),
     load="incremental", raw_file="qualifying", raw_format="json_multiline",
     partition_column="race_range",
+    prefer=("raceId", "driverId", "constructorId", "number", "position", "q1", "q2", "q3"),
 )
 
 SOURCES: dict[str, SourceSpec] = {

@@ -19,8 +19,7 @@ def test_running_sum_and_max_match_a_window(spark):
     w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for how, fn in (("sum", F.sum), ("max", F.max)):
         want = {(r.g, r.o): r.x for r in df.withColumn("x", fn("v").over(w)).collect()}
-        got = {(r.g, r.o): r.x for r in running_total(df, ["g"], ["o"], "v", "x", how, partitions=16,
-                                                              max_group_rows=100).collect()}
+        got = {(r.g, r.o): r.x for r in running_total(df, ["g"], ["o"], "v", "x", how, partitions=16).collect()}
         assert got == want, how
         small = {(r.g, r.o): r.x for r in running_total(df, ["g"], ["o"], "v", "x", how).collect()}
         assert small == want, how

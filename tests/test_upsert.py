@@ -94,3 +94,12 @@ def test_touched_partitions_are_pruned_in_the_scan(spark, scratch):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "p#" in plan and " IN (3,7)" in plan.replace(", ", ",")
     assert sorted({r.p for r in pruned.collect()}) == [3, 7]
+
+
+def test_a_partition_whose_keys_all_move_is_left_empty(spark, scratch):
+    for order in (None, "d"):
+        path = f"{scratch}/{order}"
+        merge_upsert(spark, spark.createDataFrame([(1, "a", "d1", 0), (2, "b", "d1", 1)], SCHEMA), path, SCHEMA, ["k"], "p")
+        merge_upsert(spark, spark.createDataFrame([(1, "a", "d2", 1)], SCHEMA), path, SCHEMA, ["k"], "p",
+                     key_may_move=True, order_column=order)
+        assert _rows(spark, path) == [(1, "a", "d2", 1), (2, "b", "d1", 1)]
