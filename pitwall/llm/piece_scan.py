@@ -123,10 +123,10 @@ def piece_bytes(folder: str) -> list[bytes]:
             for i in range(model.get_piece_size())]
 
 
-def decode(ids: list[int], folder: str) -> str:
+def decode(ids: np.ndarray, folder: str) -> str:
     """The text that ``ids`` stand for, with the space that the tokeniser puts in front."""
     table = piece_bytes(folder)
-    return b"".join([table[i] for i in ids]).decode("utf-8")
+    return b"".join([table[i] for i in ids.tolist()]).decode("utf-8")
 
 
 def choose_states(matrices: pd.DataFrame) -> pd.DataFrame:
@@ -167,9 +167,12 @@ def encode_pieces(documents: DataFrame, chunk: int = 1 << 16, tokenizers: str |
     result = f"doc_id {kind}, chunk int, text string, ids array<int>"
 
     def whole(batches):
-        for rows in batches:
-            ids = piece_tokenizer(folder).encode(rows["text"].tolist(), num_threads=1)
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "chunk": 0, "text": rows["text"], "ids": ids})
+        encode = piece_tokenizer(folder).encode
+        for batch in batches:
+            for start in range(0, len(batch), 256):  # few rows at a time: ids take more room than texts
+                rows = batch.iloc[start:start + 256]
+                ids = [np.array(encode(text), np.int32) for text in rows["text"]]
+                yield pd.DataFrame({"doc_id": rows["doc_id"].values, "chunk": 0, "text": rows["text"].values, "ids": ids})
 
     small = docs.where(F.length("text") <= chunk).mapInPandas(whole, result)
 
@@ -200,8 +203,8 @@ def encode_pieces(documents: DataFrame, chunk: int = 1 << 16, tokenizers: str |
 
     def traced(batches):
         for rows in batches:
-            ids = [lattice(folder).trace(r.part, (r.entry_end + r.lead, r.entry_piece), (r.exit_end + r.lead, r.exit_piece))
-                   for r in rows.itertuples()]
+            ids = [np.array(lattice(folder).trace(r.part, (r.entry_end + r.lead, r.entry_piece),
+                                                  (r.exit_end + r.lead, r.exit_piece)), np.int32) for r in rows.itertuples()]
             said = [r.part[r.entry_end + r.lead:r.exit_end + r.lead].replace(SPACE, " ")[r.chunk == 0:] for r in rows.itertuples()]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "chunk": rows["chunk"], "text": said, "ids": ids})
 
