@@ -39,7 +39,7 @@ class Settings:
 
     examples: int = 20_000     # labelled rows used, chosen by hash
     terms: int = 1_000         # indicator terms kept at most
-    lift: float = 5.0          # a term's share of toxic texts over that of all texts
+    odds: float = 10.0         # least odds of a toxic text given a term, over those of any text
     chi_square: float = 25.0   # least chi-square of a term against the label
     support: float = 0.001     # least share of labelled texts that hold a term, and at least 4 texts
     neighbours: int = 25
@@ -167,7 +167,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings | N
     gap = t * (total - toxic) - (n - t) * toxic
     chi = gap * gap * float(total) / (float(max(1, toxic * (total - toxic))) * n * (F.lit(total + 1) - n))
     terms = (_term_counts(labelled).withColumn("chi", chi.cast("double"))
-             .where((F.col("chi") >= settings.chi_square) & (n >= max(4.0, settings.support * total)) & (t * total >= settings.lift * n * toxic) & (F.lit(toxic) > 0))
+             .where((F.col("chi") >= settings.chi_square) & (n >= max(4.0, settings.support * total)) & F.lit(toxic > 0)
+                    & ((t + 0.5) * (total - toxic) >= settings.odds * (n - t + 0.5) * toxic))
              .orderBy(F.desc("chi"), "term").limit(settings.terms))
     terms = [r["term"] for r in terms.collect()]
     held = _document_counts(docs, terms) if terms else {}
