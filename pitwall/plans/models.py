@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_on_keys
+from pitwall.operators.scan import materialize
 from pitwall.plans.laps import qualifying_gap_to_pole, stint_lengths
 from pitwall.plans.results_stats import with_season
 
@@ -107,7 +108,8 @@ def finishing_position_model(results: DataFrame, races: DataFrame, qualifying: D
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4,
                      maxBins=128, seed=seed),
     ]
-    data = feats.withColumn("label", F.col("position").cast("double"))
+    # Written once: fitting reads the features many times.
+    data = materialize(feats.withColumn("label", F.col("position").cast("double")), "position-features")
     train = data.where(F.col("race_year") <= TRAIN_LAST_SEASON)
     if not train.limit(1).collect():
         return data.limit(0).select("result_id", F.col("position").cast("int").alias("actual"),
@@ -157,7 +159,7 @@ def retirement_risk_model(results: DataFrame, races: DataFrame) -> DataFrame:
                                    "team_season_logit", "drv_season_logit"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100),
     ]
-    data = feats.withColumn("label", F.col("label").cast("double"))
+    data = materialize(feats.withColumn("label", F.col("label").cast("double")), "retirement-features")
     train = data.where(F.col("race_year") <= TRAIN_LAST_SEASON)
     if train.select("label").distinct().count() < 2:
         return data.limit(0).select("result_id", F.col("label").cast("int").alias("label"),
