@@ -82,12 +82,3 @@ def race_range(race_id: str | Column = "race_id", width: int = 1000) -> Column:
     """Storage folder of a race: consecutive ids grouped ``width`` at a time."""
     r = F.col(race_id) if isinstance(race_id, str) else race_id
     return F.floor(r / F.lit(width)).cast("bigint")
-
-
-def null_safe_key_match(left, right, keys) -> Column:
-    """Equality on every key column where NULL matches NULL."""
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond

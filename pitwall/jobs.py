@@ -24,6 +24,7 @@ from pitwall.plans import laps as L
 from pitwall.plans import models as M
 from pitwall.plans import presentation as P
 from pitwall.plans import quality as Q
+from pitwall.plans import reports as RP
 from pitwall.plans import results_stats as RS
 from pitwall.plans.layers import Layers
 from pitwall.schemas import PROCESSED_DDL, PRESENTATION_DDL, struct_of
@@ -95,11 +96,8 @@ def ingest_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.ingest_all_sources(spark, _drops(spark, tables_dir), new_run_dir(spark, "ingest-all"))
 
 
-PRESENTATION_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
-
-
 def _presentation(spark, tables_dir, table, presentation):
-    layers = _run_pipeline(spark, tables_dir, f"presentation-{table}", PRESENTATION_INPUTS,
+    layers = _run_pipeline(spark, tables_dir, f"presentation-{table}", PL.PRESENTATION_INPUTS,
                            presentation)
     if not layers.has_presentation(table):
         return spark.createDataFrame([], struct_of(PRESENTATION_DDL[table]))
@@ -131,6 +129,27 @@ def backfill_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
                              reset=True)
 
 
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standings and dominance reports, published from the stored layers after all drops."""
+    layers = _run_pipeline(spark, tables_dir, "reports", PL.PRESENTATION_INPUTS, PL.ALL_PRESENTATION)
+    return RP.publish_reports(spark, layers)
+
+
+def staged_drop_preview(spark: SparkSession, tables_dir: str, file_date: str = "2021-04-18") -> DataFrame:
+    """What the drop of ``file_date`` would add to or change in the scored results."""
+    drops = _drops(spark, tables_dir)
+    layers = Layers.open(spark, new_run_dir(spark, "preview"))
+    PL.run_drops(spark, drops, layers, [d for d in drops.drop_dates() if d < file_date],
+                 sources=PL.PRESENTATION_INPUTS, presentation=("calculated_race_results",))
+    PL.run_drops(spark, drops, layers, [file_date], sources=PL.PRESENTATION_INPUTS, presentation=())
+    return RP.staged_drop_preview(spark, layers, file_date)
+
+
+def drop_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every load of every drop, stored as a table."""
+    return Q.write_report(spark, Q.drop_load_log(_drops(spark, tables_dir)), new_run_dir(spark, "load-log") + "/log")
+
+
 def late_correction_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.late_correction_refresh(spark, _drops(spark, tables_dir),
                                       new_run_dir(spark, "late-corrections"))

@@ -29,13 +29,11 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import (audit_date, full_name, race_range, race_timestamp,
                                        whole_number)
-from pitwall.operators.dedup import (accepted_rows, conflicting_drops, fullest_per_key,
-                                     latest_per_key, validated_drop)
+from pitwall.operators.dedup import accepted_rows, fullest_per_key, latest_per_key, validated_drop
 from pitwall.operators.upsert import (merge_upsert, read_table, write_full_load,
                                       write_partition_overwrite)
 from pitwall.plans.layers import Layers
-from pitwall.schemas import (PROCESSED_DDL, RACE_RANGE_WIDTH, SOURCE_ORDER, SOURCES,
-                             SourceSpec, struct_of)
+from pitwall.schemas import PROCESSED_DDL, RACE_RANGE_WIDTH, SOURCES, SourceSpec, struct_of
 from pitwall.sources.drops import DropSource
 
 log = logging.getLogger(__name__)
@@ -140,16 +138,6 @@ def ingest_source(spark: SparkSession, drops: DropSource, layers: Layers, source
     return LoadOutcome(source, file_date, "loaded")
 
 
-def ingest_sources(spark: SparkSession, drops: DropSource, layers: Layers, file_date: str,
-                   sources=SOURCE_ORDER, data_source: str = "",
-                   today: _dt.date | None = None) -> list[LoadOutcome]:
-    """Run the loads of one drop in order; a rejected fact drop is reported, not fatal."""
-    outcomes = []
-    for source in sources:
-        outcomes.append(ingest_source(spark, drops, layers, source, file_date, data_source, today))
-    return outcomes
-
-
 def drop_results(spark: SparkSession, layers: Layers, file_date: str) -> DataFrame:
     """Processed results whose ``file_date`` is the drop (its accepted rows)."""
     ddl = PROCESSED_DDL["results"]
@@ -173,10 +161,6 @@ def latest_snapshot(raw: DataFrame) -> DataFrame:
     return raw.join(last, raw["file_date"] == last["__last"]).drop("__last")
 
 
-def snapshot_of(raw: DataFrame, file_date: str) -> DataFrame:
-    return raw.where(F.col("file_date") == F.lit(file_date))
-
-
 def accepted_facts(spec: SourceSpec, raw: DataFrame) -> DataFrame:
     """Validated rows of every drop that passes the key check (raw names)."""
     valid = validate(spec, raw)
@@ -203,13 +187,6 @@ def processed_state(drops: DropSource, source: str, dates=None, data_source: str
     return latest_per_key(shaped, list(spec.key))
 
 
-def rejected_drops(drops: DropSource, source: str, dates=None) -> DataFrame:
-    """Drops of a fact source whose load is rejected (one row per ``file_date``)."""
-    spec = SOURCES[source]
-    raw = _dates_filter(drops.read(source), dates)
-    return conflicting_drops(validate(spec, raw), conflict_key(spec))
-
-
 class ProcessedTables:
     """Lazy access to the processed tables after all drops, computed from the drops.
 

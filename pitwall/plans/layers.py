@@ -3,9 +3,9 @@
 ``<root>/<generation>/processed/<table>``, ``.../presentation/<table>`` and
 ``.../staging/<table>``.  A reset does not delete anything: it starts a new
 generation and points ``<root>/_current`` at it, so the previous tables stay
-readable until an operator removes them.  ``_progress/<date>`` marks drops that
-were fully loaded, which lets a stopped run resume with the first unfinished
-drop and keeps drops in date order.
+readable until an operator removes them.  ``_progress/<step>/<date>`` marks
+which source or presentation table has taken in which drop, whatever job did
+it, so that a stopped run resumes where it was and drops stay in date order.
 """
 
 from __future__ import annotations
@@ -53,11 +53,15 @@ class Layers:
         part = SOURCES[table].partition_column
         if part and part not in ddl:
             ddl = f"{ddl}, {part} BIGINT"
+        if not self.has_processed(table):
+            return self.spark.createDataFrame([], struct_of(PROCESSED_DDL[table]))
         return read_table(self.spark, self.processed(table), struct_of(ddl)).select(
             *struct_of(PROCESSED_DDL[table]).fieldNames())
 
     def read_presentation(self, table: str) -> DataFrame:
         schema = struct_of(PRESENTATION_DDL[table])
+        if not self.has_presentation(table):
+            return self.spark.createDataFrame([], schema)
         return read_table(self.spark, self.presentation(table), schema).select(*schema.fieldNames())
 
     def has_processed(self, table: str) -> bool:
@@ -66,12 +70,12 @@ class Layers:
     def has_presentation(self, table: str) -> bool:
         return fs.is_table(self.spark, self.presentation(table))
 
-    # progress of a multi-drop run
-    def done_dates(self, stage: str) -> list[str]:
-        return fs.list_dirs(self.spark, f"{self.base}/_progress/{stage}")
+    def done_dates(self, step: str) -> list[str]:
+        """Drops that ``step`` (a source or a presentation table) has taken in."""
+        return fs.list_dirs(self.spark, f"{self.base}/_progress/{step}")
 
-    def mark_done(self, stage: str, file_date: str) -> None:
-        fs.mkdirs(self.spark, f"{self.base}/_progress/{stage}/{file_date}")
+    def mark_done(self, step: str, file_date: str) -> None:
+        fs.mkdirs(self.spark, f"{self.base}/_progress/{step}/{file_date}")
 
     def write_load_log(self, outcomes) -> None:
         """Append what happened to each source load (loaded / rejected and why)."""
@@ -85,16 +89,21 @@ class Layers:
     def load_log(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.base}/_load_log")
 
-    def table_sizes(self, names: list[tuple[str, str]]) -> DataFrame:
-        """One row per (layer, table): ``table_name`` and ``row_count``; 0 for a missing table."""
-        rows = []
-        for layer, name in names:
-            if layer == "processed":
-                n = self.read_processed(name).count() if self.has_processed(name) else 0
-            else:
-                n = self.read_presentation(name).count() if self.has_presentation(name) else 0
-            rows.append((name, int(n)))
-        return self.spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")
+
+class StoredTables:
+    """The processed tables of a stored layer, each an attribute named after its source.
+
+    Takes the place of ``ProcessedTables`` in any analysis, which then reads the
+    stored tables and does not go through the drops again.
+    """
+
+    def __init__(self, layers: Layers):
+        self.layers = layers
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in PROCESSED_DDL:
+            return self.layers.read_processed(name)
+        raise AttributeError(name)
 
 
 def sizes_frame(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:

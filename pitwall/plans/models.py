@@ -1,7 +1,7 @@
 """Learned models: finishing position, retirement risk and lap pace.
 
-All three are Spark ML pipelines trained on seasons up to 2019 and applied
-to 2020 and 2021.  Features about form use only earlier races: a driver's
+All three are Spark ML pipelines trained on seasons up to 2019; the first two
+are applied to 2020 and 2021, the last to every season.  Features about form use only earlier races: a driver's
 (or team's) figures from earlier seasons plus the season so far before
 the race, computed with windows per driver and season (bounded groups) and
 running totals over per-season summaries, so no task holds a driver's whole
@@ -170,6 +170,20 @@ def retirement_risk_model(results: DataFrame, races: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("probability"))
 
 
+def gap_ahead(lap_times: DataFrame) -> DataFrame:
+    """``race_id, driver_id, lap, gap_ahead``: seconds to the car ahead when the lap began.
+
+    NULL for the leader and on a driver's first lap.  Windows hold one
+    driver's laps of a race or one lap of its field.
+    """
+    own = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    field = Window.partitionBy("race_id", "lap").orderBy("elapsed", "driver_id")
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    laps = (lap_times.select("race_id", "driver_id", "lap", F.sum("milliseconds").over(so_far).alias("elapsed"))
+                     .withColumn("gap", (F.col("elapsed") - F.lag("elapsed").over(field)) / 1000.0))
+    return laps.select("race_id", "driver_id", "lap", F.lag("gap").over(own).alias("gap_ahead"))
+
+
 def lap_time_model(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame,
                    results: DataFrame) -> DataFrame:
     """Each driver's pure pace per race: lap time the model cannot explain by conditions.
@@ -177,29 +191,34 @@ def lap_time_model(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame,
     Lap times are taken relative to the race's median lap (which absorbs
     circuit and season level).  A linear model learns the relative time from
     circuit, season, lap number, stint age (laps since the last stop) and
-    traffic (position on the lap) on pre-2020 laps, excluding laps at least
-    half again slower than the driver's median (pit laps, incidents).  Pure
-    pace is the driver's mean residual in the race, in milliseconds at the
-    race median: negative is quicker than the conditions predict.
+    traffic (how close the car ahead was when the lap began) on pre-2020 laps;
+    laps at least half again slower than the driver's median (pit laps,
+    incidents) are not learnt from.  Pure pace is the median residual of all
+    the driver's laps in the race, in milliseconds at the race median: negative
+    is quicker than the conditions predict.  Every season is scored.
 
     Columns: race_id, race_year, driver_id, constructor_id, laps,
     pace_delta_ms, pace_rank (1 = quickest in the race).
     """
-    laps = (lap_times.where(F.col("milliseconds").isNotNull())
-                     .join(races.select("race_id", "race_year", "circuit_id"), "race_id"))
-    race_med = laps.groupBy("race_id").agg(F.percentile("milliseconds", 0.5).alias("race_med"))
+    timed = lap_times.where(F.col("milliseconds").isNotNull())
+    laps = timed.join(races.select("race_id", "race_year", "circuit_id"), "race_id")
+    race_med = laps.groupBy("race_id").agg(F.percentile_approx("milliseconds", 0.5, 10_000).alias("race_med"))
     drv_med = laps.groupBy("race_id", "driver_id").agg(F.percentile("milliseconds", 0.5).alias("drv_med"))
     stints = stint_lengths(lap_times, pit_stops).select("race_id", "driver_id", "stint", "first_lap", "last_lap")
     lap_stint = (laps.join(stints, ["race_id", "driver_id"])
                      .where(F.col("lap").between(F.col("first_lap"), F.col("last_lap")))
                      .withColumn("stint_age", (F.col("lap") - F.col("first_lap")).cast("double")))
-    data = (lap_stint.join(race_med, "race_id").join(drv_med, ["race_id", "driver_id"])
-            .where(F.col("milliseconds") < 1.5 * F.col("drv_med"))
-            .withColumn("label", F.col("milliseconds") / F.col("race_med"))
-            .withColumn("lap_d", F.col("lap").cast("double"))
-            .withColumn("traffic", F.coalesce(F.col("position").cast("double"), F.lit(20.0)))
-            .withColumn("season", F.col("race_year").cast("double") - 2000.0)
-            .withColumn("circuit", F.coalesce(F.col("circuit_id").cast("string"), F.lit("?"))))
+    feats = (lap_stint.join(race_med, "race_id").join(drv_med, ["race_id", "driver_id"])
+             .join(gap_ahead(timed), ["race_id", "driver_id", "lap"])
+             .select("race_id", "race_year", "driver_id", "race_med", "stint_age",
+                     (F.col("milliseconds") < 1.5 * F.col("drv_med")).alias("steady"),
+                     (F.col("milliseconds") / F.col("race_med")).alias("label"),
+                     F.col("lap").cast("double").alias("lap_d"),
+                     F.coalesce(1 / (1 + F.greatest("gap_ahead", F.lit(0.0))), F.lit(0.0)).alias("traffic"),
+                     (F.coalesce("race_year", F.lit(2000)).cast("double") - 2000.0).alias("season"),
+                     F.coalesce(F.col("circuit_id").cast("string"), F.lit("?")).alias("circuit")))
+    # Written once: fitting reads the features many times.
+    data = materialize(feats, "lap-features")
     stages = [
         StringIndexer(inputCol="circuit", outputCol="circuit_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["circuit_ix"], outputCols=["circuit_vec"], handleInvalid="keep"),
@@ -207,19 +226,18 @@ def lap_time_model(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame,
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.001),
     ]
-    train = data.where(F.col("race_year") <= TRAIN_LAST_SEASON)
+    train = data.where((F.col("race_year") <= TRAIN_LAST_SEASON) & F.col("steady"))
     if not train.limit(1).collect():
         return data.limit(0).select("race_id", "race_year", "driver_id",
                                     F.lit(None).cast("bigint").alias("constructor_id"),
                                     F.lit(0).cast("bigint").alias("laps"),
                                     F.lit(None).cast("double").alias("pace_delta_ms"),
                                     F.lit(None).cast("int").alias("pace_rank"))
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(data.where(F.col("race_year").isin(list(SCORED_SEASONS))))
+    scored = Pipeline(stages=stages).fit(train).transform(data)
     team = results.groupBy("race_id", "driver_id").agg(F.min_by("constructor_id", "result_id").alias("constructor_id"))
     pace = (scored.groupBy("race_id", "race_year", "driver_id").agg(
         F.count(F.lit(1)).alias("laps"),
-        F.avg((F.col("label") - F.col("prediction")) * F.col("race_med")).alias("pace_delta_ms"))
+        F.percentile((F.col("label") - F.col("prediction")) * F.col("race_med"), 0.5).alias("pace_delta_ms"))
         .join(team, ["race_id", "driver_id"], "left"))
     w = Window.partitionBy("race_id").orderBy("pace_delta_ms")
     return pace.withColumn("pace_rank", F.rank().over(w).cast("int")).select(

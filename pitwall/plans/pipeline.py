@@ -1,10 +1,10 @@
 """Multi-drop runs of the stored pipeline.
 
 ``run_drops`` loads drops oldest first: the eight ingestion loads, then the
-presentation refreshes of that drop.  Each fully processed drop is marked in
-the layer, so a stopped run resumes with the first unfinished drop, and a
-drop older than one already loaded is refused (the last load wins, so order
-matters).
+presentation refreshes of that drop.  The layer records every finished step, so
+a stopped run resumes with the first unfinished one, and a drop older than one
+already loaded is refused (the last load wins, so order matters), whichever job
+loaded it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pitwall.operators.dedup import accepted_rows, exact_distinct, lowest_id_per
 from pitwall.operators.upsert import merge_upsert
 from pitwall.plans import presentation as P
 from pitwall.plans.ingest import (RESULTS_RULE, LoadOutcome, assert_drop_order, drop_results,
-                                  ingest_sources, shape, with_partition)
+                                  ingest_source, shape, with_partition)
 from pitwall.plans.layers import Layers, sizes_frame
 from pitwall.schemas import (PRESENTATION_TABLES, PROCESSED_DDL, PROCESSED_TABLES, SOURCE_ORDER,
                              SOURCES, struct_of)
@@ -28,40 +28,56 @@ from pitwall.sources.drops import DropSource
 log = logging.getLogger(__name__)
 
 ALL_PRESENTATION = ("race_results", "standings", "calculated_race_results")
+# The sources that presentation tables are built from.
+PRESENTATION_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
 
 
 def run_drops(spark: SparkSession, drops: DropSource, layers: Layers, dates: list[str],
               sources=SOURCE_ORDER, presentation=ALL_PRESENTATION, data_source: str = "",
-              now: _dt.datetime | None = None, stage: str = "pipeline") -> list[LoadOutcome]:
-    """Load ``dates`` in order into ``layers``; returns what happened to every source load."""
+              now: _dt.datetime | None = None) -> list[LoadOutcome]:
+    """Load ``dates`` in order into ``layers``; returns what happened to every source load.
+
+    Does what the layer has not recorded yet: a source that a drop brings and
+    that is not loaded, and a presentation table that has not taken in the
+    drop's results.  A source that a drop does not bring keeps its table.
+    """
     dates = sorted(set(dates))
-    done = layers.done_dates(stage)
-    todo = [d for d in dates if d not in done]
-    assert_drop_order(done, todo)
+    loaded = {s: set(layers.done_dates(s)) for s in {*sources, "results"}}
+    refused = {s: set(layers.done_dates(f"{s}-rejected")) for s in sources}
+    shown = {t: set(layers.done_dates(t)) for t in ALL_PRESENTATION if t in presentation}
+    loads = {s: [d for d in dates if d not in loaded[s] | refused[s] and drops.has_source(s, d)] for s in sources}
+    for source in sources:
+        assert_drop_order(sorted(loaded[source]), loads[source])
+    for table, done in shown.items():
+        assert_drop_order(sorted(done), [d for d in dates if d not in done
+                                         and (d in loaded["results"] or d in loads.get("results", ()))])
     outcomes: list[LoadOutcome] = []
-    for d in todo:
-        got = ingest_sources(spark, drops, layers, d, sources, data_source)
-        outcomes += got
-        results_loaded = any(o.source == "results" and o.status == "loaded" for o in got)
-        if results_loaded and presentation:
-            rows = drop_results(spark, layers, d)
-            if "race_results" in presentation:
-                P.refresh_race_results(spark, layers, rows, now)
-            if "standings" in presentation:
-                P.refresh_standings(spark, layers, d)
-            if "calculated_race_results" in presentation:
-                P.refresh_calculated(spark, layers, rows, now)
+    for d in dates:
+        got = [ingest_source(spark, drops, layers, s, d, data_source) for s in sources if d in loads[s]]
         layers.write_load_log(got)
-        layers.mark_done(stage, d)
-    for o in outcomes:
-        if o.status != "loaded":
-            log.warning("load of %s for drop %s was %s: %s", o.source, o.file_date, o.status, o.detail)
+        for o in got:
+            layers.mark_done(o.source if o.status == "loaded" else f"{o.source}-rejected", d)
+            if o.status == "loaded":
+                loaded[o.source].add(d)
+            else:
+                log.warning("load of %s for drop %s was %s: %s", o.source, d, o.status, o.detail)
+        outcomes += got
+        for table in shown:
+            if d in loaded["results"] and d not in shown[table]:
+                refresh_presentation(spark, layers, table, d, now)
+                layers.mark_done(table, d)
     return outcomes
 
 
-def processed_sizes(layers: Layers) -> DataFrame:
-    return sizes_frame(layers.spark, {t: layers.read_processed(t) for t in PROCESSED_TABLES
-                                      if layers.has_processed(t)} or {})
+def refresh_presentation(spark: SparkSession, layers: Layers, table: str, file_date: str,
+                         now: _dt.datetime | None = None) -> None:
+    """Take the results of one loaded drop into a presentation table (or both standings)."""
+    if table == "standings":
+        P.refresh_standings(spark, layers, file_date)
+    elif table == "race_results":
+        P.refresh_race_results(spark, layers, drop_results(spark, layers, file_date), now)
+    else:
+        P.refresh_calculated(spark, layers, drop_results(spark, layers, file_date), now)
 
 
 def layer_sizes(layers: Layers, processed=PROCESSED_TABLES, presentation=PRESENTATION_TABLES) -> DataFrame:
@@ -92,8 +108,7 @@ def ingest_all_sources(spark: SparkSession, drops: DropSource, root: str, dates:
     layers = Layers.open(spark, root)
     present = drops.drop_dates()
     dates = present if dates is None else [d for d in sorted(dates) if d in set(present)]
-    run_drops(spark, drops, layers, dates, presentation=(), data_source=data_source,
-              stage="ingest")
+    run_drops(spark, drops, layers, dates, presentation=(), data_source=data_source)
     return layer_sizes(layers, PROCESSED_TABLES, ())
 
 
@@ -103,7 +118,7 @@ def backfill_drops(spark: SparkSession, drops: DropSource, root: str, first: str
     """Replay the drops dated ``first``..``last`` (both included), skipping dates with no drop."""
     layers = Layers.open(spark, root, reset=reset)
     dates = drops.drop_dates(first, last)
-    run_drops(spark, drops, layers, dates, data_source=data_source, now=now, stage="backfill")
+    run_drops(spark, drops, layers, dates, data_source=data_source, now=now)
     return layer_sizes(layers)
 
 
@@ -112,7 +127,8 @@ def late_correction_refresh(spark: SparkSession, drops: DropSource, root: str,
     """Load every drop; return the re-ranked standings of the seasons the last drop touched."""
     layers = Layers.open(spark, root)
     dates = drops.drop_dates()
-    run_drops(spark, drops, layers, dates, now=now)
+    run_drops(spark, drops, layers, dates, sources=PRESENTATION_INPUTS,
+              presentation=("race_results", "standings"), now=now)
     if not dates or not layers.has_presentation("driver_standings"):
         return spark.createDataFrame([], struct_of(
             "race_year INT, driver_name STRING, driver_nationality STRING, team STRING, "

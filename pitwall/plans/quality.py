@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import whole_number
-from pitwall.plans.ingest import accepted_facts
+from pitwall.operators.dedup import exact_distinct, lowest_id_per_group
+from pitwall.plans.ingest import RESULTS_RULE, accepted_facts, conflict_key
 from pitwall.plans.reference_sql import ACCEPTED_RAW_RESULTS_SQL, with_views
 from pitwall.schemas import SOURCE_ORDER, SOURCES
 from pitwall.sources.drops import DropSource
@@ -60,6 +61,35 @@ def write_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame
     return spark.read.schema(report.schema).parquet(path)
 
 
+def drop_load_log(drops: DropSource) -> DataFrame:
+    """One row per source and drop: whether it loads, its raw rows and the keys that different rows share.
+
+    ``conflicting_key`` is the least such key (NULL lowest).  Only results are
+    rejected for a conflict; of other facts the fullest row loads, and
+    snapshots load whole.
+    """
+    parts = []
+    for name in SOURCE_ORDER:
+        spec, raw = SOURCES[name], drops.read(name)
+        sizes = raw.groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
+        if spec.load == "full":
+            found = sizes.withColumn("conflicts", F.lit(0)).withColumn("least", F.lit(None).cast("array<bigint>"))
+        else:
+            key, rows = conflict_key(spec), exact_distinct(raw)
+            if name == "results":
+                rows = lowest_id_per_group(rows, list(RESULTS_RULE[0]), RESULTS_RULE[1])
+            shared = rows.groupBy("file_date", *key).count().where("count > 1").groupBy("file_date").agg(
+                F.count(F.lit(1)).alias("conflicts"),
+                F.min(F.array(*[F.col(c).cast("bigint") for c in key])).alias("least"))
+            found = sizes.join(shared, "file_date", "left")
+        conflicts = F.coalesce("conflicts", F.lit(0)).cast("bigint")
+        rejected = (conflicts > 0) & F.lit(name == "results")
+        parts.append(found.where("file_date IS NOT NULL").select(
+            F.lit(name).alias("source"), "file_date", F.when(rejected, "rejected").otherwise("loaded").alias("outcome"),
+            "row_count", conflicts.alias("conflicts"), F.col("least").alias("conflicting_key")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Result fields compared between versions, as the source spells them.
 RESULT_FIELDS = ("constructorId", "driverId", "fastestLap", "fastestLapSpeed", "fastestLapTime",
                  "grid", "laps", "milliseconds", "number", "points", "position", "positionOrder",
@@ -108,6 +138,31 @@ JOIN (SELECT file_date, count(*) AS n FROM (SELECT DISTINCT file_date, {key} FRO
   USING (file_date)"""
 
 
+def _load_log_sql(name: str) -> str:
+    spec = SOURCES[name]
+    if spec.load == "full":
+        return f"""
+SELECT '{name}' AS source, file_date, 'loaded' AS outcome, count(*) AS row_count, 0::BIGINT AS conflicts,
+       NULL::BIGINT[] AS conflicting_key
+FROM {name} GROUP BY file_date"""
+    key = conflict_key(spec)
+    lowest = "QUALIFY resultId = min(resultId) OVER (PARTITION BY raceId, driverId, file_date)" if name == "results" else ""
+    outcome = "CASE WHEN c.n > 0 THEN 'rejected' ELSE 'loaded' END" if name == "results" else "'loaded'"
+    return f"""
+SELECT '{name}' AS source, s.file_date, {outcome} AS outcome, s.rows AS row_count, coalesce(c.n, 0) AS conflicts,
+       c.least AS conflicting_key
+FROM (SELECT file_date, count(*) AS rows FROM {name} GROUP BY file_date) s
+LEFT JOIN (SELECT file_date, count(*) AS n,
+                  arg_min([{", ".join(f"{c}::BIGINT" for c in key)}],
+                          [{", ".join(f"coalesce({c}::BIGINT, -9223372036854775807)" for c in key)}]) AS least
+           FROM (SELECT file_date, {", ".join(key)}
+                 FROM (SELECT * FROM (SELECT DISTINCT * FROM {name}) {lowest})
+                 GROUP BY ALL HAVING count(*) > 1)
+           GROUP BY file_date) c USING (file_date)"""
+
+
+DROP_LOAD_LOG_SQL = "\nUNION ALL\n".join(_load_log_sql(n) for n in SOURCE_ORDER)
+
 DROP_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_source_quality_sql(n) for n in SOURCE_ORDER)
 
 RESULT_CORRECTIONS_SQL = with_views(f"""

@@ -299,32 +299,26 @@ def title_clinch_race(results: DataFrame, races: DataFrame) -> DataFrame:
     pts = (r.groupBy("race_year", "race_id", "driver_id")
             .agg(F.sum(F.coalesce("points", F.lit(0.0))).alias("race_points"))
             .join(order.select("race_year", "race_id", "k"), ["race_year", "race_id"]))
-    race_max = pts.groupBy("race_year", "k").agg(F.max("race_points").alias("best"))
-    w_after = (Window.partitionBy("race_year").orderBy("k")
-                     .rowsBetween(1, Window.unboundedFollowing))
-    remaining = race_max.withColumn("remaining", F.coalesce(F.sum("best").over(w_after), F.lit(0.0)))
-    first = pts.groupBy("race_year", "driver_id").agg(F.min("k").alias("first_k"))
-    grid = (first.join(n_races, "race_year")
-                 .select("race_year", "driver_id", F.explode(F.sequence("first_k", "n")).alias("k")))
-    w_cum = (Window.partitionBy("race_year", "driver_id").orderBy("k")
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = (grid.join(pts.select("race_year", "driver_id", "k", "race_points"),
-                     ["race_year", "driver_id", "k"], "left")
-               .withColumn("cum", F.sum(F.coalesce("race_points", F.lit(0.0))).over(w_cum)))
-    # Leader, number of drivers level on top and the best of the rest after
-    # every race: windows over one season's drivers at one race.
-    wk = Window.partitionBy("race_year", "k")
-    ranked = (cum.withColumn("top", F.max("cum").over(wk))
-                 .withColumn("n_top", F.sum(F.when(F.col("cum") == F.col("top"), 1).otherwise(0)).over(wk))
-                 .withColumn("second", F.max(F.when(F.col("cum") < F.col("top"), F.col("cum"))).over(wk)))
     champs = season_champions(results, races).select("race_year", "driver_id")
-    c = (ranked.join(champs, ["race_year", "driver_id"])
-               .join(remaining.select("race_year", "k", "remaining"), ["race_year", "k"]))
-    rival = F.when((F.col("cum") == F.col("top")) & (F.col("n_top") == 1),
-                   F.coalesce("second", F.lit(0.0))).otherwise(F.col("top"))
-    clinched = c.where(F.col("cum") > rival + F.col("remaining"))
-    first_clinch = clinched.groupBy("race_year", "driver_id").agg(F.min("k").alias("k"))
-    out = (champs.join(first_clinch, ["race_year", "driver_id"], "left")
+    sole = (champs.groupBy("race_year").agg(F.count(F.lit(1)).alias("champions"), F.first("driver_id").alias("champion"))
+                  .where("champions = 1"))
+    # Totals never fall, so the best rival so far is a running maximum over
+    # the totals that rivals had at their own races: a row per race suffices.
+    own_races = (Window.partitionBy("race_year", "driver_id").orderBy("k")
+                       .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_champion = F.col("driver_id").eqNullSafe(F.col("champion"))
+    per_race = (pts.withColumn("total", F.sum("race_points").over(own_races)).join(sole, "race_year")
+                   .groupBy("race_year", "k").agg(
+                       F.max("race_points").alias("best"),
+                       F.sum(F.when(is_champion, F.col("race_points")).otherwise(0.0)).alias("won"),
+                       F.max(F.when(~is_champion, F.col("total"))).alias("rival")))
+    so_far = Window.partitionBy("race_year").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy("race_year").orderBy("k").rowsBetween(1, Window.unboundedFollowing)
+    lead = (F.sum("won").over(so_far) - F.coalesce(F.max("rival").over(so_far), F.lit(0.0))
+            - F.coalesce(F.sum("best").over(later), F.lit(0.0)))
+    first_clinch = (per_race.withColumn("lead", lead).where("lead > 0")
+                            .groupBy("race_year").agg(F.min("k").alias("k")))
+    out = (champs.join(first_clinch, "race_year", "left")
                  .join(order, ["race_year", "k"], "left").join(n_races, "race_year"))
     return out.select("race_year", "driver_id", F.col("race_id").alias("clinch_race_id"),
                       F.col("date").alias("clinch_date"),

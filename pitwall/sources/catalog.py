@@ -70,7 +70,5 @@ def register_stored_table(spark: SparkSession, database: str, name: str, path: s
     """(Re)register a stored Parquet table by name so it can be queried in SQL."""
     spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-    try:
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
         spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
-    except Exception:
-        pass

@@ -59,8 +59,9 @@ class DropSource(ABC):
     def drop_dates(self, first: str | None = None, last: str | None = None) -> list[str]:
         """Sorted dates of the drops present, optionally within [first, last]."""
 
+    @abstractmethod
     def has_source(self, source: str, file_date: str) -> bool:
-        return True
+        """Whether the drop of that date brings ``source``."""
 
 
 def _in_range(dates, first, last):
@@ -75,7 +76,7 @@ class TableDrops(DropSource):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
         self.fmt = fmt
-        self._dates: list[str] | None = None
+        self._present: set[tuple[str, str]] | None = None
 
     def path(self, source: str) -> str:
         suffix = f".{self.fmt}" if self.fmt in ("parquet", "orc") else ""
@@ -91,14 +92,21 @@ class TableDrops(DropSource):
         return _typed(df, SOURCES[source], extra=all_fields)
 
     def drop_dates(self, first: str | None = None, last: str | None = None) -> list[str]:
+        return _in_range((d for _, d in self._loads()), first, last)
+
+    def has_source(self, source: str, file_date: str) -> bool:
+        return (source, file_date) in self._loads()
+
+    def _loads(self) -> set[tuple[str, str]]:
         # One small aggregate over the file_date column of every source (a
         # handful of distinct values; the scan reads only that column).  The
         # tables are read-only inputs, so the answer is kept per instance.
-        if self._dates is None:
-            parts = [self._table(s).select("file_date") for s in SOURCE_ORDER]
-            union = reduce(DataFrame.unionByName, parts).distinct()
-            self._dates = sorted(r[0] for r in union.collect() if r[0] is not None)
-        return _in_range(self._dates, first, last)
+        if self._present is None:
+            parts = [self._table(s).select(F.lit(s).alias("source"), F.col("file_date").cast("string"))
+                     for s in SOURCE_ORDER]
+            union = reduce(DataFrame.unionByName, parts).where("file_date IS NOT NULL").distinct()
+            self._present = {(r[0], r[1]) for r in union.collect()}
+        return self._present
 
 
 class FolderDrops(DropSource):

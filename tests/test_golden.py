@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pytest
+
 from golden import (EXPECTED_CALCULATED, EXPECTED_CONSTRUCTOR_STANDINGS, EXPECTED_DRIVER_STANDINGS,
                     write_feed)
 from pitwall import jobs
+from pitwall.plans import analysis as A
 from pitwall.plans import presentation as P
-from pitwall.plans.layers import Layers
-from pitwall.plans.pipeline import run_drops
+from pitwall.plans.layers import Layers, StoredTables
+from pitwall.plans.pipeline import backfill_drops, run_drops
+from pitwall.plans.reports import publish_reports
+from pitwall.plans.results_stats import race_winners
+from pitwall.schemas import SOURCES
 from pitwall.sources.drops import TableDrops
 
 
@@ -41,13 +49,80 @@ def test_declarative_rebuild_matches_hand_checked_tables(spark, scratch):
     assert calc == EXPECTED_CALCULATED
 
 
-def test_replaying_a_loaded_drop_is_refused(spark, scratch):
-    feed = write_feed(spark, scratch + "/feed")
-    drops = TableDrops(spark, feed)
+def test_a_drop_older_than_a_loaded_one_is_refused(spark, scratch):
+    drops = TableDrops(spark, write_feed(spark, scratch + "/feed"))
     layers = Layers.open(spark, scratch + "/layers")
-    run_drops(spark, drops, layers, ["2021-03-21", "2021-03-28"], presentation=())
-    import pytest
+    run_drops(spark, drops, layers, ["2021-03-28"], presentation=())
+    # Whatever job asks: the record belongs to the layer.
+    with pytest.raises(ValueError):
+        run_drops(spark, drops, layers, ["2021-03-21", "2021-03-28"])
     with pytest.raises(ValueError):
-        run_drops(spark, drops, layers, ["2021-03-21", "2021-03-22"], presentation=())
-    # A rerun of finished dates only is a no-op.
-    assert run_drops(spark, drops, layers, ["2021-03-21", "2021-03-28"], presentation=()) == []
+        backfill_drops(spark, drops, scratch + "/layers", "2021-03-21", "2021-04-18")
+    # Loaded drops and dates without a drop are skipped.
+    assert run_drops(spark, drops, layers, ["2021-03-22", "2021-03-28"], presentation=()) == []
+
+
+def test_presentation_asked_for_later_takes_in_the_loaded_drops(spark, scratch):
+    drops = TableDrops(spark, write_feed(spark, scratch + "/feed"))
+    layers = Layers.open(spark, scratch + "/layers")
+    run_drops(spark, drops, layers, drops.drop_dates(), presentation=())
+    assert run_drops(spark, drops, layers, drops.drop_dates()) == []
+    assert _standings(layers.read_presentation("driver_standings")) == EXPECTED_DRIVER_STANDINGS
+
+
+def test_a_drop_without_a_snapshot_keeps_the_table(spark, scratch):
+    feed = write_feed(spark, scratch + "/feed")
+    circuits = spark.read.parquet(feed + "/circuits.parquet").where("file_date < '2021-04-18'")
+    circuits.write.parquet(scratch + "/part/circuits.parquet")
+    for name in SOURCES:
+        if name != "circuits":
+            shutil.copytree(f"{feed}/{name}.parquet", f"{scratch}/part/{name}.parquet")
+    drops, layers = TableDrops(spark, scratch + "/part"), Layers.open(spark, scratch + "/layers")
+    run_drops(spark, drops, layers, drops.drop_dates(), presentation=())
+    assert {r.file_date for r in layers.read_processed("circuits").collect()} == {"2021-03-28"}
+
+
+def test_reports_are_published_from_the_stored_tables(spark, scratch):
+    drops = TableDrops(spark, write_feed(spark, scratch + "/feed"))
+    layers = Layers.open(spark, scratch + "/layers")
+    run_drops(spark, drops, layers, drops.drop_dates())
+    for _ in range(2):
+        sizes = {r.report_name: (r.row_count, r.total_points) for r in publish_reports(spark, layers).collect()}
+        assert len(sizes) == 10
+        assert sizes["driver_standings"] == (7, 116.5) and sizes["constructor_standings"] == (4, 116.5)
+        assert sizes["dominant_teams"] == (0, 0.0) and sizes["driver_points_by_year"] == (6, 70.0)
+        got = [(r.race_year, r.rank) for r in spark.table("reports.driver_standings").collect()]
+        assert got == [(2021, 1), (2021, 1), (2021, 3), (2021, 4), (2020, 1), (2020, 2), (2020, 3)]
+
+
+def test_preview_of_a_drop_merges_nothing(spark, scratch):
+    got = {(r.race_id, r.driver_name, r.action, r.position, r.old_position)
+           for r in jobs.staged_drop_preview(spark, write_feed(spark, scratch + "/feed")).collect()}
+    assert got == {(2, "Bo Lind", "update", 3, 2), (3, "Bo Lind", "insert", 2, None),
+                   (3, "Ada Rossi", "insert", 6, None), (3, "Cy Marsh", "insert", 3, None)}
+
+
+def test_analyses_read_stored_layers_too(spark, scratch):
+    feed = write_feed(spark, scratch + "/feed")
+    drops, layers = TableDrops(spark, feed), Layers.open(spark, scratch + "/layers")
+    run_drops(spark, drops, layers, drops.drop_dates(), presentation=())
+    stored, rebuilt = StoredTables(layers), jobs.processed(spark, feed)
+    rows = [sorted(map(tuple, race_winners(p.results, p.races).collect())) for p in (stored, rebuilt)]
+    assert rows[0] and rows[0] == rows[1]
+
+
+def test_dominance_counts_2012_in_both_ranges_and_ranks_ties_alike(spark):
+    # Made-up scored finishes: season, driver, team, points.
+    rows = [(2002, "Ada", "Red", 10), (2012, "Ada", "Red", 8), (2012, "Bo", "Blue", 9), (2022, "Bo", "Blue", 9),
+            (2022, "Cy", "Blue", 1), (2023, "Cy", "Red", 3), (2012, "Di", "Red", 10)]
+    scored = spark.createDataFrame(rows, "race_year INT, driver_name STRING, team_name STRING, calculated_points INT")
+    early = A.dominant_drivers(scored, (2002, 2012), 0, ranked=False).collect()
+    assert [tuple(r)[:3] for r in early] in ([("Di", 1, 10), ("Ada", 2, 18), ("Bo", 1, 9)],
+                                             [("Di", 1, 10), ("Bo", 1, 9), ("Ada", 2, 18)])
+    late = A.dominant_drivers(scored, (2012, 2022), 0, ranked=False).collect()
+    assert [r.driver_name for r in late] == ["Di", "Bo", "Ada", "Cy"]
+    ranked = A.dominant_drivers(scored, None, 1).collect()
+    assert [r.driver_rank for r in ranked] == [1, 1, 3] and {r.driver_name for r in ranked[:2]} == {"Ada", "Bo"}
+    teams = A.dominant_teams(scored, (2002, 2012), 1).collect()
+    assert [tuple(r) for r in teams] == [("Red", 3, 28, 28 / 3)]
+    assert [r.team for r in A.dominant_teams(scored, (2012, 2022), 1).collect()] == ["Red", "Blue"]

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pitwall.plans.ingest import ingest_source, processed_state
+import shutil
+
+from pyspark.sql import functions as F
+
+from golden import write_feed
+from pitwall.plans.ingest import ingest_source, processed_state, validate
 from pitwall.plans.layers import Layers
 from pitwall.plans.pipeline import run_drops
+from pitwall.schemas import SOURCES
 from pitwall.sources.drops import TableDrops
 
 FACTS = ("results", "pit_stops", "lap_times", "qualifying")
@@ -33,23 +39,30 @@ def test_replaying_the_latest_drop_changes_only_the_ingestion_date(spark, tables
         assert _rows(layers.read_processed(n)) == before[n]
 
 
-def test_conflicting_drop_is_rejected_and_leaves_the_table(spark, scratch):
-    # Made-up lap rows: the second drop holds two different rows for one key.
+def test_conflicting_results_are_rejected_and_leave_the_table(spark, scratch):
+    feed = write_feed(spark, scratch + "/feed")
+    # Made-up fault: the last drop holds two different rows for result 9.
+    results = spark.read.parquet(feed + "/results.parquet")
+    twice = results.where("resultId = 9").withColumn("points", F.lit(99.0))
+    results.unionByName(twice).write.parquet(scratch + "/faulty/results.parquet")
+    for name in SOURCES:
+        if name != "results":
+            shutil.copytree(f"{feed}/{name}.parquet", f"{scratch}/faulty/{name}.parquet")
+    drops, layers = TableDrops(spark, scratch + "/faulty"), Layers.open(spark, scratch + "/layers")
+    out = run_drops(spark, drops, layers, drops.drop_dates(), sources=("results",), presentation=())
+    assert [o.status for o in out] == ["loaded", "loaded", "rejected"]
+    assert {(r.file_date, r.status) for r in layers.load_log().collect()} == {(o.file_date, o.status) for o in out}
+    assert {r.file_date for r in layers.read_processed("results").collect()} == {"2021-03-21", "2021-03-28"}
+    assert _rows(layers.read_processed("results")) == _rows(processed_state(drops, "results"))
+    # The rejection is on record: the drop is not tried again.
+    assert run_drops(spark, drops, layers, drops.drop_dates(), sources=("results",), presentation=()) == []
+
+
+def test_of_different_laps_with_one_key_one_loads(spark):
+    # Made-up lap rows: one drop holds two different rows for lap 2.
     rows = [(1, 7, 1, 1, "1:30.000", 90000, "2021-03-21"),
-            (1, 7, 2, 1, "1:31.000", 91000, "2021-04-18"),
+            (1, 7, 2, 1, "1:31.000", None, "2021-04-18"),
             (1, 7, 2, 2, "1:31.000", 91000, "2021-04-18")]
     ddl = "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT, file_date STRING"
-    for name in ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "qualifying"):
-        from pitwall.schemas import SOURCES
-        spec = SOURCES[name]
-        spark.createDataFrame([], spec.raw_ddl + "".join(f", {x}" for x in spec.extra_raw) + ", file_date STRING") \
-             .write.mode("overwrite").parquet(f"{scratch}/feed/{name}.parquet")
-    spark.createDataFrame(rows, ddl).write.mode("overwrite").parquet(f"{scratch}/feed/lap_times.parquet")
-    drops = TableDrops(spark, scratch + "/feed")
-    layers = Layers.open(spark, scratch + "/layers")
-    out = run_drops(spark, drops, layers, drops.drop_dates(), sources=("lap_times",), presentation=())
-    assert [o.status for o in out] == ["loaded", "rejected"]
-    log = {(r.file_date, r.status) for r in layers.load_log().collect()}
-    assert log == {("2021-03-21", "loaded"), ("2021-04-18", "rejected")}
-    assert [(r.lap, r.file_date) for r in layers.read_processed("lap_times").collect()] == [(1, "2021-03-21")]
-    assert [(r.lap, r.file_date) for r in processed_state(drops, "lap_times").collect()] == [(1, "2021-03-21")]
+    kept = validate(SOURCES["lap_times"], spark.createDataFrame(rows, ddl)).collect()
+    assert sorted((r.lap, r.position) for r in kept) == [(1, 1), (2, 2)]

@@ -45,6 +45,7 @@ DECLARATIVE = {
     "orphan_results": RS.ORPHAN_RESULTS_SQL,
     "result_corrections": Q.RESULT_CORRECTIONS_SQL,
     "drop_quality_report": Q.DROP_QUALITY_REPORT_SQL,
+    "drop_load_log": Q.DROP_LOAD_LOG_SQL,
     "lap_time_consistency": L.LAP_TIME_CONSISTENCY_SQL,
     "fastest_lap_per_race": L.FASTEST_LAP_PER_RACE_SQL,
     "lap_pace_per_driver_race": L.LAP_PACE_PER_DRIVER_RACE_SQL,
