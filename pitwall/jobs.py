@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import analysis as A
+from pitwall.plans import effects as E
+from pitwall.plans import history as H
 from pitwall.plans import ingest as I
 from pitwall.plans import pipeline as PL
 from pitwall.plans import graphs as G
@@ -145,6 +147,18 @@ def staged_drop_preview(spark: SparkSession, tables_dir: str, file_date: str = "
     return RP.staged_drop_preview(spark, layers, file_date)
 
 
+def withdraw_drop(spark: SparkSession, tables_dir: str, file_date: str = "2021-03-28") -> DataFrame:
+    """Load every drop, then take the one of ``file_date`` back out; table sizes before and after."""
+    drops, root = _drops(spark, tables_dir), new_run_dir(spark, "withdrawal")
+    PL.run_drops(spark, drops, Layers.open(spark, root), drops.drop_dates())
+    return PL.withdraw_drop(spark, drops, root, file_date)
+
+
+def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each circuit, team, driver and race, stored as a table."""
+    return H.dimension_history(spark, _drops(spark, tables_dir), new_run_dir(spark, "history"))
+
+
 def drop_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every load of every drop, stored as a table."""
     return Q.write_report(spark, Q.drop_load_log(_drops(spark, tables_dir)), new_run_dir(spark, "load-log") + "/log")
@@ -185,6 +199,15 @@ def race_results_state(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 d["constructors"])
 
 
+def presentation_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presentation rows that no longer match the processed tables."""
+    p, folder = processed(spark, tables_dir), new_run_dir(spark, "drift")
+    # Each table is stored once, since both sides of the comparison derive from them.
+    stored = [Q.write_report(spark, df, f"{folder}/{i}") for i, df in enumerate(
+        (race_results_state(spark, tables_dir), calculated_state(spark, tables_dir), p.results))]
+    return P.presentation_drift(*stored, p.races, p.circuits, p.drivers, p.constructors)
+
+
 def race_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load check: presentation race_results rows per race."""
     rr = race_results_state(spark, tables_dir)
@@ -434,3 +457,13 @@ def retirement_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lap_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = processed(spark, tables_dir)
     return M.lap_time_model(p.lap_times, p.pit_stops, p.races, p.results)
+
+
+def driver_car_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return E.driver_car_effects(spark, p.results, p.races)
+
+
+def undercut_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = processed(spark, tables_dir)
+    return L.undercut_attempts(p.lap_times, p.pit_stops)

@@ -39,6 +39,30 @@ def laps_led(lap_times: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("laps_led"), F.min("lap").alias("first_lap_led")))
 
 
+def undercut_attempts(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Stops made earlier than the car directly ahead, and whether the driver then got past.
+
+    The rival is looked up by race, lap and position, so no pairs of a field are formed.
+    """
+    placed = lap_times.where("driver_id IS NOT NULL AND position IS NOT NULL").select(
+        "race_id", "driver_id", "lap", "position")
+    stops = pit_stops.where("driver_id IS NOT NULL").select("race_id", "driver_id", "stop", F.col("lap").alias("driver_lap"))
+    before = stops.withColumn("lap", F.col("driver_lap") - 1).join(placed, ["race_id", "driver_id", "lap"])
+    rivals = placed.select("race_id", F.col("driver_id").alias("rival_id"), "lap", (F.col("position") + 1).alias("position"))
+    attempts = (before.join(rivals, ["race_id", "lap", "position"])
+                .join(stops.select("race_id", F.col("driver_id").alias("rival_id"), "stop",
+                                   F.col("driver_lap").alias("rival_lap")), ["race_id", "rival_id", "stop"])
+                .where("rival_lap > driver_lap")
+                .select("race_id", "driver_id", "rival_id", "stop", "driver_lap", "rival_lap",
+                        (F.col("rival_lap") + 1).alias("lap")))
+    after = attempts
+    for who in ("driver", "rival"):
+        after = after.join(placed.select("race_id", F.col("driver_id").alias(f"{who}_id"), "lap",
+                                         F.col("position").alias(f"{who}_position")), ["race_id", f"{who}_id", "lap"], "left")
+    return after.select("race_id", "driver_id", "rival_id", "stop", "driver_lap", "rival_lap",
+                        (F.col("driver_position") < F.col("rival_position")).alias("succeeded"))
+
+
 def lap_leaders(lap_times: DataFrame) -> DataFrame:
     """The leader of every lap that has exactly one position-1 row, of a known driver."""
     return (lap_times.where(F.col("position") == 1).groupBy("race_id", "lap")
@@ -346,3 +370,15 @@ WITH p AS (SELECT race_id, driver_id, lap, time, milliseconds,
            FROM p_lap_times)
 SELECT * FROM p WHERE (milliseconds IS NOT NULL AND (parsed_ms IS NULL OR parsed_ms <> milliseconds))
                    OR (milliseconds IS NULL AND parsed_ms IS NOT NULL)""", "p_lap_times")
+
+UNDERCUT_ATTEMPTS_SQL = over_processed("""
+SELECT a.race_id, a.driver_id, b.driver_id AS rival_id, a.stop, a.lap AS driver_lap, b.lap AS rival_lap,
+       da.position < ra.position AS succeeded
+FROM p_pit_stops a
+JOIN p_pit_stops b ON b.race_id = a.race_id AND b.stop = a.stop AND b.lap > a.lap
+JOIN p_lap_times d ON d.race_id = a.race_id AND d.driver_id = a.driver_id AND d.lap = a.lap - 1
+JOIN p_lap_times r ON r.race_id = a.race_id AND r.driver_id = b.driver_id AND r.lap = a.lap - 1
+ AND d.position = r.position + 1
+LEFT JOIN p_lap_times da ON da.race_id = a.race_id AND da.driver_id = a.driver_id AND da.lap = b.lap + 1
+LEFT JOIN p_lap_times ra ON ra.race_id = a.race_id AND ra.driver_id = b.driver_id AND ra.lap = b.lap + 1""",
+                                       "p_lap_times", "p_pit_stops")

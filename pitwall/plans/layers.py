@@ -31,12 +31,26 @@ class Layers:
         """Open the current generation under ``root``; ``reset`` starts an empty one."""
         root = root.rstrip("/")
         current = None if reset else fs.read_text(spark, f"{root}/_current")
-        if not current:
-            current = f"gen-{uuid.uuid4().hex[:12]}"
-            fs.mkdirs(spark, f"{root}/{current}/processed")
-            fs.mkdirs(spark, f"{root}/{current}/presentation")
-            fs.write_text(spark, f"{root}/_current", current)
-        return cls(spark, f"{root}/{current.strip()}")
+        if current:
+            return cls(spark, f"{root}/{current.strip()}")
+        layers = cls.new_generation(spark, root)
+        layers.make_current()
+        return layers
+
+    @classmethod
+    def new_generation(cls, spark: SparkSession, root: str) -> "Layers":
+        """Empty layers under ``root`` that nobody reads before ``make_current``."""
+        layers = cls(spark, f"{root}/gen-{uuid.uuid4().hex[:12]}")
+        fs.mkdirs(spark, f"{layers.base}/processed")
+        fs.mkdirs(spark, f"{layers.base}/presentation")
+        return layers
+
+    @property
+    def root(self) -> str:
+        return self.base.rsplit("/", 1)[0]
+
+    def make_current(self) -> None:
+        fs.write_text(self.spark, f"{self.root}/_current", self.base.rsplit("/", 1)[1])
 
     def processed(self, table: str) -> str:
         return f"{self.base}/processed/{table}"

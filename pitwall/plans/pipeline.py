@@ -122,6 +122,28 @@ def backfill_drops(spark: SparkSession, drops: DropSource, root: str, first: str
     return layer_sizes(layers)
 
 
+def withdraw_drop(spark: SparkSession, drops: DropSource, root: str, file_date: str,
+                  data_source: str = "") -> DataFrame:
+    """Take a faulty drop back out of the stored layers; table sizes before and after.
+
+    The other drops are loaded in order into a new generation, which becomes
+    current once it is complete: readers see the old tables or the new ones,
+    and a stopped withdrawal leaves everything as it was.  A drop that the
+    layers do not hold changes nothing.  Raw drops are only read.
+    """
+    before = after = Layers.open(spark, root)
+    taken = {s: set(before.done_dates(s)) | set(before.done_dates(f"{s}-rejected")) for s in SOURCE_ORDER}
+    loaded = set().union(*taken.values())
+    if file_date in loaded:
+        after = Layers.new_generation(spark, before.root)
+        shown = tuple(t for t in ALL_PRESENTATION if before.done_dates(t))
+        run_drops(spark, drops, after, sorted(loaded - {file_date}), presentation=shown, data_source=data_source,
+                  sources=tuple(s for s in SOURCE_ORDER if taken[s]))
+        after.make_current()
+    return layer_sizes(before).withColumnRenamed("row_count", "rows_before").join(
+        layer_sizes(after).withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
 def late_correction_refresh(spark: SparkSession, drops: DropSource, root: str,
                             now: _dt.datetime | None = None) -> DataFrame:
     """Load every drop; return the re-ranked standings of the seasons the last drop touched."""

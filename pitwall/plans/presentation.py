@@ -178,6 +178,33 @@ def calculated_state(results_all: DataFrame, drivers_all: DataFrame, constructor
         F.when(F.col("stagings") > 1, clock).otherwise(F.lit(None).cast("timestamp")).alias("updated_date"))
 
 
+def changed_rows(table: str, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Rows by (race, driver) that only one side has or whose columns differ, clocks and drop dates apart."""
+    columns = sorted(set(stored.columns) - {"race_id", "driver_id", "file_date", "created_date", "updated_date"})
+    both = stored.select("race_id", "driver_id", F.struct(*columns).alias("old")).join(
+        rebuilt.select("race_id", "driver_id", F.struct(*columns).alias("new")), ["race_id", "driver_id"], "full")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+    finding = (F.when(F.col("new").isNull(), "stale").when(F.col("old").isNull(), "missing")
+                .when(F.size(differing) > 0, "changed"))
+    return both.withColumn("finding", finding).where(F.col("finding").isNotNull()).select(
+        F.lit(table).alias("table_name"), "race_id", "driver_id", "finding",
+        F.when(F.col("finding") == "changed", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+
+
+def presentation_drift(race_results: DataFrame, calculated: DataFrame, results: DataFrame, races: DataFrame,
+                       circuits: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Where stored presentation rows differ from a rebuild over the current processed tables.
+
+    Merges never delete and keep the names they first stored, so rows go stale.
+    Of several results of a driver in a race the rebuild takes that of the latest drop.
+    """
+    current = latest_per_key(results.where("race_id IS NOT NULL AND driver_id IS NOT NULL"), RACE_RESULTS_KEY)
+    return changed_rows("race_results", race_results,
+                        race_results_rows(current, races, circuits, drivers, constructors)).unionByName(
+        changed_rows("calculated_race_results", calculated, calculated_staged(current, drivers, constructors, races)))
+
+
 # ---------------------------------------------------------------------------
 # Stored jobs, one drop at a time
 # ---------------------------------------------------------------------------
@@ -320,3 +347,42 @@ UNION ALL SELECT 'constructor_standings', count(*) FROM (SELECT DISTINCT race_ye
 UNION ALL SELECT 'calculated_race_results', count(*) FROM calc""",
                                  **PROCESSED_VIEWS, **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL,
                                  calc=CALCULATED_BODY_SQL)
+
+
+def _changed_rows_sql(table: str, stored: str, rebuilt: str, columns: list[str]) -> str:
+    differing = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in sorted(columns))
+    return f"""
+SELECT * FROM (
+SELECT '{table}' AS table_name, coalesce(s.race_id, n.race_id) AS race_id, coalesce(s.driver_id, n.driver_id) AS driver_id,
+       CASE WHEN n.race_id IS NULL THEN 'stale' WHEN s.race_id IS NULL THEN 'missing' ELSE 'changed' END AS finding,
+       CASE WHEN n.race_id IS NULL OR s.race_id IS NULL THEN []::VARCHAR[]
+            ELSE list_filter([{differing}], lambda c: c IS NOT NULL) END AS changed_columns
+FROM {stored} s FULL JOIN {rebuilt} n ON n.race_id = s.race_id AND n.driver_id = s.driver_id)
+WHERE finding <> 'changed' OR len(changed_columns) > 0"""
+
+
+_REBUILT_SQL = """
+SELECT r.race_id, ra.race_year, ra.name AS race_name, ra.race_timestamp AS race_date, c.location AS circuit_location,
+       r.driver_id, d.name AS driver_name, d.number AS driver_number, d.nationality AS driver_nationality,
+       k.name AS team, r.grid, r.fastest_lap, ra.time AS race_time, r.points, r.position
+FROM current_results r JOIN p_races ra USING (race_id) JOIN p_circuits c ON c.circuit_id = ra.circuit_id
+JOIN one_driver d ON d.driver_id = r.driver_id JOIN p_constructors k ON k.constructor_id = r.constructor_id"""
+
+_RESCORED_SQL = """
+SELECT ra.race_year, k.name AS team_name, r.driver_id, d.name AS driver_name, r.race_id, r.position,
+       CAST(trunc(r.points) AS INTEGER) AS points, CAST(11 - r.position AS INTEGER) AS calculated_points
+FROM current_results r JOIN p_races ra USING (race_id) JOIN one_driver d ON d.driver_id = r.driver_id
+JOIN p_constructors k ON k.constructor_id = r.constructor_id WHERE r.position <= 10"""
+
+PRESENTATION_DRIFT_SQL = with_views(
+    _changed_rows_sql("race_results", "rr", "rebuilt", [
+        "race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
+        "driver_nationality", "team", "grid", "fastest_lap", "race_time", "points", "position"])
+    + "\nUNION ALL\n" + _changed_rows_sql("calculated_race_results", "calc", "rescored", [
+        "race_year", "team_name", "driver_name", "position", "points", "calculated_points"]),
+    **PROCESSED_VIEWS, **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL, calc=CALCULATED_BODY_SQL,
+    current_results="""SELECT * FROM p_results
+QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC) = 1""",
+    one_driver="""SELECT * FROM p_drivers WHERE driver_id IS NOT NULL QUALIFY row_number() OVER (
+PARTITION BY driver_id ORDER BY name NULLS LAST, number NULLS LAST, nationality NULLS LAST) = 1""",
+    rebuilt=_REBUILT_SQL, rescored=_RESCORED_SQL)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.plans.effects import driver_car_effects
 from pitwall.plans.ingest import ProcessedTables
 from pitwall.plans.results_stats import title_clinch_race
 from pitwall.sources.drops import TableDrops
@@ -81,3 +83,25 @@ def test_sample_is_repeatable_and_about_one_percent(spark, tables_dir):
     total = ProcessedTables(TableDrops(spark, tables_dir)).lap_times.where("milliseconds IS NOT NULL").count()
     sampled = sum(r[1] for r in a)
     assert 0.005 * total <= sampled <= 0.015 * total
+
+
+def test_driver_and_car_effects_solve_the_normal_equations(spark):
+    rng = np.random.default_rng(5)
+    # Made-up results: race, driver, team, position (some unclassified); races 1-6 in two seasons.
+    rows = [(race, int(d), int(rng.integers(1, 4)), int(p) if p < 13 else None)
+            for race in range(1, 7) for p, d in enumerate(rng.permutation(15)[:14], start=1)]
+    odd = [(1, None, 1, 1), (99, 1, 1, 1), (2, 3, None, 1)]
+    results = spark.createDataFrame(rows + odd, "race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, position INT")
+    races = spark.createDataFrame([(r, 2019 + r % 2) for r in range(1, 7)], "race_id BIGINT, race_year INT")
+    got = {(r.kind, r.id, r.race_year): (r.effect, r.results)
+           for r in driver_car_effects(spark, results, races).collect()}
+    keys = sorted({("driver", d, 0) for _, d, _, _ in rows} | {("car", c, 2019 + r % 2) for r, _, c, _ in rows})
+    x = np.zeros((len(rows), len(keys)))
+    for i, (race, d, c, _) in enumerate(rows):
+        x[i, keys.index(("driver", d, 0))] = x[i, keys.index(("car", c, 2019 + race % 2))] = 1
+    y = np.array([11 - p if p and p <= 10 else 0 for *_, p in rows], float)
+    want = np.linalg.solve(x.T @ x + np.eye(len(keys)), x.T @ (y - y.mean()))
+    assert len(got) == len(keys)
+    for key, effect, n in zip(keys, want, x.sum(axis=0)):
+        found = got[(key[0], key[1], key[2] or None)]
+        assert abs(found[0] - effect) < 1e-9 and found[1] == n

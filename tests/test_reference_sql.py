@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same
 from pitwall import jobs
 from pitwall.plans import analysis as A
+from pitwall.plans import history as H
 from pitwall.plans import laps as L
 from pitwall.plans import presentation as P
 from pitwall.plans import quality as Q
@@ -46,6 +47,9 @@ DECLARATIVE = {
     "result_corrections": Q.RESULT_CORRECTIONS_SQL,
     "drop_quality_report": Q.DROP_QUALITY_REPORT_SQL,
     "drop_load_log": Q.DROP_LOAD_LOG_SQL,
+    "dimension_history": H.DIMENSION_HISTORY_SQL,
+    "presentation_drift": P.PRESENTATION_DRIFT_SQL,
+    "undercut_attempts": L.UNDERCUT_ATTEMPTS_SQL,
     "lap_time_consistency": L.LAP_TIME_CONSISTENCY_SQL,
     "fastest_lap_per_race": L.FASTEST_LAP_PER_RACE_SQL,
     "lap_pace_per_driver_race": L.LAP_PACE_PER_DRIVER_RACE_SQL,
