@@ -20,8 +20,10 @@ from pitwall.session import new_run_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents that are more likely clean than toxic; all of them unless both kinds have labelled examples."""
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    if not model.informed:
+        return docs
     return docs.where(toxicity(model, F.col("text"))["score"] < 0.5)
 
 

@@ -56,6 +56,8 @@ class ExampleIndex:
     def __init__(self, terms: list[str], idf: np.ndarray, vectors: list[dict[int, int]], labels: list[int],
                  ids: list, settings: Settings):
         self.settings, self.idf = settings, idf
+        # Only examples of both kinds say anything about a text.
+        self.informed = 0 < sum(labels) < len(labels)
         self.number = {t.encode("utf-8"): i for i, t in enumerate(terms)}
         used = [i for i, v in enumerate(vectors) if v]
         rest = [labels[i] for i, v in enumerate(vectors) if not v]
