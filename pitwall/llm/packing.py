@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import cut_lineage, texts
-from pitwall.llm.tokens import byte_tokenizer, tokenizer_folder
+from pitwall.llm.tokens import byte_encoder, tokenizer_folder
 
 END_OF_DOCUMENT = 2
 
@@ -90,7 +90,7 @@ def token_pieces(documents: DataFrame, tokens: int = 1024, tokenizers: str | Non
     docs = texts(documents, id_col, text_col)
 
     def cut(batches):
-        encode = byte_tokenizer(folder).encode_ordinary
+        encode = byte_encoder(folder)
         for batch in batches:
             rows = []
             for at, text in enumerate(batch["text"]):

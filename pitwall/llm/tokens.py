@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 # How the byte-level vocabulary parts a text before merging.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's one added token, which is recognised inside texts as well.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -16,13 +19,14 @@ def tokenizer_folder(folder: str | None = None) -> str:
 
 
 @cache
-def byte_tokenizer(folder: str):
-    """The byte-level vocabulary of 50,257 ids; special tokens in a text are ordinary text."""
+def byte_encoder(folder: str) -> Callable[[str], list[int]]:
+    """Turns a text into ids of the byte-level vocabulary of 50,257."""
     import tiktoken
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    model = tiktoken.Encoding("byte_bpe_50k", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
+    return partial(model.encode, allowed_special="all")
 
 
 @cache

@@ -8,11 +8,12 @@ import zlib
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from pitwall.llm import chat_trees, exact_dedup, fertility, packing, pii, quality, simhash_dedup, toxicity, url_rules
 from pitwall.llm.piece_scan import encode_pieces
-from pitwall.llm.tokens import piece_tokenizer
+from pitwall.llm.tokens import byte_encoder, piece_tokenizer
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, digest STRING, row STRING, key STRING"
 
@@ -173,6 +174,15 @@ def test_chunked_encoding_equals_the_whole(odd_documents):
         assert [i for r in own for i in r.ids] == model.encode(doc.text or "")
 
 
+def test_byte_ids_of_texts_with_the_end_token():
+    """Made up: the name of the added token at the ends, doubled, cut short and between spaces."""
+    model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode, end = byte_encoder(os.environ["TOKENIZER_DIR"]), "<|endoftext|>"
+    assert len(encode(f"end {end} start")) == 4
+    for text in ("", end, f"end {end} start", f"a  {end}{end}\n\n b", f"<{end}>", end[:-1], f"é😀 \t {end}  "):
+        assert encode(text) == model.encode(text, add_special_tokens=False).ids
+
+
 def test_packing(odd_documents, no_documents):
     rows = packing.pack_documents(odd_documents, packing.Capacity(tokens=64, documents=3)).toPandas()
     in_order = rows.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
