@@ -15,7 +15,7 @@ from pitwall.llm.exact_dedup import drop_exact_duplicates
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.pii import redact_personal_data
 from pitwall.llm.simhash_dedup import drop_near_duplicates
-from pitwall.llm.toxicity import fit_toxicity, toxicity
+from pitwall.llm.toxicity import fit_toxicity, score_toxicity
 from pitwall.session import new_run_dir
 
 
@@ -24,7 +24,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
     if not model.informed:
         return docs
-    return docs.where(toxicity(model, F.col("text"))["score"] < 0.5)
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    scores = score_toxicity(docs.select(digest.alias("doc_id"), "text"), model)
+    toxic = scores.where("score >= 0.5").select(F.col("doc_id").alias("digest")).distinct()
+    return docs.join(toxic, digest == toxic["digest"], "left_anti")
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,29 +1,29 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over indicator terms: words that labelled toxic texts
-hold far more often than others.  Labelled examples are kept in an inverted
-index whose posting lists are cut into blocks with the largest weight of each.
-A search adds up those maxima to bound every block, visits blocks from the
-highest bound down and stops when no further one can reach the nearest
-examples found: the result is exact, most blocks are never opened.
+Texts are vectors over all their words.  A word weighs its count times its
+inverse document frequency, and more the better it tells toxic examples from
+clean ones: by plain frequencies, texts of one language are near each other
+whatever they say.  Labelled examples are kept in an inverted index, and a
+search adds up the posting lists of all words of a text, so it is exact.
 """
 
 from __future__ import annotations
 
 import heapq
+import pickle
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import cut_lineage, texts
+from pitwall.llm.common import cut_lineage, map_texts, texts
 
 # Letters stay, A-Z in lower case; every other ASCII character parts words.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -33,86 +33,113 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8").translate(LETTERS).split()
 
 
+# Chi-square that one word in a thousand exceeds by chance.
+CHANCE = 10.83
+
+
 @dataclass(frozen=True)
 class Settings:
     """Bounds of the model, which alone decide what is sent to every task."""
 
     examples: int = 20_000     # labelled rows used, chosen by hash
-    terms: int = 1_000         # indicator terms kept at most
-    odds: float = 10.0         # least odds of a toxic text given a term, over those of any text
-    chi_square: float = 25.0   # least chi-square of a term against the label
-    support: float = 0.001     # least share of labelled texts that hold a term, and at least 4 texts
     neighbours: int = 25
     prior_weight: float = 1.0  # similarity that the share among all examples counts for
-    block: int = 128           # examples per block of the index
 
 
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in a block-max inverted index.
+    """Labelled examples as unit vectors in an inverted index.
 
-    ``vectors`` has one dict of term number to term count per example.
+    ``terms`` are all words of the examples, ``weights`` what one occurrence of
+    each counts; ``vectors`` has one dict of term number to count per example.
     """
 
-    def __init__(self, terms: list[str], idf: np.ndarray, vectors: list[dict[int, int]], labels: list[int],
+    def __init__(self, terms: list[str], weights: np.ndarray, vectors: Iterable[dict[int, int]], labels: list[int],
                  ids: list, settings: Settings):
-        self.settings, self.idf = settings, idf
-        # Only examples of both kinds say anything about a text.
-        self.informed = 0 < sum(labels) < len(labels)
+        self.settings, self.weights = settings, weights
         self.number = {t.encode("utf-8"): i for i, t in enumerate(terms)}
-        used = [i for i, v in enumerate(vectors) if v]
-        rest = [labels[i] for i, v in enumerate(vectors) if not v]
-        # Texts without any indicator term are all alike: they get the share of toxic ones among such examples.
-        self.prior = (sum(rest) + 0.5) / (len(rest) + 1)
-        self.labels, self.ids = np.array([labels[i] for i in used], float), [ids[i] for i in used]
-        self.postings: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self.blocks = -(-len(used) // settings.block)
-        self.most = np.zeros((len(terms), max(1, self.blocks)))
-        lists: dict[int, list[tuple[int, float]]] = {}
-        for at, i in enumerate(used):
-            for term, weight in self.unit(vectors[i]).items():
-                lists.setdefault(term, []).append((at, weight))
-        for term, rows in lists.items():
-            at, weight = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
-            self.postings[term] = at, weight
-            np.maximum.at(self.most[term], at // settings.block, weight)
+        self.labels, self.ids = np.array(labels, float), ids
+        self.prior = (sum(labels) + 0.5) / (len(labels) + 1)
+        held, at, times = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        self.sizes = np.ones(len(labels))
+        for i, counts in enumerate(vectors):
+            numbers, _, size = self.unit_vector(counts)
+            self.sizes[i] = size or 1.0
+            held.append(numbers.astype(np.int32))
+            at.append(np.full(len(numbers), i, np.int32))
+            times.append(np.fromiter(counts.values(), np.int32, len(counts)))
+        held = np.concatenate(held)
+        order = np.argsort(held, kind="stable")
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(held, minlength=len(terms)))])
+        self.at, self.times = np.concatenate(at)[order], np.concatenate(times)[order]
+        self.parts = self.all_parts()
+
+    def all_parts(self) -> np.ndarray:
+        return self.times * np.repeat(self.weights, np.diff(self.first)) / self.sizes[self.at]
+
+    def __getstate__(self) -> bytes:
+        """Small, as every executor gets a copy: gaps instead of positions, and nothing that can be computed again."""
+        state = vars(self) | {"number": b" ".join(self.number), "parts": None, "first": np.diff(self.first),
+                              "at": np.diff(self.at, prepend=np.int32(0))}
+        return zlib.compress(pickle.dumps(state), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        vars(self).update(pickle.loads(zlib.decompress(state)))
+        self.number = {t: i for i, t in enumerate(self.number.split())}
+        self.first, self.at = np.concatenate([[0], np.cumsum(self.first)]), np.cumsum(self.at, dtype=np.int32)
+        self.parts = self.all_parts()
+
+    def unit_vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, float]:
+        """Term numbers, their parts of the unit vector, and the length before scaling."""
+        numbers = np.fromiter(counts, np.int64, len(counts))
+        parts = np.fromiter(counts.values(), float, len(counts)) * self.weights[numbers]
+        size = float(np.sqrt(parts @ parts))
+        return numbers, parts / (size or 1.0), size
 
     def unit(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: n * self.idf[t] for t, n in counts.items()}
-        size = sum(w * w for w in weights.values()) ** 0.5
-        return {t: w / size for t, w in weights.items()}
-
-    def counts(self, text: str) -> dict[int, int]:
-        number = self.number
-        return Counter(number[w] for w in words(text) if w in number)
+        numbers, parts, _ = self.unit_vector(counts)
+        return dict(zip(numbers.tolist(), parts.tolist(), strict=True))
 
-    @lru_cache(1 << 16)
+    @lru_cache(256)
     def search(self, counts: tuple[tuple[int, int], ...]) -> list[tuple[float, int]]:
         """The nearest examples as (cosine, position), best first, ties to the first position."""
-        query, size, k = self.unit(dict(counts)), self.settings.block, self.settings.neighbours
-        bounds = sum(w * self.most[t] for t, w in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-9:
-                break
-            cosine = np.zeros(size)
-            for t, w in query.items():
-                at, weight = self.postings.get(t, (np.zeros(0, int), np.zeros(0)))
-                low, high = np.searchsorted(at, (block * size, (block + 1) * size))
-                cosine[at[low:high] - block * size] += w * weight[low:high]
-            found = [(round(float(cosine[i]), 9), int(i + block * size)) for i in np.flatnonzero(cosine)]
-            best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:k]
-        return best
-
-    def score(self, text: str) -> tuple[float, list]:
-        """Share of toxic examples among the nearest, weighted by cosine, and the ids of the first three."""
-        counts = self.counts(text)
-        best = self.search(tuple(sorted(counts.items()))) if counts else []
-        if not best:
-            return self.prior, []
-        weights, at = np.array([w for w, _ in best]), [i for _, i in best]
-        own, prior = self.settings.prior_weight, float(self.labels.mean())
-        share = (float(weights @ self.labels[at]) + own * prior) / (float(weights.sum()) + own)
-        return share, [self.ids[i] for i in at[:3]]
+        numbers, parts, _ = self.unit_vector(dict(counts))
+        cosine, k = np.zeros(len(self.labels)), self.settings.neighbours
+        for low, high, part in zip(self.first[numbers].tolist(), self.first[numbers + 1].tolist(), parts.tolist(), strict=True):
+            cosine[self.at[low:high]] += part * self.parts[low:high]
+        least = np.partition(cosine, -k)[-k] - 1e-8 if len(cosine) > k else 0.0
+        found = np.flatnonzero((cosine > 0) & (cosine >= least))
+        return sorted(((round(float(cosine[i]), 9), int(i)) for i in found), key=lambda x: (-x[0], x[1]))[:k]
+
+    def compare(self, text: str) -> tuple[float, float, float, list, list[str], list[int]]:
+        """What the score of a text is made of, and its words that no example holds.
+
+        Squared length over the examples' words, sum of the nearest cosines, the
+        toxic ones' part of it, ids of the first three, further words, their counts.
+        """
+        known, further = {}, {}
+        for word, n in Counter(words(text)).items():
+            if (number := self.number.get(word)) is None:
+                further[word.decode("utf-8")] = n
+            else:
+                known[number] = n
+        best = self.search(tuple(sorted(known.items()))) if known else []
+        cosine, at = np.array([c for c, _ in best]), [i for _, i in best]
+        return (self.unit_vector(known)[2] ** 2, float(cosine.sum()), float(cosine @ self.labels[at]) if best else 0.0,
+                [self.ids[i] for i in at[:3]], list(further), list(further.values()))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The examples, and how many of all ``documents`` hold each word (``term, held``)."""
+
+    index: ExampleIndex
+    frequencies: DataFrame
+    documents: int
+
+    @property
+    def informed(self) -> bool:
+        """Only examples of both kinds say anything about a text."""
+        return 0 < self.index.labels.sum() < len(self.index.labels)
 
 
 def _term_counts(labelled: DataFrame) -> DataFrame:
@@ -136,69 +163,70 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
                     .groupBy("term", "sketch").agg(F.max("toxic").alias("toxic")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
 
 
-def _document_counts(docs: DataFrame, terms: list[str]) -> dict[str, int]:
-    """How many of all documents hold each term; tasks return one row per term."""
-    known = {t.encode("utf-8") for t in terms}
-
+def _document_counts(docs: DataFrame) -> DataFrame:
+    """``term, held``: how many documents hold each word; tasks add up what they meet."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([t.decode("utf-8") for t in found], pa.string()),
+                                               pa.array(list(found.values()), pa.int64())], ["term", "held"])
+
         for batch in batches:
             for text in batch["text"]:
-                found.update(known.intersection(words(text.as_py())))
-        yield pa.RecordBatch.from_arrays([pa.array([t.decode("utf-8") for t in found], pa.string()),
-                                          pa.array(list(found.values()), pa.int64())], ["term", "n"])
+                found.update(set(words(text.as_py())))
+                if len(found) > 300_000:
+                    yield counted()
+                    found.clear()
+        yield counted()
 
-    counts = docs.select("text").mapInArrow(rows, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return dict(tuple(r) for r in counts.collect())
+    return docs.select("text").mapInArrow(rows, "term string, held long").groupBy("term").agg(F.sum("held").alias("held"))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings | None = None) -> ExampleIndex:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings | None = None) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id, toxic``) of ``documents``.
 
     At most ``settings.examples`` labelled rows are used; rows without a label
-    are ignored.  Document frequencies come from all documents.  Without any
-    labelled row every score is one half.
+    are ignored.  Document frequencies come from all documents.  A word
+    that goes with the label by more than chance weighs as many times more as
+    its chi-square.  Without any labelled row every score is one half.
     """
     settings = settings or Settings()
     docs = texts(documents)
     chosen = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("long").alias("label"))
                     .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.examples))
     labelled = cut_lineage(docs.join(F.broadcast(chosen), "doc_id"))  # at most settings.examples rows of two numbers
-    total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    n, t = F.col("n"), F.col("toxic")
-    gap = t * (total - toxic) - (n - t) * toxic
-    chi = gap * gap * float(total) / (float(max(1, toxic * (total - toxic))) * n * (F.lit(total + 1) - n))
-    terms = (_term_counts(labelled).withColumn("chi", chi.cast("double"))
-             .where((F.col("chi") >= settings.chi_square) & (n >= max(4.0, settings.support * total)) & F.lit(toxic > 0)
-                    & ((t + 0.5) * (total - toxic) >= settings.odds * (n - t + 0.5) * toxic))
-             .orderBy(F.desc("chi"), "term").limit(settings.terms))
-    terms = [r["term"] for r in terms.collect()]
-    held = _document_counts(docs, terms) if terms else {}
-    all_docs = docs.count()
-    idf = np.array([1 + np.log((1 + all_docs) / (1 + held.get(x, 0))) for x in terms])
-    empty = ExampleIndex(terms, idf, [], [], [], settings)
-
-    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [sorted(empty.counts(x).items()) for x in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
-                                "terms": [[a for a, _ in f] for f in found], "counts": [[b for _, b in f] for f in found]})
-
-    rows = labelled.mapInPandas(vectors, "doc_id long, label long, terms array<int>, counts array<int>").collect()
-    rows.sort(key=lambda r: r["doc_id"])
-    return ExampleIndex(terms, idf, [dict(zip(r["terms"], r["counts"], strict=True)) for r in rows],
-                        [r["label"] for r in rows], [r["doc_id"] for r in rows], settings)
-
-
-def toxicity(model: ExampleIndex, text: Column) -> Column:
-    """``score`` (0 to 1) and ``evidence`` (ids of the nearest labelled examples) of a text column."""
-    @F.pandas_udf("score double, evidence array<long>")
-    def scores(column: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.score(x) for x in column], columns=["score", "evidence"])
-
-    return scores(F.coalesce(text, F.lit("")))
-
-
-def score_toxicity(documents: DataFrame, model: ExampleIndex) -> DataFrame:
-    """``doc_id, score, evidence`` for every document; NULL and empty texts get the share without indicators."""
-    return texts(documents).select("doc_id", toxicity(model, F.col("text")).alias("t")).select("doc_id", "t.*")
+    frequencies, all_docs = cut_lineage(_document_counts(docs)), docs.count()
+    known = _term_counts(labelled).join(frequencies, "term").toArrow().sort_by("term")
+    n, t, held = (known[c].to_numpy().astype(float) for c in ("n", "toxic", "held"))
+    total, toxic = map(float, labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first())
+    # Yates's correction keeps words of a single example from looking like indicators.
+    gap = np.maximum(0, np.abs(t * (total - toxic) - (n - t) * toxic) - total / 2)
+    chi = gap * gap * total / (max(1.0, toxic * (total - toxic)) * n * (total + 1 - n))
+    terms, weights = known["term"].to_pylist(), (1 + np.log((1 + all_docs) / (1 + held))) * np.where(chi > CHANCE, chi, 1)
+    rows = labelled.toArrow().sort_by("doc_id")
+    number = {x.encode("utf-8"): i for i, x in enumerate(terms)}
+    vectors = (Counter(number[w] for w in words(x.as_py())) for x in rows["text"])
+    index = ExampleIndex(terms, weights, vectors, rows["label"].to_pylist(), rows["doc_id"].to_pylist(), settings)
+    return ToxicityModel(index, frequencies, all_docs)
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id, score, evidence``: the share of toxic examples among the nearest, weighted by cosine, and the first three.
+
+    NULL and empty texts get the share among all examples.
+    """
+    docs, settings, prior = texts(documents), model.index.settings, model.index.prior
+    shared = documents.sparkSession.sparkContext.broadcast(model.index)
+    found = cut_lineage(map_texts(docs, lambda text: shared.value.compare(text), "known double, near double, toxic double, "
+                                  "evidence array<long>, terms array<string>, counts array<long>"))
+    found = found.withColumn("row", F.monotonically_increasing_id())
+    # Words that no example holds are part of a text's length as well.
+    further = (found.select("row", F.explode(F.arrays_zip("terms", "counts")).alias("w")).select("row", "w.terms", "w.counts")
+                    .join(model.frequencies.withColumnRenamed("term", "terms"), "terms", "left"))
+    weight = F.col("counts") * (1 + F.log((1.0 + model.documents) / (1 + F.coalesce("held", F.lit(0)))))
+    lengths = further.groupBy("row").agg(F.sum(weight * weight).alias("further"))
+    part = F.when(F.col("known") > 0, F.sqrt(F.col("known") / (F.col("known") + F.coalesce("further", F.lit(0.0))))).otherwise(0.0)
+    own = settings.prior_weight
+    return found.drop("terms", "counts").join(lengths, "row", "left").select(
+        "doc_id", ((part * F.col("toxic") + own * prior) / (part * F.col("near") + own)).alias("score"), "evidence")

@@ -96,7 +96,7 @@ def test_personal_data(spark, no_documents):
 
 
 def test_toxicity_search_is_exact():
-    rng, settings = random.Random(2), toxicity.Settings(neighbours=7, block=4)
+    rng, settings = random.Random(2), toxicity.Settings(neighbours=7)
     vectors = [{t: rng.randint(1, 3) for t in rng.sample(range(12), rng.randint(0, 4))} for _ in range(90)]
     index = toxicity.ExampleIndex([f"t{i}" for i in range(12)], np.linspace(1, 3, 12), vectors, [1, 0] * 45, list(range(90)), settings)
     used = [v for v in vectors if v]
@@ -131,6 +131,15 @@ def test_models_on_held_out_labels(labelled, no_documents):
     assert toxicity.score_toxicity(no_documents, toxicity.fit_toxicity(no_documents, known)).count() == 0
 
 
+def test_one_rude_word_in_a_long_text(spark, labelled):
+    """Made up: the rest of a text counts as well, also where no example holds its words."""
+    model = toxicity.fit_toxicity(labelled, labelled)
+    long = " ".join(f"w{i}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, "dolt"), (2, f"dolt {long}"), (3, "abcd efgh")], "doc_id BIGINT, text STRING")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert found[1] > 0.9 and found[2] < 0.5 and found[3] < 0.5
+
+
 def test_url_rules(spark):
     rules = [("block", "net", "/"), ("allow", "b.net", "/x"), ("block", "a.b.net", "/x/y"), ("allow", "org", "")]
     urls = [None, "", "x.net/", "http://net", "http://net/", "http://Q.B.net/x?y", "ftp://a.b.net/x/yz#", "http://ab.net/x",
