@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.alignment import align_tokens
 from pitwall.llm.common import read_table, remainder
 from pitwall.llm.exact_dedup import exact_duplicates
 from pitwall.llm.fertility import judge_fertility
@@ -13,8 +14,13 @@ from pitwall.llm.piece_scan import encoded_documents
 from pitwall.llm.pii import KINDS, find_personal_data, span_text
 from pitwall.llm.quality import score_quality
 from pitwall.llm.simhash_dedup import near_duplicates
+from pitwall.llm.token_counts import count_prefixes, longest_prefix
 from pitwall.llm.toxicity import fit_toxicity, score_toxicity
 from pitwall.llm.url_rules import judge_urls, rule_table
+from pitwall.llm.whitening import component_rows
+
+# Tokens that a model reads at once.
+CONTEXT_TOKENS = 4096
 
 # Action, host and path.
 URL_RULES = [
@@ -79,3 +85,20 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text again."""
     return encoded_documents(read_table(spark, tables_dir, "documents"))
+
+
+def token_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, whether they exceed a model's context, and how many characters fit in it."""
+    counted = count_prefixes(read_table(spark, tables_dir, "documents"))
+    return longest_prefix(counted, CONTEXT_TOKENS).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "fits_chars")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenisers fit together in every document."""
+    return align_tokens(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest components of every embedding, uncorrelated and of variance one."""
+    return component_rows(read_table(spark, tables_dir, "embeddings"))
