@@ -71,3 +71,12 @@ def is_table(spark: SparkSession, path: str) -> bool:
     dynamic partition overwrites do not leave a ``_SUCCESS`` file behind.
     """
     return exists(spark, path.rstrip("/"))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files in ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(name for st in fs.listStatus(hpath)
+                  if not st.isDirectory() and not (name := st.getPath().getName()).startswith(("_", ".")))

@@ -1,10 +1,10 @@
 """Writing stored tables: full loads, partition overwrite and keyed upserts.
 
 Tables are Parquet folders.  An upsert never rewrites the whole table: it
-reads only the partitions the new rows touch (a semi-join on the partition
-column, which Spark turns into dynamic partition pruning), replaces matching
-keys there, and writes those partitions back with dynamic partition
-overwrite.  Untouched partitions keep their files.
+reads only the partitions the new rows touch, replaces matching keys there, and
+writes those partitions back with dynamic partition overwrite.  Untouched
+partitions keep their files.  Where a key can move to another partition, a key
+directory next to the table says which partitions to look in.
 
 Limits: one writer per table at a time; a commit is atomic per partition, not
 across partitions.  After a failed commit, replay the drops.
@@ -13,6 +13,7 @@ across partitions.  After a failed commit, replay the drops.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,11 @@ from pyspark.sql.types import StructType
 
 from pitwall import fs
 from pitwall.functions.columns import audit_clock
+from pitwall.operators.key_directory import KeyDirectory
+from pitwall.operators.partitions import partition_folder, partition_values
+
+# Told which partitions a merge is about to change, before it changes them.
+Announce = Callable[[list], None]
 
 
 class DuplicateKeyError(ValueError):
@@ -48,6 +54,22 @@ def write_partition_overwrite(df: DataFrame, path: str, partition_column: str) -
        .parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_column: str, touched: list) -> None:
+    """Write ``df`` over the partitions it has rows for, and empty those of ``touched`` that it has none for.
+
+    A dynamic overwrite leaves partitions without new rows as they are.  They are
+    told by their files, which are still there after the write.
+    """
+    spark = df.sparkSession
+    before = {value: fs.list_files(spark, partition_folder(path, partition_column, value)) for value in touched}
+    write_partition_overwrite(df, path, partition_column)
+    columns = StructType([f for f in df.schema.fields if f.name != partition_column])
+    for value, files in before.items():
+        folder = partition_folder(path, partition_column, value)
+        if files and set(files) & set(fs.list_files(spark, folder)):
+            spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+
+
 def _renamed_keys(df: DataFrame, key: list[str], prefix: str) -> DataFrame:
     return df.select(*[F.col(k).alias(prefix + k) for k in key])
 
@@ -57,13 +79,13 @@ def _key_match(left: DataFrame, right: DataFrame, key: list[str], prefix: str):
                   [left[k].eqNullSafe(right[prefix + k]) for k in key])
 
 
-def in_partitions(target: DataFrame, touched: DataFrame, partition_column: str) -> DataFrame:
+def in_partitions(target: DataFrame, touched: DataFrame | list, partition_column: str) -> DataFrame:
     """Rows of ``target`` in the ``touched`` partitions; a NULL partition value matches NULL.
 
     The values become a literal filter, so the scan lists only those folders.
     They are one per touched folder, of which the reader holds a list anyway.
     """
-    values = [v[0] for v in touched.distinct().collect()]
+    values = touched if isinstance(touched, list) else partition_values(touched, partition_column)
     cond = F.col(partition_column).isin([v for v in values if v is not None])
     return target.where(cond | F.col(partition_column).isNull() if None in values else cond)
 
@@ -77,75 +99,39 @@ def assert_unique_key(df: DataFrame, key: list[str], what: str = "rows") -> None
 
 def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructType,
                  key: list[str], partition_column: str, key_may_move: bool = False,
-                 order_column: str | None = None) -> None:
+                 order_column: str | None = None, announce: Announce | None = None) -> None:
     """Replace rows whose key exists, insert the others, delete nothing.
 
     ``src`` must carry ``partition_column`` and be unique on ``key``.  When a
     key can change partition (``key_may_move``), partitions holding a matching
-    stored row are rewritten too, so the old version does not survive there.
-    With ``order_column`` a stored row is replaced only by a source row whose
-    value there is not smaller (the greatest version wins, whatever the
-    arrival order).
+    stored row are rewritten too, so the old version does not survive there;
+    the table's key directory tells which.  With ``order_column`` a stored row is
+    replaced only by a source row whose value there is not smaller (the greatest
+    version wins, whatever the arrival order).  ``announce`` is told the touched
+    partitions before any of them changes.
     """
-    if order_column is not None:
-        _merge_latest(spark, src, path, schema, key, partition_column, order_column)
-        return
-    if not fs.is_table(spark, path):
-        write_full_load(src.select(*schema.fieldNames()), path, partition_column)
-        return
-    target = read_table(spark, path, schema)
-    prefix = "__src_"
-    src_keys = _renamed_keys(src, key, prefix)
-    touched = src.select(partition_column)
-    if key_may_move:
-        touched = touched.unionByName(_matched_partitions(target, src_keys, key, prefix, partition_column))
-    in_touched = in_partitions(target, touched, partition_column)
-    kept = in_touched.join(src_keys, _key_match(in_touched, src_keys, key, prefix), "left_anti")
-    out = kept.select(*schema.fieldNames()).unionByName(src.select(*schema.fieldNames()))
-    _replace_partitions(spark, out, in_touched if key_may_move else None, path, partition_column)
-
-
-def _matched_partitions(target, src_keys, key, prefix, partition_column) -> DataFrame:
-    """Partitions that hold a stored version of a source key."""
-    return (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
-                  .select(partition_column))
-
-
-def _replace_partitions(spark: SparkSession, out: DataFrame, stored: DataFrame | None, path: str,
-                        partition_column: str) -> None:
-    """Write ``out`` over the partitions it has rows for, and empty those of ``stored`` that it has none for.
-
-    A partition is left without rows when all its keys move elsewhere; a
-    dynamic overwrite alone would keep its old rows.
-    """
-    emptied = []
-    if stored is not None:
-        left = stored.select(partition_column).distinct().exceptAll(out.select(partition_column).distinct())
-        emptied = [r[0] for r in left.collect()]  # folders, nearly always none
-    write_partition_overwrite(out, path, partition_column)
-    columns = StructType([f for f in out.schema.fields if f.name != partition_column])
-    for value in emptied:
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{partition_column}={folder}")
-
-
-def _merge_latest(spark, src, path, schema, key, partition_column, order_column):
     names = schema.fieldNames()
-    if not fs.is_table(spark, path):
-        write_full_load(src.select(*names), path, partition_column)
+    src = src.select(*names)
+    exists = fs.is_table(spark, path)
+    if key_may_move:
+        entered, left = KeyDirectory(path, key, partition_column).enter(src, schema, exists)
+    else:
+        entered, left = partition_values(src, partition_column), []
+    if announce is not None:
+        announce(entered + left)
+    if not exists:
+        write_full_load(src, path, partition_column)
         return
-    target = read_table(spark, path, schema)
-    prefix = "__src_"
-    src_keys = _renamed_keys(src, key, prefix)
-    touched = src.select(partition_column).unionByName(
-        _matched_partitions(target, src_keys, key, prefix, partition_column))
-    in_touched = in_partitions(target, touched, partition_column)
-    both = (in_touched.select(*names).withColumn("__src", F.lit(0))
-            .unionByName(src.select(*names).withColumn("__src", F.lit(1))))
-    w = Window.partitionBy(*key).orderBy(F.col(order_column).desc(), F.col("__src").desc())
-    out = (both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-               .drop("__rn", "__src"))
-    _replace_partitions(spark, out, in_touched, path, partition_column)
+    stored = in_partitions(read_table(spark, path, schema), entered + left, partition_column).select(*names)
+    if order_column is None:
+        src_keys = _renamed_keys(src, key, "__src_")
+        out = stored.join(src_keys, _key_match(stored, src_keys, key, "__src_"), "left_anti").unionByName(src)
+    else:
+        both = stored.withColumn("__src", F.lit(0)).unionByName(src.withColumn("__src", F.lit(1)))
+        latest = Window.partitionBy(*key).orderBy(F.col(order_column).desc(), F.col("__src").desc())
+        out = both.withColumn("__rn", F.row_number().over(latest)).where("__rn = 1").drop("__rn", "__src")
+    # Only partitions that rows leave can end up without any; with an order, a newer stored version may keep rows out.
+    replace_partitions(out, path, partition_column, left if order_column is None else entered + left)
 
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: StructType,
@@ -170,17 +156,14 @@ def merge_selective_audit(spark: SparkSession, staged: DataFrame, path: str, sch
     ``updated_date`` = run time, changed or not.  New keys are inserted with
     ``created_date`` = run time and ``updated_date`` NULL.  Nothing is deleted.
     A NULL in the staged row overwrites a stored value: presence is decided by
-    the join, not by ``coalesce``.
+    the join, not by ``coalesce``.  Only partitions that hold or get a staged key
+    are read and written.
     """
+    exists = fs.is_table(spark, path)
+    entered, held = KeyDirectory(path, key, partition_column).enter(staged, schema, exists)
     create_table_if_absent(spark, path, schema, partition_column)
     clock = audit_clock(now)
-    target = read_table(spark, path, schema)
-    prefix = "__src_"
-    src_keys = _renamed_keys(staged, key, prefix)
-    matched_parts = (target.join(src_keys, _key_match(target, src_keys, key, prefix), "left_semi")
-                           .select(partition_column))
-    touched = staged.select(partition_column).unionByName(matched_parts).distinct()
-    tgt = in_partitions(target, touched, partition_column)
+    tgt = in_partitions(read_table(spark, path, schema), entered + held, partition_column)
     t = tgt.select(*[F.col(c).alias("t_" + c) for c in schema.fieldNames()]).withColumn("t_hit", F.lit(True))
     s = staged.select(*[F.col(c).alias("s_" + c) for c in staged.columns]).withColumn("s_hit", F.lit(True))
     cond = reduce(lambda a, b: a & b, [t["t_" + k].eqNullSafe(s["s_" + k]) for k in key])

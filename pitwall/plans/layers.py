@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import fs
 from pitwall.operators.upsert import read_table
-from pitwall.schemas import PRESENTATION_DDL, PROCESSED_DDL, struct_of
+from pitwall.schemas import PRESENTATION_DDL, PROCESSED_DDL, STANDINGS_CHANGES_DDL, struct_of
 
 
 @dataclass
@@ -61,6 +62,17 @@ class Layers:
     def staging(self, table: str) -> str:
         return f"{self.base}/staging/{table}"
 
+    def standings_feed(self, table: str, file_date: str | None = None) -> str:
+        """Folder of what a drop, or each drop, changed in one of the standings."""
+        return f"{self.base}/standings_changes/{table}" + (f"/file_date={file_date}" if file_date else "")
+
+    def standings_changes(self) -> DataFrame:
+        """The change feed of both standings, as far as drops were loaded with it."""
+        empty = self.spark.createDataFrame([], struct_of(STANDINGS_CHANGES_DDL))
+        found = [self.spark.read.schema(empty.schema).option("basePath", self.standings_feed(table)).parquet(self.standings_feed(table))
+                 for table in ("driver_standings", "constructor_standings") if fs.exists(self.spark, self.standings_feed(table))]
+        return reduce(DataFrame.unionByName, found, empty)
+
     def read_processed(self, table: str) -> DataFrame:
         ddl = PROCESSED_DDL[table]
         from pitwall.schemas import SOURCES
@@ -122,7 +134,6 @@ class StoredTables:
 
 def sizes_frame(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     """``table_name``/``row_count`` rows computed by Spark from the given tables."""
-    from functools import reduce
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
                  F.lit(name).alias("table_name"), "row_count") for name, df in frames.items()]
     return reduce(DataFrame.unionByName, parts)

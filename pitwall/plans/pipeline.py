@@ -1,7 +1,7 @@
 """Multi-drop runs of the stored pipeline.
 
-``run_drops`` loads drops oldest first: the eight ingestion loads, then the
-presentation refreshes of that drop.  The layer records every finished step, so
+``run_drops`` loads drops oldest first: the eight ingestion loads side by side,
+then the presentation refreshes of that drop.  The layer records every finished step, so
 a stopped run resumes with the first unfinished one, and a drop older than one
 already loaded is refused (the last load wins, so order matters), whichever job
 loaded it.
@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedup import accepted_rows, exact_distinct, lowest_id_per_group
+from pitwall.operators.parallel import side_by_side, try_side_by_side
 from pitwall.operators.upsert import merge_upsert
 from pitwall.plans import presentation as P
 from pitwall.plans.ingest import (RESULTS_RULE, LoadOutcome, assert_drop_order, drop_results,
@@ -34,12 +36,13 @@ PRESENTATION_INPUTS = ("circuits", "races", "constructors", "drivers", "results"
 
 def run_drops(spark: SparkSession, drops: DropSource, layers: Layers, dates: list[str],
               sources=SOURCE_ORDER, presentation=ALL_PRESENTATION, data_source: str = "",
-              now: _dt.datetime | None = None) -> list[LoadOutcome]:
+              now: _dt.datetime | None = None, record_changes: bool = False) -> list[LoadOutcome]:
     """Load ``dates`` in order into ``layers``; returns what happened to every source load.
 
     Does what the layer has not recorded yet: a source that a drop brings and
     that is not loaded, and a presentation table that has not taken in the
     drop's results.  A source that a drop does not bring keeps its table.
+    ``record_changes`` also stores what each drop changes in the standings.
     """
     dates = sorted(set(dates))
     loaded = {s: set(layers.done_dates(s)) for s in {*sources, "results"}}
@@ -53,31 +56,60 @@ def run_drops(spark: SparkSession, drops: DropSource, layers: Layers, dates: lis
                                          and (d in loaded["results"] or d in loads.get("results", ()))])
     outcomes: list[LoadOutcome] = []
     for d in dates:
-        got = [ingest_source(spark, drops, layers, s, d, data_source) for s in sources if d in loads[s]]
-        layers.write_load_log(got)
-        for o in got:
-            layers.mark_done(o.source if o.status == "loaded" else f"{o.source}-rejected", d)
+        got = load_sources(spark, drops, layers, [s for s in sources if d in loads[s]], d, data_source)
+        failed = [o for o in got.values() if isinstance(o, Exception)]
+        done = [o for o in got.values() if isinstance(o, LoadOutcome)]
+        for o in done:
             if o.status == "loaded":
                 loaded[o.source].add(d)
             else:
                 log.warning("load of %s for drop %s was %s: %s", o.source, d, o.status, o.detail)
-        outcomes += got
-        for table in shown:
-            if d in loaded["results"] and d not in shown[table]:
-                refresh_presentation(spark, layers, table, d, now)
-                layers.mark_done(table, d)
+        outcomes += done
+        if failed:
+            raise failed[0]
+        if d in loaded["results"]:
+            refresh_presentation(spark, layers, [t for t in shown if d not in shown[t]], d, now, record_changes)
     return outcomes
 
 
-def refresh_presentation(spark: SparkSession, layers: Layers, table: str, file_date: str,
-                         now: _dt.datetime | None = None) -> None:
-    """Take the results of one loaded drop into a presentation table (or both standings)."""
-    if table == "standings":
-        P.refresh_standings(spark, layers, file_date)
-    elif table == "race_results":
-        P.refresh_race_results(spark, layers, drop_results(spark, layers, file_date), now)
-    else:
-        P.refresh_calculated(spark, layers, drop_results(spark, layers, file_date), now)
+def load_sources(spark: SparkSession, drops: DropSource, layers: Layers, sources: list[str], file_date: str,
+                 data_source: str = "") -> dict[str, LoadOutcome | Exception]:
+    """Load sources of one drop side by side: no load depends on another.
+
+    Every finished load is on record even if another one fails; a failed one
+    leaves its error in place of an outcome.
+    """
+    got = try_side_by_side(spark, {s: partial(ingest_source, spark, drops, layers, s, file_date, data_source) for s in sources})
+    for source, o in got.items():
+        if isinstance(o, Exception):
+            o.add_note(f"while loading {source} of drop {file_date}")
+    done = [o for o in got.values() if isinstance(o, LoadOutcome)]
+    layers.write_load_log(done)
+    for o in done:
+        layers.mark_done(o.source if o.status == "loaded" else f"{o.source}-rejected", file_date)
+    return got
+
+
+def refresh_presentation(spark: SparkSession, layers: Layers, tables: list[str], file_date: str,
+                         now: _dt.datetime | None = None, record_changes: bool = False) -> None:
+    """Take the results of one loaded drop into presentation ``tables`` ("standings": both of them).
+
+    Standings follow the race results; the scored finishes depend on neither.
+    """
+    def race_results_and_standings() -> None:
+        if "race_results" in tables:
+            P.refresh_race_results(spark, layers, drop_results(spark, layers, file_date), file_date, now)
+            layers.mark_done("race_results", file_date)
+        if "standings" in tables:
+            P.refresh_standings(spark, layers, file_date, record_changes)
+            layers.mark_done("standings", file_date)
+
+    def calculated() -> None:
+        if "calculated_race_results" in tables:
+            P.refresh_calculated(spark, layers, drop_results(spark, layers, file_date), now)
+            layers.mark_done("calculated_race_results", file_date)
+
+    side_by_side(spark, {"race_results": race_results_and_standings, "calculated_race_results": calculated})
 
 
 def layer_sizes(layers: Layers, processed=PROCESSED_TABLES, presentation=PRESENTATION_TABLES) -> DataFrame:

@@ -7,9 +7,10 @@ them per drop exactly as the pipeline runs:
   the race's circuit, its driver and its constructor (inner joins: anything
   unmatched drops out, see ``orphan_results``), upserted on (race, driver)
   into a table partitioned by season.
-* ``driver_standings`` / ``constructor_standings``: the seasons the drop
-  touched are recomputed whole from the stored race results and their
-  partitions replaced.
+* ``driver_standings`` / ``constructor_standings``: the seasons that rows of the
+  drop entered or left are recomputed whole from the stored race results and
+  their partitions replaced.  The drop's merge writes these seasons down before
+  it changes any, so they are known even if it had to run twice.
 * ``calculated_race_results``: each top-ten finish scored ``11 - position``,
   merged with audit times and never deleted.
 """
@@ -17,6 +18,8 @@ them per drop exactly as the pipeline runs:
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +27,11 @@ from pyspark.sql import functions as F
 from pitwall import fs
 from pitwall.functions.columns import audit_clock, normalized_points, truncated_points, win_flag
 from pitwall.operators.dedup import latest_per_key
+from pitwall.operators.parallel import side_by_side
 from pitwall.operators.ranking import rank_desc
-from pitwall.operators.upsert import (assert_unique_key, merge_selective_audit, merge_upsert,
-                                      read_table, write_partition_overwrite)
+from pitwall.operators.partitions import ChangeJournal
+from pitwall.operators.upsert import (assert_unique_key, in_partitions, merge_selective_audit, merge_upsert,
+                                      read_table, replace_partitions, write_partition_overwrite)
 from pitwall.plans.layers import Layers
 from pitwall.plans.reference_sql import (ACCEPTED_RESULTS_SQL, PROCESSED_VIEWS, SHAPED_CIRCUITS_SQL,
                                          SHAPED_CONSTRUCTORS_SQL, SHAPED_DRIVERS_SQL,
@@ -66,8 +71,6 @@ def _dims(races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructor
                          F.col("number").alias("driver_number"),
                          F.col("nationality").alias("driver_nationality"), *extra))
     co = constructors.select("constructor_id", F.col("name").alias("team"), *extra)
-    # Circuits and constructors are small fixed sets; the check keeps the
-    # broadcast honest if that ever changes.
     return ra, ci, dr, co
 
 
@@ -125,10 +128,22 @@ def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
     return race_results.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
 
 
-def standings_for_seasons(race_results: DataFrame, seasons: DataFrame, drivers: bool = True) -> DataFrame:
-    """Standings of the given seasons, recomputed over all their race results."""
-    scope = race_results.join(seasons, "race_year", "left_semi")
-    return driver_standings_rows(scope) if drivers else constructor_standings_rows(scope)
+def standings_changes(old: DataFrame, new: DataFrame, standings: str) -> DataFrame:
+    """Groups that only one of two states of ``standings`` has, or whose points, wins or rank differ."""
+    group = ["race_year", "driver_name", "driver_nationality", "team"]
+    value = F.struct(F.col("total_points").alias("points"), "wins", "rank")
+    absent = F.lit(None).cast("string")
+
+    def side(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.select(*[F.col(c) if c in rows.columns else absent.alias(c) for c in group],
+                           F.when(F.lit(is_new), value).alias("new"), F.when(F.lit(not is_new), value).alias("old"))
+
+    both = (side(old, False).unionByName(side(new, True)).groupBy(*group)
+            .agg(F.first("old", True).alias("old"), F.first("new", True).alias("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        F.lit(standings).alias("standings"), *group, change.alias("change"),
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("points", "wins", "rank") for side in ("old", "new")])
 
 
 def staged_updates_view(df: DataFrame, view_name: str) -> DataFrame:
@@ -214,7 +229,12 @@ def _snapshots(layers: Layers):
             layers.read_processed("drivers"), layers.read_processed("constructors"))
 
 
-def refresh_race_results(spark: SparkSession, layers: Layers, drop_rows: DataFrame,
+def touched_by(layers: Layers, file_date: str) -> ChangeJournal:
+    """The seasons that the drop's race results entered or left."""
+    return ChangeJournal(layers.spark, f"{layers.base}/_touched_seasons/{file_date}")
+
+
+def refresh_race_results(spark: SparkSession, layers: Layers, drop_rows: DataFrame, file_date: str,
                          now: _dt.datetime | None = None) -> None:
     """Upsert the drop's wide rows into presentation race_results (partitioned by season).
 
@@ -228,26 +248,43 @@ def refresh_race_results(spark: SparkSession, layers: Layers, drop_rows: DataFra
     write_partition_overwrite(rows, staged_path, "file_date")
     if not fs.is_table(spark, staged_path):
         return
-    dates = [r[0] for r in drop_rows.select("file_date").distinct().collect()]
     staged = (read_table(spark, staged_path, schema).select(*schema.fieldNames())
-              .where(F.col("file_date").isin(dates)))
+              .where(F.col("file_date") == F.lit(file_date)))
     assert_unique_key(staged, RACE_RESULTS_KEY, "race_results rows of the drop")
     merge_upsert(spark, staged, layers.presentation("race_results"), schema, RACE_RESULTS_KEY,
-                 "race_year", key_may_move=True)
+                 "race_year", key_may_move=True, announce=touched_by(layers, file_date).add)
 
 
-def refresh_standings(spark: SparkSession, layers: Layers, file_date: str) -> None:
-    """Recompute the seasons the drop touched and replace their standings partitions."""
-    if not layers.has_presentation("race_results"):
-        return
-    rr = layers.read_presentation("race_results")
-    seasons = touched_seasons(rr, file_date)
-    if not seasons.limit(1).collect():
+def refresh_standings(spark: SparkSession, layers: Layers, file_date: str, record_changes: bool = False) -> None:
+    """Recompute the seasons the drop touched and replace their standings partitions.
+
+    With ``record_changes`` the differences to the standings before are stored as
+    the drop's part of the change feed, once: a repeated run keeps what the first
+    one recorded, as the standings may have changed since.
+    """
+    seasons = touched_by(layers, file_date).read()
+    if not seasons:
         return
-    write_partition_overwrite(standings_for_seasons(rr, seasons, True),
-                              layers.presentation("driver_standings"), "race_year")
-    write_partition_overwrite(standings_for_seasons(rr, seasons, False),
-                              layers.presentation("constructor_standings"), "race_year")
+    results = in_partitions(layers.read_presentation("race_results"), seasons, "race_year")
+
+    def refresh(table: str, rows: Callable[[DataFrame], DataFrame]) -> None:
+        fresh, path = rows(results), layers.presentation(table)
+        if record_changes:
+            kind, feed = table.removesuffix("_standings"), layers.standings_feed(table, file_date)
+            fresh = stored_once(fresh, f"{layers.staging(table)}/{file_date}-{uuid.uuid4().hex[:8]}")
+            if not fs.exists(spark, f"{feed}/_SUCCESS"):
+                before = in_partitions(layers.read_presentation(table), seasons, "race_year")
+                standings_changes(before, fresh, kind).write.mode("overwrite").parquet(feed)
+        replace_partitions(fresh, path, "race_year", seasons)
+
+    side_by_side(spark, {"driver_standings": lambda: refresh("driver_standings", driver_standings_rows),
+                         "constructor_standings": lambda: refresh("constructor_standings", constructor_standings_rows)})
+
+
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, for steps that use it twice."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def refresh_calculated(spark: SparkSession, layers: Layers, drop_rows: DataFrame,

@@ -192,6 +192,10 @@ PRESENTATION_DDL = {
                                 "updated_date TIMESTAMP"),
 }
 
+STANDINGS_CHANGES_DDL = ("file_date STRING, standings STRING, race_year INT, driver_name STRING, driver_nationality STRING, "
+                         "team STRING, change STRING, old_points DOUBLE, new_points DOUBLE, old_wins BIGINT, new_wins BIGINT, "
+                         "old_rank INT, new_rank INT")
+
 PROCESSED_TABLES = SOURCE_ORDER
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
                        "calculated_race_results")

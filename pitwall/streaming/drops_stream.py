@@ -4,14 +4,16 @@ Sources are the raw zone ``<raw_root>/<yyyy-MM-dd>/...`` read as file
 streams; each row is tagged with the drop date taken from its file's path.
 Every micro-batch goes through ``foreachBatch``:
 
-1. the batch is validated per drop as on ingest and merged into a stored
+1. the partitions that its rows enter or leave are noted in the batch's journal;
+2. the batch is validated per drop as on ingest and merged into a stored
    *state table* that keeps the current version of every key (the greatest
    drop date wins, so drops may arrive in any order or together);
-2. the partitions the batch touched are recomputed from the state table and
-   replaced in the output table.
+3. what the noted partitions feed is recomputed from the state table and
+   replaced in the output table, also where no row is left.
 
-Both steps are idempotent, so a micro-batch replayed after a failure changes
-nothing, and the file-source checkpoint makes a restart skip consumed files.
+A micro-batch replayed after a failure at any step merges the same rows and reads
+the notes of all its runs, so it ends with the same output, and the file-source
+checkpoint makes a restart skip consumed files.
 State tables live next to the checkpoint in the stream's folder.
 """
 
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 from pitwall import fs
 from pitwall.functions.columns import race_range
 from pitwall.operators.dedup import accepted_rows, exact_distinct, latest_per_key
-from pitwall.operators.upsert import merge_upsert, read_table, write_partition_overwrite
+from pitwall.operators.partitions import ChangeJournal, partition_values
+from pitwall.operators.upsert import Announce, in_partitions, merge_upsert, read_table, replace_partitions
 from pitwall.plans.ingest import conflict_key, shape, validate, with_partition
 from pitwall.schemas import PROCESSED_DDL, RACE_RANGE_WIDTH, SOURCES, struct_of
 
@@ -43,6 +46,9 @@ class StreamFolders:
     def state(self, name: str) -> str:
         return f"{self.root}/state/{name}"
 
+    def journal(self, spark: SparkSession, batch_id: int) -> ChangeJournal:
+        return ChangeJournal(spark, f"{self.root}/journal/{batch_id}")
+
     @property
     def output(self) -> str:
         return f"{self.root}/output"
@@ -88,17 +94,13 @@ RESULTS_STATE_DDL = PROCESSED_DDL["results"] + ", race_range BIGINT"
 
 
 def merge_results_batch(spark: SparkSession, batch: DataFrame, state_path: str,
-                        data_source: str = "") -> DataFrame:
-    """Merge one micro-batch of raw results into the current-version table.
-
-    Returns the batch's accepted, shaped rows (one per result id).
-    """
+                        data_source: str = "", announce: Announce | None = None) -> None:
+    """Merge one micro-batch of raw results into the current-version table."""
     spec = SOURCES["results"]
     valid = accepted_rows(validate(spec, batch), conflict_key(spec))
     rows = latest_per_key(with_partition(spec, shape(spec, valid, data_source)), ["result_id"])
     merge_upsert(spark, rows, state_path, struct_of(RESULTS_STATE_DDL), ["result_id"],
-                 "race_range", key_may_move=True, order_column="file_date")
-    return rows
+                 "race_range", key_may_move=True, order_column="file_date", announce=announce)
 
 
 def ingest_new_drops(spark: SparkSession, raw_root: str, folder: str,
@@ -120,32 +122,23 @@ def streaming_season_points(spark: SparkSession, raw_root: str, races: DataFrame
                             max_files_per_trigger: int | None = 1) -> DataFrame:
     """Season points and result count per driver over the current result versions.
 
-    Each micro-batch recomputes, whole, the seasons it touched (seasons of its
-    rows and of the versions they replace) and replaces their partitions.
+    Each micro-batch recomputes, whole, the seasons of the race ranges that its
+    rows entered or left, and replaces their partitions.
     """
     folders = StreamFolders(folder)
     state = folders.state("results")
-    seasons_of = races.select("race_id", "race_year")
+    seasons_of = races.select("race_id", "race_year", race_range("race_id", RACE_RANGE_WIDTH).alias("race_range"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        spec = SOURCES["results"]
-        incoming = batch.select(F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"))
-        touched_races = incoming.select("race_id")
-        if fs.is_table(s, state):
-            stored = read_table(s, state, struct_of(RESULTS_STATE_DDL)).select("result_id", "race_id")
-            touched_races = touched_races.unionByName(
-                stored.join(incoming.select("result_id"), "result_id", "left_semi").select("race_id"))
-        # Seasons are few (one per year), so the touched set is a short list;
-        # it is taken before the state table is rewritten.
-        seasons = [r[0] for r in touched_races.distinct().join(seasons_of, "race_id")
-                   .select("race_year").distinct().collect()]
-        merge_results_batch(s, batch, state)
-        current = read_table(s, state, struct_of(RESULTS_STATE_DDL)).join(seasons_of, "race_id")
-        out = (current.where(F.col("race_year").isin(seasons))
-               .groupBy("race_year", "driver_id")
+        s, journal = batch.sparkSession, folders.journal(batch.sparkSession, batch_id)
+        merge_results_batch(s, batch, state, announce=journal.add)
+        seasons = partition_values(in_partitions(seasons_of, journal.read(), "race_range"), "race_year")
+        of_seasons = in_partitions(seasons_of, seasons, "race_year")
+        current = in_partitions(read_table(s, state, struct_of(RESULTS_STATE_DDL)),
+                                partition_values(of_seasons, "race_range"), "race_range").drop("race_range")
+        out = (current.join(of_seasons, "race_id").groupBy("race_year", "driver_id")
                .agg(F.sum("points").alias("points"), F.count(F.lit(1)).alias("results")))
-        write_partition_overwrite(out, folders.output, "race_year")
+        replace_partitions(out, folders.output, "race_year", seasons)
 
     _run(raw_file_stream(spark, raw_root, "results", max_files_per_trigger), folders, handle)
     schema = struct_of("race_year INT, driver_id BIGINT, points DOUBLE, results BIGINT")
@@ -181,7 +174,7 @@ def streaming_race_leader(spark: SparkSession, raw_root: str, folder: str,
     key = list(spec.key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+        s, journal = batch.sparkSession, folders.journal(batch.sparkSession, batch_id)
         shaped = with_partition(spec, shape(spec, exact_distinct(batch)))
         # Latest drop wins; two different rows of one key in one drop are
         # resolved deterministically (greatest row).
@@ -189,10 +182,10 @@ def streaming_race_leader(spark: SparkSession, raw_root: str, folder: str,
                                              F.struct(*shaped.columns).desc())
         rows = shaped.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
         merge_upsert(s, rows, state, struct_of(LAPS_STATE_DDL), key, "race_range",
-                     order_column="file_date")
-        touched = rows.select("race_range").distinct()
-        current = read_table(s, state, struct_of(LAPS_STATE_DDL)).join(touched, "race_range", "left_semi")
-        write_partition_overwrite(race_leaders(current), folders.output, "race_range")
+                     order_column="file_date", announce=journal.add)
+        touched = journal.read()
+        current = in_partitions(read_table(s, state, struct_of(LAPS_STATE_DDL)), touched, "race_range")
+        replace_partitions(race_leaders(current), folders.output, "race_range", touched)
 
     _run(raw_file_stream(spark, raw_root, "lap_times", max_files_per_trigger), folders, handle)
     schema = struct_of("race_id BIGINT, last_lap INT, leader_driver_id BIGINT, laps_seen INT, race_range BIGINT")
@@ -215,17 +208,17 @@ def streaming_pit_stop_counts(spark: SparkSession, raw_root: str, folder: str,
     state = folders.state("stop_keys")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+        s, journal = batch.sparkSession, folders.journal(batch.sparkSession, batch_id)
         keys = (batch.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                              "stop").distinct()
                      .withColumn("race_range", race_range("race_id", RACE_RANGE_WIDTH)))
         merge_upsert(s, keys, state, struct_of(STOP_KEYS_DDL), ["race_id", "driver_id", "stop"],
-                     "race_range")
-        touched = keys.select("race_range").distinct()
-        current = read_table(s, state, struct_of(STOP_KEYS_DDL)).join(touched, "race_range", "left_semi")
+                     "race_range", announce=journal.add)
+        touched = journal.read()
+        current = in_partitions(read_table(s, state, struct_of(STOP_KEYS_DDL)), touched, "race_range")
         out = current.groupBy("race_id", "race_range").agg(
             F.count(F.lit(1)).alias("stops"), F.countDistinct("driver_id").alias("drivers"))
-        write_partition_overwrite(out, folders.output, "race_range")
+        replace_partitions(out, folders.output, "race_range", touched)
 
     _run(raw_file_stream(spark, raw_root, "pit_stops", max_files_per_trigger), folders, handle)
     schema = struct_of("race_id BIGINT, stops BIGINT, drivers BIGINT, race_range BIGINT")
