@@ -28,6 +28,7 @@ from pitwall.plans import presentation as P
 from pitwall.plans import quality as Q
 from pitwall.plans import reports as RP
 from pitwall.plans import results_stats as RS
+from pitwall.plans import schedule as SC
 from pitwall.plans.layers import Layers
 from pitwall.schemas import PROCESSED_DDL, PRESENTATION_DDL, struct_of
 from pitwall.session import new_run_dir
@@ -154,6 +155,22 @@ def withdraw_drop(spark: SparkSession, tables_dir: str, file_date: str = "2021-0
     return PL.withdraw_drop(spark, drops, root, file_date)
 
 
+def standings_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each drop added to, changed in or removed from both standings."""
+    drops = _drops(spark, tables_dir)
+    layers = Layers.open(spark, new_run_dir(spark, "standings-changes"))
+    PL.run_drops(spark, drops, layers, drops.drop_dates(), sources=PL.PRESENTATION_INPUTS,
+                 presentation=("race_results", "standings"), record_changes=True)
+    return layers.standings_changes()
+
+
+def scheduled_drop_runs(spark: SparkSession, tables_dir: str, windows: int = 6) -> DataFrame:
+    """Outcome of every job of the first ``windows`` weekly windows, run on empty layers."""
+    layers = Layers.open(spark, new_run_dir(spark, "schedule"))
+    return SC.run_schedule(spark, _drops(spark, tables_dir), layers, SC.window_ends(windows)).select(
+        "window_end", "job", "outcome", "row_count")
+
+
 def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each circuit, team, driver and race, stored as a table."""
     return H.dimension_history(spark, _drops(spark, tables_dir), new_run_dir(spark, "history"))

@@ -9,13 +9,15 @@ never all stored keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall import fs
-from pitwall.operators.joins import join_on_keys
-from pitwall.operators.partitions import partition_values
+from pitwall.operators.parallel import side_by_side
+from pitwall.operators.partitions import in_partitions, partition_values
 
 RANGE_WIDTH = 1 << 20   # consecutive values of the first key column in one folder
 RANGE = "__key_range"
@@ -24,9 +26,9 @@ RANGE = "__key_range"
 class KeyDirectory:
     """Every partition in which a key has been stored.
 
-    Entries are only ever added, and before the table itself changes: a stopped
-    merge leaves entries without a row, which cost a look into that partition
-    but hide nothing.
+    Entries are only ever added, one per loaded row, and before the table itself
+    changes: a stopped merge leaves entries without a row, which cost a look into
+    that partition but hide nothing.
     """
 
     def __init__(self, path: str, key: list[str], partition_column: str):
@@ -48,13 +50,11 @@ class KeyDirectory:
                 return partition_values(rows, self.partition), []
             self._write(self._entries(spark.read.schema(schema).parquet(self.table)), "overwrite")
         entered, ranges = partition_values(entries, self.partition, RANGE)
-        known = spark.read.schema(entries.schema).parquet(self.path)
-        known = known.where(F.col(RANGE).isin([r for r in ranges if r is not None]) | (F.col(RANGE).isNull() if None in ranges else F.lit(False)))
-        new = entries.select(*self.key, F.col(self.partition).alias("__new"))
-        # One row per key with the partitions it has been in; a key is new to its partition if that is not among them.
-        held = known.groupBy(*self.key).agg(F.collect_set(F.struct(F.col(self.partition).alias("v"))).alias("__held"))
-        met = join_on_keys(new, held, self.key, "left").withColumn("__held", F.coalesce("__held", F.array()))
-        left = [v for v in partition_values(met.select(F.explode("__held.v").alias("v")), "v") if v not in entered]
-        missing = met.where(~F.exists("__held", lambda h: h["v"].eqNullSafe(F.col("__new"))))
-        self._write(self._entries(missing.withColumnRenamed("__new", self.partition)), "append")
-        return entered, left
+        known = in_partitions(spark.read.schema(entries.schema).parquet(self.path), ranges, RANGE)
+        keys = rows.select(*[F.col(k).alias(f"__{k}") for k in self.key])
+        same = reduce(lambda a, b: a & b, [known[k].eqNullSafe(keys[f"__{k}"]) for k in self.key])
+        # The new entries only name partitions that are looked into anyway, so both steps can run at once.
+        found = side_by_side(spark, {
+            "held": lambda: partition_values(known.join(keys, same, "left_semi"), self.partition),
+            "added": lambda: self._write(entries, "append")})
+        return entered, [value for value in found["held"] if value not in entered]

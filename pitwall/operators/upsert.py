@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from pitwall import fs
 from pitwall.functions.columns import audit_clock
 from pitwall.operators.key_directory import KeyDirectory
-from pitwall.operators.partitions import partition_folder, partition_values
+from pitwall.operators.partitions import in_partitions, partition_folder, partition_values
 
 # Told which partitions a merge is about to change, before it changes them.
 Announce = Callable[[list], None]
@@ -79,17 +79,6 @@ def _key_match(left: DataFrame, right: DataFrame, key: list[str], prefix: str):
                   [left[k].eqNullSafe(right[prefix + k]) for k in key])
 
 
-def in_partitions(target: DataFrame, touched: DataFrame | list, partition_column: str) -> DataFrame:
-    """Rows of ``target`` in the ``touched`` partitions; a NULL partition value matches NULL.
-
-    The values become a literal filter, so the scan lists only those folders.
-    They are one per touched folder, of which the reader holds a list anyway.
-    """
-    values = touched if isinstance(touched, list) else partition_values(touched, partition_column)
-    cond = F.col(partition_column).isin([v for v in values if v is not None])
-    return target.where(cond | F.col(partition_column).isNull() if None in values else cond)
-
-
 def assert_unique_key(df: DataFrame, key: list[str], what: str = "rows") -> None:
     """Reject input that holds one key twice (NULLs equal)."""
     dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall import fs
 from pitwall.functions.columns import (audit_date, full_name, race_range, race_timestamp,
                                        whole_number)
 from pitwall.operators.dedup import accepted_rows, fullest_per_key, latest_per_key, validated_drop
@@ -117,6 +118,12 @@ def ingest_source(spark: SparkSession, drops: DropSource, layers: Layers, source
         write_full_load(shaped, path, spec.partition_column)
         return LoadOutcome(source, file_date, "loaded")
 
+    key_may_move = source in ("results", "qualifying")
+    if spec.prefer and not key_may_move and not fs.is_table(spark, path):
+        # Validation leaves one row per key and nothing is stored yet, so the rows are needed once only.
+        write_full_load(with_partition(spec, shape(spec, validate(spec, raw), data_source, today)), path, spec.partition_column)
+        return LoadOutcome(source, file_date, "loaded")
+
     # The validated drop is written once to a staging table: the key check,
     # the upsert and the presentation jobs of this drop all read it from
     # there instead of recomputing it from the raw rows.
@@ -127,14 +134,14 @@ def ingest_source(spark: SparkSession, drops: DropSource, layers: Layers, source
     staged = (read_table(spark, staged_path, struct_of(ddl))
               .where(F.col("file_date") == F.lit(file_date)))
     check_key = list(spec.key)
-    bad = staged.groupBy(*check_key).count().where(F.col("count") > 1).limit(1).collect()
+    bad = [] if spec.prefer else staged.groupBy(*check_key).count().where(F.col("count") > 1).limit(1).collect()
     if bad:
         detail = f"key {dict(zip(check_key, bad[0][:-1]))} has conflicting rows"
         log.warning("drop %s of %s rejected: %s", file_date, source, detail)
         return LoadOutcome(source, file_date, "rejected", detail)
     merge_upsert(spark, with_partition(spec, staged), path,
                  struct_of(ddl + f", {spec.partition_column} BIGINT"), list(spec.key),
-                 spec.partition_column, key_may_move=(source in ("results", "qualifying")))
+                 spec.partition_column, key_may_move=key_may_move)
     return LoadOutcome(source, file_date, "loaded")
 
 

@@ -10,8 +10,10 @@ it, so that a stopped run resumes where it was and drops stay in date order.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from pitwall import fs
 from pitwall.operators.upsert import read_table
 from pitwall.schemas import PRESENTATION_DDL, PROCESSED_DDL, STANDINGS_CHANGES_DDL, struct_of
 
+LOAD_LOG_DDL = "source STRING, file_date STRING, status STRING, detail STRING, logged_at TIMESTAMP"
+
 
 @dataclass
 class Layers:
@@ -107,13 +111,13 @@ class Layers:
         """Append what happened to each source load (loaded / rejected and why)."""
         if not outcomes:
             return
-        rows = [(o.source, o.file_date, o.status, o.detail) for o in outcomes]
-        (self.spark.createDataFrame(rows, "source STRING, file_date STRING, status STRING, detail STRING")
-             .withColumn("logged_at", F.current_timestamp())
-             .coalesce(1).write.mode("append").parquet(f"{self.base}/_load_log"))
+        now = datetime.now(timezone.utc).isoformat()
+        lines = [json.dumps({"source": o.source, "file_date": o.file_date, "status": o.status, "detail": o.detail, "logged_at": now})
+                 for o in outcomes]
+        fs.write_text(self.spark, f"{self.base}/_load_log/{uuid.uuid4().hex}.json", "\n".join(lines))
 
     def load_log(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/_load_log")
+        return self.spark.read.schema(LOAD_LOG_DDL).json(f"{self.base}/_load_log")
 
 
 class StoredTables:

@@ -56,38 +56,42 @@ def run_drops(spark: SparkSession, drops: DropSource, layers: Layers, dates: lis
                                          and (d in loaded["results"] or d in loads.get("results", ()))])
     outcomes: list[LoadOutcome] = []
     for d in dates:
-        got = load_sources(spark, drops, layers, [s for s in sources if d in loads[s]], d, data_source)
-        failed = [o for o in got.values() if isinstance(o, Exception)]
-        done = [o for o in got.values() if isinstance(o, LoadOutcome)]
-        for o in done:
-            if o.status == "loaded":
-                loaded[o.source].add(d)
-            else:
-                log.warning("load of %s for drop %s was %s: %s", o.source, d, o.status, o.detail)
-        outcomes += done
-        if failed:
-            raise failed[0]
-        if d in loaded["results"]:
-            refresh_presentation(spark, layers, [t for t in shown if d not in shown[t]], d, now, record_changes)
-    return outcomes
+        due = [s for s in sources if d in loads[s]]
+
+        def load(chosen: list[str], d: str = d) -> None:
+            for o in load_sources(spark, drops, layers, chosen, d, data_source):
+                outcomes.append(o)
+                if o.status == "loaded":
+                    loaded[o.source].add(d)
+                else:
+                    log.warning("load of %s for drop %s was %s: %s", o.source, d, o.status, o.detail)
+
+        def present(d: str = d) -> None:
+            load([s for s in due if s in PRESENTATION_INPUTS])
+            if d in loaded["results"]:
+                refresh_presentation(spark, layers, [t for t in shown if d not in shown[t]], d, now, record_changes)
+
+        # Presentation tables need no laps, stops or qualifying, whose loads take longest.
+        side_by_side(spark, {"presentation": present, "other_loads": lambda: load([s for s in due if s not in PRESENTATION_INPUTS])})
+    return sorted(outcomes, key=lambda o: (o.file_date, SOURCE_ORDER.index(o.source)))
 
 
 def load_sources(spark: SparkSession, drops: DropSource, layers: Layers, sources: list[str], file_date: str,
-                 data_source: str = "") -> dict[str, LoadOutcome | Exception]:
+                 data_source: str = "") -> list[LoadOutcome]:
     """Load sources of one drop side by side: no load depends on another.
 
-    Every finished load is on record even if another one fails; a failed one
-    leaves its error in place of an outcome.
+    If loads fail, the others still end and are recorded before the first error is raised.
     """
     got = try_side_by_side(spark, {s: partial(ingest_source, spark, drops, layers, s, file_date, data_source) for s in sources})
-    for source, o in got.items():
-        if isinstance(o, Exception):
-            o.add_note(f"while loading {source} of drop {file_date}")
     done = [o for o in got.values() if isinstance(o, LoadOutcome)]
     layers.write_load_log(done)
     for o in done:
         layers.mark_done(o.source if o.status == "loaded" else f"{o.source}-rejected", file_date)
-    return got
+    for source, o in got.items():
+        if isinstance(o, Exception):
+            o.add_note(f"while loading {source} of drop {file_date}")
+            raise o
+    return done
 
 
 def refresh_presentation(spark: SparkSession, layers: Layers, tables: list[str], file_date: str,

@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,9 +30,9 @@ from pitwall.functions.columns import audit_clock, normalized_points, truncated_
 from pitwall.operators.dedup import latest_per_key
 from pitwall.operators.parallel import side_by_side
 from pitwall.operators.ranking import rank_desc
-from pitwall.operators.partitions import ChangeJournal
-from pitwall.operators.upsert import (assert_unique_key, in_partitions, merge_selective_audit, merge_upsert,
-                                      read_table, replace_partitions, write_partition_overwrite)
+from pitwall.operators.partitions import ChangeJournal, in_partitions
+from pitwall.operators.upsert import (assert_unique_key, merge_selective_audit, merge_upsert, read_table,
+                                      replace_partitions, write_partition_overwrite)
 from pitwall.plans.layers import Layers
 from pitwall.plans.reference_sql import (ACCEPTED_RESULTS_SQL, PROCESSED_VIEWS, SHAPED_CIRCUITS_SQL,
                                          SHAPED_CONSTRUCTORS_SQL, SHAPED_DRIVERS_SQL,
@@ -255,7 +256,11 @@ def refresh_race_results(spark: SparkSession, layers: Layers, drop_rows: DataFra
                  "race_year", key_may_move=True, announce=touched_by(layers, file_date).add)
 
 
-def refresh_standings(spark: SparkSession, layers: Layers, file_date: str, record_changes: bool = False) -> None:
+STANDINGS = {"driver_standings": driver_standings_rows, "constructor_standings": constructor_standings_rows}
+
+
+def refresh_standings(spark: SparkSession, layers: Layers, file_date: str, record_changes: bool = False,
+                      tables: Sequence[str] = tuple(STANDINGS)) -> None:
     """Recompute the seasons the drop touched and replace their standings partitions.
 
     With ``record_changes`` the differences to the standings before are stored as
@@ -267,8 +272,8 @@ def refresh_standings(spark: SparkSession, layers: Layers, file_date: str, recor
         return
     results = in_partitions(layers.read_presentation("race_results"), seasons, "race_year")
 
-    def refresh(table: str, rows: Callable[[DataFrame], DataFrame]) -> None:
-        fresh, path = rows(results), layers.presentation(table)
+    def refresh(table: str) -> None:
+        fresh, path = STANDINGS[table](results), layers.presentation(table)
         if record_changes:
             kind, feed = table.removesuffix("_standings"), layers.standings_feed(table, file_date)
             fresh = stored_once(fresh, f"{layers.staging(table)}/{file_date}-{uuid.uuid4().hex[:8]}")
@@ -277,8 +282,7 @@ def refresh_standings(spark: SparkSession, layers: Layers, file_date: str, recor
                 standings_changes(before, fresh, kind).write.mode("overwrite").parquet(feed)
         replace_partitions(fresh, path, "race_year", seasons)
 
-    side_by_side(spark, {"driver_standings": lambda: refresh("driver_standings", driver_standings_rows),
-                         "constructor_standings": lambda: refresh("constructor_standings", constructor_standings_rows)})
+    side_by_side(spark, {table: partial(refresh, table) for table in tables})
 
 
 def stored_once(df: DataFrame, path: str) -> DataFrame:
@@ -307,7 +311,7 @@ QUALIFY row_number() OVER (PARTITION BY file_date, driver_id
                            ORDER BY name NULLS LAST, number NULLS LAST, nationality NULLS LAST) = 1""",
                   s_constructors=SHAPED_CONSTRUCTORS_SQL)
 
-RACE_RESULTS_BODY_SQL = """
+RACE_RESULTS_OF_DROPS_SQL = """
 SELECT r.race_id, ra.race_year, ra.name AS race_name, ra.race_timestamp AS race_date,
        c.location AS circuit_location, r.driver_id, d.name AS driver_name,
        d.number AS driver_number, d.nationality AS driver_nationality, k.name AS team, r.grid,
@@ -317,7 +321,9 @@ FROM acc_results r
 JOIN s_races ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
 JOIN s_circuits c ON c.circuit_id = ra.circuit_id AND c.file_date = r.file_date
 JOIN s_drivers d ON d.driver_id = r.driver_id AND d.file_date = r.file_date
-JOIN s_constructors k ON k.constructor_id = r.constructor_id AND k.file_date = r.file_date
+JOIN s_constructors k ON k.constructor_id = r.constructor_id AND k.file_date = r.file_date"""
+
+RACE_RESULTS_BODY_SQL = RACE_RESULTS_OF_DROPS_SQL + """
 QUALIFY row_number() OVER (PARTITION BY r.race_id, r.driver_id ORDER BY r.file_date DESC) = 1"""
 
 RACE_RESULTS_SQL = with_views("SELECT * FROM rr", **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL)
@@ -335,6 +341,33 @@ SELECT race_year, team, sum(points) AS total_points,
        CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC NULLS LAST) AS INTEGER) AS rank
 FROM rr GROUP BY race_year, team""", **DROP_VIEWS, rr=RACE_RESULTS_BODY_SQL)
 
+# Both standings as of each drop, compared with those of the drop before.
+STANDINGS_CHANGES_SQL = with_views("""
+WITH drops AS (SELECT file_date, lag(file_date) OVER (ORDER BY file_date) AS before FROM (SELECT DISTINCT file_date FROM acc_results)),
+then_rows AS (SELECT d.file_date AS as_of, v.* EXCLUDE (file_date) FROM drops d JOIN versions v ON v.file_date <= d.file_date
+  QUALIFY row_number() OVER (PARTITION BY d.file_date, v.race_id, v.driver_id ORDER BY v.file_date DESC) = 1),
+totals AS (
+  SELECT as_of, 'driver' AS standings, race_year, driver_name, driver_nationality, team, sum(points) AS points,
+         count(*) FILTER (WHERE position = 1) AS wins FROM then_rows GROUP BY ALL
+  UNION ALL
+  SELECT as_of, 'constructor', race_year, NULL, NULL, team, sum(points), count(*) FILTER (WHERE position = 1)
+  FROM then_rows GROUP BY as_of, race_year, team),
+states AS (SELECT *, CAST(rank() OVER (PARTITION BY as_of, standings, race_year ORDER BY points DESC NULLS LAST) AS INTEGER) AS rank
+           FROM totals),
+pairs AS (
+  SELECT as_of AS file_date, standings, race_year, driver_name, driver_nationality, team, points, wins, rank, TRUE AS fresh FROM states
+  UNION ALL
+  SELECT d.file_date, standings, race_year, driver_name, driver_nationality, team, points, wins, rank, FALSE
+  FROM states s JOIN drops d ON d.before = s.as_of)
+SELECT file_date, standings, race_year, driver_name, driver_nationality, team,
+       CASE WHEN count(*) = 2 THEN 'changed' WHEN bool_or(fresh) THEN 'added' ELSE 'removed' END AS change,
+       max(points) FILTER (WHERE NOT fresh) AS old_points, max(points) FILTER (WHERE fresh) AS new_points,
+       max(wins) FILTER (WHERE NOT fresh) AS old_wins, max(wins) FILTER (WHERE fresh) AS new_wins,
+       max(rank) FILTER (WHERE NOT fresh) AS old_rank, max(rank) FILTER (WHERE fresh) AS new_rank
+FROM pairs GROUP BY file_date, standings, race_year, driver_name, driver_nationality, team
+HAVING count(*) = 1 OR old_points IS DISTINCT FROM new_points OR old_wins <> new_wins OR old_rank <> new_rank""",
+                                   **DROP_VIEWS, versions=RACE_RESULTS_OF_DROPS_SQL)
+
 LATE_CORRECTION_REFRESH_SQL = with_views("""
 SELECT race_year, driver_name, driver_nationality, team, sum(points) AS total_points,
        count(*) FILTER (WHERE position = 1) AS wins,

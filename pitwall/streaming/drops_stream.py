@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pitwall import fs
 from pitwall.functions.columns import race_range
 from pitwall.operators.dedup import accepted_rows, exact_distinct, latest_per_key
-from pitwall.operators.partitions import ChangeJournal, partition_values
-from pitwall.operators.upsert import Announce, in_partitions, merge_upsert, read_table, replace_partitions
+from pitwall.operators.partitions import ChangeJournal, in_partitions, partition_values
+from pitwall.operators.upsert import Announce, merge_upsert, read_table, replace_partitions
 from pitwall.plans.ingest import conflict_key, shape, validate, with_partition
 from pitwall.schemas import PROCESSED_DDL, RACE_RANGE_WIDTH, SOURCES, struct_of
 
@@ -76,7 +76,7 @@ def raw_file_stream(spark: SparkSession, raw_root: str, source: str,
     return df.select(*spec.raw_schema.fieldNames(), date.alias("file_date"))
 
 
-def _run(stream: DataFrame, folders: StreamFolders, handler) -> None:
+def run_available(stream: DataFrame, folders: StreamFolders, handler) -> None:
     """Process every available file, then stop (one query run)."""
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", folders.checkpoint)
@@ -112,7 +112,7 @@ def ingest_new_drops(spark: SparkSession, raw_root: str, folder: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_results_batch(batch.sparkSession, batch, state, data_source)
 
-    _run(raw_file_stream(spark, raw_root, "results", max_files_per_trigger), folders, handle)
+    run_available(raw_file_stream(spark, raw_root, "results", max_files_per_trigger), folders, handle)
     if not fs.is_table(spark, state):
         return spark.createDataFrame([], struct_of(PROCESSED_DDL["results"]))
     return read_table(spark, state, struct_of(RESULTS_STATE_DDL)).drop("race_range")
@@ -140,7 +140,7 @@ def streaming_season_points(spark: SparkSession, raw_root: str, races: DataFrame
                .agg(F.sum("points").alias("points"), F.count(F.lit(1)).alias("results")))
         replace_partitions(out, folders.output, "race_year", seasons)
 
-    _run(raw_file_stream(spark, raw_root, "results", max_files_per_trigger), folders, handle)
+    run_available(raw_file_stream(spark, raw_root, "results", max_files_per_trigger), folders, handle)
     schema = struct_of("race_year INT, driver_id BIGINT, points DOUBLE, results BIGINT")
     if not fs.is_table(spark, folders.output):
         return spark.createDataFrame([], schema)
@@ -187,7 +187,7 @@ def streaming_race_leader(spark: SparkSession, raw_root: str, folder: str,
         current = in_partitions(read_table(s, state, struct_of(LAPS_STATE_DDL)), touched, "race_range")
         replace_partitions(race_leaders(current), folders.output, "race_range", touched)
 
-    _run(raw_file_stream(spark, raw_root, "lap_times", max_files_per_trigger), folders, handle)
+    run_available(raw_file_stream(spark, raw_root, "lap_times", max_files_per_trigger), folders, handle)
     schema = struct_of("race_id BIGINT, last_lap INT, leader_driver_id BIGINT, laps_seen INT, race_range BIGINT")
     if not fs.is_table(spark, folders.output):
         return spark.createDataFrame([], schema).drop("race_range")
@@ -220,7 +220,7 @@ def streaming_pit_stop_counts(spark: SparkSession, raw_root: str, folder: str,
             F.count(F.lit(1)).alias("stops"), F.countDistinct("driver_id").alias("drivers"))
         replace_partitions(out, folders.output, "race_range", touched)
 
-    _run(raw_file_stream(spark, raw_root, "pit_stops", max_files_per_trigger), folders, handle)
+    run_available(raw_file_stream(spark, raw_root, "pit_stops", max_files_per_trigger), folders, handle)
     schema = struct_of("race_id BIGINT, stops BIGINT, drivers BIGINT, race_range BIGINT")
     if not fs.is_table(spark, folders.output):
         return spark.createDataFrame([], schema).drop("race_range")

@@ -80,6 +80,7 @@ STORED = {
     "late_correction_refresh": P.LATE_CORRECTION_REFRESH_SQL,
     "results_partition_overwrite": R.RESULTS_BY_RACE_SQL,
     "backfill_drops": P.ALL_TABLE_SIZES_SQL,
+    "standings_changes": P.STANDINGS_CHANGES_SQL,
 }
 
 

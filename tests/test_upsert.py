@@ -85,7 +85,7 @@ def test_rows_in_the_null_partition_survive_an_upsert(spark, scratch):
 
 
 def test_touched_partitions_are_pruned_in_the_scan(spark, scratch):
-    from pitwall.operators.upsert import in_partitions
+    from pitwall.operators.partitions import in_partitions
     path = scratch + "/t"
     rows = spark.range(1000).selectExpr("id as k", "'x' as v", "'d' as d", "id % 20 as p")
     rows.write.partitionBy("p").parquet(path)
