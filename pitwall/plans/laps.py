@@ -120,7 +120,7 @@ def pit_crew_ranking(pit_stops: DataFrame, results: DataFrame, races: DataFrame)
                       .join(races.select("race_id", "race_year"), "race_id"))
     counts = stops.groupBy("race_year", "constructor_id").agg(F.count(F.lit(1)).alias("stops"))
     med = exact_median_by(stops, ["race_year", "constructor_id"], "milliseconds", "median_ms")
-    out = counts.join(med, ["race_year", "constructor_id"])
+    out = join_on_keys(counts, med, ["race_year", "constructor_id"])
     # One row per team and season; teams are a fixed set, so a season's
     # ranking is a small group.
     return rank_asc(out, "median_ms", ["race_year"], bounded=True).select(
@@ -185,7 +185,7 @@ def qualifying_head_to_head(qualifying: DataFrame, races: DataFrame) -> DataFram
             .join(races.select("race_id", "race_year"), "race_id")
             .groupBy("race_year", "race_id", "constructor_id", "driver_id")
             .agg(F.min("position").alias("pos")))
-    pairs = pairs_within(best, ["race_year", "race_id", "constructor_id"], "pos")
+    pairs = pairs_within(best, ["race_id", "constructor_id"], "pos", ["race_year"])
     return pairs.groupBy("race_year", "constructor_id", "driver_a", "driver_b").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count(F.when(F.col("__a") < F.col("__b"), 1)).alias("a_ahead"),

@@ -138,13 +138,14 @@ def season_champions(results: DataFrame, races: DataFrame) -> DataFrame:
                .select("race_year", "driver_id", "total_points", "wins"))
 
 
-def pairs_within(best: DataFrame, group: list[str], order_col: str) -> DataFrame:
+def pairs_within(best: DataFrame, group: list[str], order_col: str, carried: list[str] = ()) -> DataFrame:
     """Both members of every pair of different drivers within a group (a < b).
 
     ``best`` holds one row per group and driver.  Groups are a race's field
-    or a team's cars in a race, whose size the sport bounds.
+    or a team's cars in a race, whose size the sport bounds.  ``carried``
+    columns follow from the group and may be NULL.
     """
-    a = best.select(*group, F.col("driver_id").alias("driver_a"), F.col(order_col).alias("__a"))
+    a = best.select(*group, *carried, F.col("driver_id").alias("driver_a"), F.col(order_col).alias("__a"))
     b = best.select(*group, F.col("driver_id").alias("driver_b"), F.col(order_col).alias("__b"))
     return a.join(b, group).where(F.col("driver_a") < F.col("driver_b"))
 
@@ -153,7 +154,7 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     best = (with_season(results, races)
             .groupBy("race_year", "race_id", "constructor_id", "driver_id")
             .agg(F.min("position_order").alias("po")))
-    pairs = pairs_within(best, ["race_year", "race_id", "constructor_id"], "po")
+    pairs = pairs_within(best, ["race_id", "constructor_id"], "po", ["race_year"])
     return pairs.groupBy("race_year", "constructor_id", "driver_a", "driver_b").agg(
         F.count(F.lit(1)).alias("races"),
         F.count(F.when(F.col("__a") < F.col("__b"), 1)).alias("a_ahead"),
@@ -210,7 +211,7 @@ def comeback_drives(results: DataFrame, races: DataFrame, top: int = 10) -> Data
                .rowsBetween(Window.unboundedPreceding, -1))
     ranks = (dist.withColumn("rank", (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int"))
                  .where(F.col("rank") <= top).select("race_year", "gain", "rank"))
-    return (r.join(ranks, ["race_year", "gain"])
+    return (join_on_keys(r, ranks, ["race_year", "gain"])
              .select("race_year", "result_id", "race_id", "driver_id", "grid", "position",
                      "gain", "rank"))
 
@@ -269,7 +270,7 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
         F.min("__k").alias("start_key"))
     best = streaks.groupBy("driver_id").agg(
         F.max("len").alias("longest_streak"), F.sum("len").alias("wins"))
-    first_best = (streaks.join(best, "driver_id").where(F.col("len") == F.col("longest_streak"))
+    first_best = (join_on_keys(streaks, best, ["driver_id"]).where(F.col("len") == F.col("longest_streak"))
                          .groupBy("driver_id", "longest_streak", "wins")
                          .agg(F.min_by("start_race", "start_key").alias("streak_start_race_id")))
     return first_best.select("driver_id", F.col("longest_streak").cast("int"),

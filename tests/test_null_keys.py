@@ -48,3 +48,26 @@ def test_history_leaves_out_the_same_race(spark):
     seen = results_stats.with_season(results, races, ["date"])
     found = {r.result_id: r.team_n for r in models._history(seen, "constructor_id", "points", "team", 0.0).collect()}
     assert found[1] == 0 and found[3] == found[4] == 1
+
+
+def test_pit_crews_of_unknown_teams_and_seasons(spark):
+    results, races = _tables(spark)
+    stops = spark.createDataFrame([(1, 8, 1, 20_000), (3, 8, 1, 30_000)], "race_id BIGINT, driver_id BIGINT, stop INT, milliseconds INT")
+    rows = laps.pit_crew_ranking(stops, results, races).collect()
+    assert sorted((r.race_year or 0, r.constructor_id or 0, r.median_ms, r.rank) for r in rows) == [(0, 5, 30_000.0, 1), (2020, 0, 20_000.0, 1)]
+
+
+def test_comebacks_and_streaks_keep_unknown_seasons_and_drivers(spark):
+    results, races = _tables(spark)
+    gains = results_stats.comeback_drives(results.selectExpr("*", "position + 3 AS grid", "1 AS rank"), races).collect()
+    assert {r.result_id for r in gains} == {1, 2, 3, 4, 5}
+    streaks = {r.driver_id: (r.longest_streak, r.wins) for r in results_stats.win_streaks(results, races).collect()}
+    assert streaks == {None: (2, 2), 8: (1, 1)}
+
+
+def test_teammates_meet_in_unknown_seasons(spark):
+    _, races = _tables(spark)
+    rows = spark.createDataFrame([(3, 5, 8, 1), (3, 5, 9, 2), (3, None, 6, 3), (3, None, 7, 4)],
+                                 "race_id BIGINT, constructor_id BIGINT, driver_id BIGINT, position INT")
+    for found in (laps.qualifying_head_to_head(rows, races), results_stats.teammate_head_to_head(rows.withColumnRenamed("position", "position_order"), races)):
+        assert [(r.race_year, r.driver_a, r.driver_b, r.a_ahead, r.b_ahead) for r in found.collect()] == [(None, 8, 9, 1, 0)]
