@@ -3,27 +3,30 @@
 Texts are vectors over all their words.  A word weighs its count times its
 inverse document frequency, and more the better it tells toxic examples from
 clean ones: by plain frequencies, texts of one language are near each other
-whatever they say.  Labelled examples are kept in an inverted index, and a
-search adds up the posting lists of all words of a text, so it is exact.
+whatever they say.
+
+The labelled examples form an inverted index in blocks of similar examples.  Rare
+words have short lists, which are added up as they are.  The long lists of common
+words also keep the highest weight of each block: a block is looked at only if
+these could lift one of its examples among the nearest.  Nothing that counts is
+left out, so the search finds what a comparison with every example would.
 """
 
 from __future__ import annotations
 
-import heapq
 import pickle
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import cut_lineage, map_texts, texts
+from pitwall.llm.common import cut_lineage, texts
 
 # Letters stay, A-Z in lower case; every other ASCII character parts words.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -33,108 +36,141 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8").translate(LETTERS).split()
 
 
-# Chi-square that one word in a thousand exceeds by chance.
-CHANCE = 10.83
+def word_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the different words of a text, and how often each occurs."""
+    found = Counter(words(text))
+    return (np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)).view(np.int64),
+            np.fromiter(found.values(), np.int32, len(found)))
+
+
+CHANCE = 10.83   # chi-square that one word in a thousand exceeds by chance
+COMMON = 512     # words with the longest lists, kept by block
+BLOCK = 64       # examples in a block
+TEXTS = 128      # texts searched at once
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Bounds of the model, which alone decide what is sent to every task."""
+    """Bounds of the model, which alone decide what the driver holds and what is sent to every task."""
 
-    examples: int = 20_000     # labelled rows used, chosen by hash
+    examples: int = 20_000             # labelled rows used, chosen by hash
+    example_words: int = 8_000_000     # different words of all examples together
     neighbours: int = 25
-    prior_weight: float = 1.0  # similarity that the share among all examples counts for
+    prior_weight: float = 1.0          # similarity that the share among all examples counts for
 
 
 class ExampleIndex:
-    """Labelled examples as unit vectors in an inverted index.
+    """Labelled examples as unit vectors in a block-max inverted index.
 
-    ``terms`` are all words of the examples, ``weights`` what one occurrence of
-    each counts; ``vectors`` has one dict of term number to count per example.
+    ``keys`` are the sorted hashes of all their words and ``weights`` what one
+    occurrence of each counts.  ``examples``, ``terms`` and ``times`` say, entry
+    by entry, which example holds which word (by its place in ``keys``) how often.
     """
 
-    def __init__(self, terms: list[str], weights: np.ndarray, vectors: Iterable[dict[int, int]], labels: list[int],
-                 ids: list, settings: Settings):
-        self.settings, self.weights = settings, weights
-        self.number = {t.encode("utf-8"): i for i, t in enumerate(terms)}
-        self.labels, self.ids = np.array(labels, float), ids
-        self.prior = (sum(labels) + 0.5) / (len(labels) + 1)
-        held, at, times = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        self.sizes = np.ones(len(labels))
-        for i, counts in enumerate(vectors):
-            numbers, _, size = self.unit_vector(counts)
-            self.sizes[i] = size or 1.0
-            held.append(numbers.astype(np.int32))
-            at.append(np.full(len(numbers), i, np.int32))
-            times.append(np.fromiter(counts.values(), np.int32, len(counts)))
-        held = np.concatenate(held)
-        order = np.argsort(held, kind="stable")
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(held, minlength=len(terms)))])
-        self.at, self.times = np.concatenate(at)[order], np.concatenate(times)[order]
-        self.parts = self.all_parts()
-
-    def all_parts(self) -> np.ndarray:
-        return self.times * np.repeat(self.weights, np.diff(self.first)) / self.sizes[self.at]
+    def __init__(self, keys: np.ndarray, weights: np.ndarray, examples: np.ndarray, terms: np.ndarray, times: np.ndarray,
+                 labels: np.ndarray, ids: list, settings: Settings, unknown_weight: float = 1.0):
+        self.settings, self.keys, self.weights, self.unknown_weight = settings, keys, weights, unknown_weight
+        self.prior = (float(labels.sum()) + 0.5) / (len(labels) + 1)
+        lists = np.bincount(terms, minlength=len(keys))
+        self.common = np.argsort(-lists, kind="stable")[:COMMON]
+        parts = (times * weights[terms]).astype(np.float32)
+        sizes = np.sqrt(np.bincount(examples, parts.astype(np.float64) ** 2, len(labels)))
+        parts /= np.maximum(sizes, 1e-30)[examples].astype(np.float32)
+
+        # Seats put examples of one label with the same strongest common word next to each other.
+        shared = np.flatnonzero(np.isin(terms, self.common))
+        shared = shared[np.lexsort((parts[shared], examples[shared]))]
+        strongest = np.full(len(labels), -1)
+        strongest[examples[shared]] = terms[shared]
+        self.order = np.lexsort((strongest, labels))
+        seat = np.empty(len(labels), np.int32)
+        seat[self.order] = np.arange(len(labels), dtype=np.int32)
+        self.labels, self.ids = labels[self.order].astype(float), [ids[i] for i in self.order]
+
+        by_term = np.argsort(terms, kind="stable")
+        self.at, self.parts = seat[examples[by_term]], parts[by_term]
+        self.first = np.concatenate([[0], np.cumsum(lists)])
+        self._lay_out()
+
+    def _lay_out(self) -> None:
+        """Common words' lists as rows with a place for every example, and their highest weight per block."""
+        self.seats = max(1, -(-len(self.labels) // BLOCK)) * BLOCK
+        self.rows = np.zeros((len(self.common), self.seats), np.float32)
+        self.row_of = np.full(len(self.keys), -1)
+        self.row_of[self.common] = np.arange(len(self.common))
+        for row, term in enumerate(self.common):
+            entries = slice(self.first[term], self.first[term + 1])
+            self.rows[row, self.at[entries]] = self.parts[entries]
+        self.peaks = self.rows.reshape(len(self.common), self.seats // BLOCK, BLOCK).max(2)
 
     def __getstate__(self) -> bytes:
-        """Small, as every executor gets a copy: gaps instead of positions, and nothing that can be computed again."""
-        state = vars(self) | {"number": b" ".join(self.number), "parts": None, "first": np.diff(self.first),
-                              "at": np.diff(self.at, prepend=np.int32(0))}
-        return zlib.compress(pickle.dumps(state), 1)
+        """Small, as every executor gets a copy: nothing that can be laid out again."""
+        return zlib.compress(pickle.dumps({k: v for k, v in vars(self).items() if k not in ("rows", "row_of", "peaks")}), 1)
 
     def __setstate__(self, state: bytes) -> None:
         vars(self).update(pickle.loads(zlib.decompress(state)))
-        self.number = {t: i for i, t in enumerate(self.number.split())}
-        self.first, self.at = np.concatenate([[0], np.cumsum(self.first)]), np.cumsum(self.at, dtype=np.int32)
-        self.parts = self.all_parts()
-
-    def unit_vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, float]:
-        """Term numbers, their parts of the unit vector, and the length before scaling."""
-        numbers = np.fromiter(counts, np.int64, len(counts))
-        parts = np.fromiter(counts.values(), float, len(counts)) * self.weights[numbers]
-        size = float(np.sqrt(parts @ parts))
-        return numbers, parts / (size or 1.0), size
-
-    def unit(self, counts: dict[int, int]) -> dict[int, float]:
-        numbers, parts, _ = self.unit_vector(counts)
-        return dict(zip(numbers.tolist(), parts.tolist(), strict=True))
-
-    @lru_cache(256)
-    def search(self, counts: tuple[tuple[int, int], ...]) -> list[tuple[float, int]]:
-        """The nearest examples as (cosine, position), best first, ties to the first position."""
-        numbers, parts, _ = self.unit_vector(dict(counts))
-        cosine, k = np.zeros(len(self.labels)), self.settings.neighbours
-        for low, high, part in zip(self.first[numbers].tolist(), self.first[numbers + 1].tolist(), parts.tolist(), strict=True):
-            cosine[self.at[low:high]] += part * self.parts[low:high]
-        least = np.partition(cosine, -k)[-k] - 1e-8 if len(cosine) > k else 0.0
-        found = np.flatnonzero((cosine > 0) & (cosine >= least))
-        return sorted(((round(float(cosine[i]), 9), int(i)) for i in found), key=lambda x: (-x[0], x[1]))[:k]
-
-    def compare(self, text: str) -> tuple[float, float, float, list, list[str], list[int]]:
-        """What the score of a text is made of, and its words that no example holds.
-
-        Squared length over the examples' words, sum of the nearest cosines, the
-        toxic ones' part of it, ids of the first three, further words, their counts.
-        """
-        known, further = {}, {}
-        for word, n in Counter(words(text)).items():
-            if (number := self.number.get(word)) is None:
-                further[word.decode("utf-8")] = n
-            else:
-                known[number] = n
-        best = self.search(tuple(sorted(known.items()))) if known else []
-        cosine, at = np.array([c for c, _ in best]), [i for _, i in best]
-        return (self.unit_vector(known)[2] ** 2, float(cosine.sum()), float(cosine @ self.labels[at]) if best else 0.0,
-                [self.ids[i] for i in at[:3]], list(further), list(further.values()))
+        self._lay_out()
+
+    def vector(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Known words and their parts of a text's unit vector over known words, and those words' share of its length."""
+        place = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        known = self.keys[place] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        terms = place[known]
+        parts = counts[known] * self.weights[terms]
+        inside, outside = float(parts @ parts), float((counts[~known].astype(float) ** 2).sum()) * self.unknown_weight ** 2
+        return terms, parts / (np.sqrt(inside) or 1.0), np.sqrt(inside / (inside + outside)) if inside else 0.0
+
+    def search(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Cosines and seats of the examples nearest to each vector, best first, ties to the first example."""
+        blocks, nearest = self.seats // BLOCK, min(self.settings.neighbours, len(self.labels))
+        if not nearest:
+            return [(np.zeros(0), np.zeros(0, int))] * len(vectors)
+        rare, common = np.zeros((len(vectors), self.seats), np.float32), np.zeros((len(vectors), len(self.common)), np.float32)
+        for i, (terms, parts) in enumerate(vectors):
+            rows = self.row_of[terms]
+            common[i, rows[rows >= 0]] = parts[rows >= 0]
+            start, part = self.first[terms[rows < 0]], parts[rows < 0]
+            lengths = self.first[terms[rows < 0] + 1] - start
+            entries = np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            rare[i] = np.bincount(self.at[entries], np.repeat(part, lengths) * self.parts[entries], self.seats)
+        rare = rare.reshape(len(vectors), blocks, BLOCK)
+        bound = rare.max(2) + common @ self.peaks + 1e-5
+        cosines = np.full((len(vectors), blocks, BLOCK), -1, np.float32)
+
+        def look(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(0)):
+                who = np.flatnonzero(wanted[:, block])
+                cosines[who, block] = rare[who, block] + common[who] @ self.rows[:, block * BLOCK:(block + 1) * BLOCK]
+
+        # The most promising blocks set the bar for all others.
+        promising = np.zeros(bound.shape, bool)
+        np.put_along_axis(promising, np.argsort(-bound, 1)[:, :4], True, 1)
+        look(promising)
+        bar = np.partition(cosines.reshape(len(vectors), -1), -nearest, 1)[:, -nearest]
+        look((bound >= bar[:, None]) & ~promising)
+
+        found = []
+        for row in cosines.reshape(len(vectors), -1)[:, :len(self.labels)]:
+            least = max(np.partition(row, -nearest)[-nearest] - 1e-5, 1e-9)
+            at = np.flatnonzero(row >= least)
+            close = np.round(row[at].astype(float), 5)
+            best = np.lexsort((self.order[at], -close))[:nearest]
+            found.append((close[best], at[best]))
+        return found
+
+    def score(self, batch: list[str]) -> list[tuple[float, list]]:
+        """Share of toxic examples among the nearest of each text, weighted by cosine, and the ids of the first three."""
+        vectors = [self.vector(*word_counts(text)) for text in batch]
+        own, scored = self.settings.prior_weight, []
+        for (_, _, share), (close, at) in zip(vectors, self.search([v[:2] for v in vectors]), strict=True):
+            toxic = share * float(close @ self.labels[at])
+            scored.append(((toxic + own * self.prior) / (share * float(close.sum()) + own), [self.ids[i] for i in at[:3]]))
+        return scored
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The examples, and how many of all ``documents`` hold each word (``term, held``)."""
-
     index: ExampleIndex
-    frequencies: DataFrame
-    documents: int
 
     @property
     def informed(self) -> bool:
@@ -142,91 +178,122 @@ class ToxicityModel:
         return 0 < self.index.labels.sum() < len(self.index.labels)
 
 
-def _term_counts(labelled: DataFrame) -> DataFrame:
-    """Per word: labelled texts that hold it, and how many of them are toxic.
-
-    Near copies count once, or the rare words of one much copied text would
-    look like indicators.  Texts that share their three least word hashes are
-    taken for near copies.
-    """
+def _example_words(labelled: DataFrame) -> DataFrame:
+    """``example, key, times``: the different words of each example."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-                held = set(words(text))
-                sketch = hash(tuple(heapq.nsmallest(3, map(xxhash.xxh64_intdigest, held))))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([w.decode("utf-8") for w in held], pa.string()),
-                     pa.array([sketch] * len(held), pa.int64()), pa.array([label] * len(held), pa.int64())],
-                    ["term", "sketch", "toxic"])
-
-    return (labelled.select("text", "label").mapInArrow(rows, "term string, sketch long, toxic long")
-                    .groupBy("term", "sketch").agg(F.max("toxic").alias("toxic")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
+            for example, text in zip(batch["example"].to_pylist(), batch["text"], strict=True):
+                keys, times = word_counts(text.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), example, np.int32)), pa.array(keys), pa.array(times)],
+                                                 ["example", "key", "times"])
 
+    return labelled.select("example", "text").mapInArrow(rows, "example int, key long, times int")
 
-def _document_counts(docs: DataFrame) -> DataFrame:
-    """``term, held``: how many documents hold each word; tasks add up what they meet."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
 
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([t.decode("utf-8") for t in found], pa.string()),
-                                               pa.array(list(found.values()), pa.int64())], ["term", "held"])
+def _document_counts(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
+    """How many of all documents hold each of the examples' words; tasks add up what they meet."""
+    shared = docs.sparkSession.sparkContext.broadcast(keys)  # one number per word of the examples
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        held = np.zeros(len(known), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                found.update(set(words(text.as_py())))
-                if len(found) > 300_000:
-                    yield counted()
-                    found.clear()
-        yield counted()
+                found = np.fromiter(map(xxhash.xxh64_intdigest, set(words(text.as_py()))), np.uint64).view(np.int64)
+                place = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                held[place[known[place] == found]] += 1
+        met = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(held[met])], ["term", "held"])
+
+    counts = np.zeros(len(keys), np.int64)
+    if len(keys):
+        found = docs.select("text").mapInArrow(rows, "term int, held long").groupBy("term").agg(F.sum("held").alias("held")).toArrow()
+        counts[found["term"].to_numpy()] = found["held"].to_numpy()
+    return counts
 
-    return docs.select("text").mapInArrow(rows, "term string, held long").groupBy("term").agg(F.sum("held").alias("held"))
+
+def _contrast(examples: np.ndarray, terms: np.ndarray, keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Chi-square of each word against the label, 1 where chance explains it.
+
+    Near copies count once, or the rare words of one much copied text would
+    look like indicators.  Texts that share their three least word hashes are
+    taken for near copies.
+    """
+    order = np.lexsort((terms, examples))  # terms are in order of their hashes
+    first = np.flatnonzero(np.diff(examples[order], prepend=-1))
+    sketch = np.zeros(len(labels), np.int64)
+    for step in range(3):
+        place = np.minimum(first + step, len(order) - 1)
+        same = examples[order[place]] == examples[order[first]]
+        sketch[examples[order[first]]] = sketch[examples[order[first]]] * 1_000_003 + np.where(same, keys[terms[order[place]]], 0)
+    copies = np.unique(sketch, return_inverse=True)[1]
+    pairs, at = np.unique(terms.astype(np.int64) * len(labels) + copies[examples], return_inverse=True)
+    rude = np.zeros(len(pairs), bool)
+    rude[at[labels[examples] > 0]] = True
+    n = np.bincount(pairs // len(labels), minlength=len(keys)).astype(float)
+    t = np.bincount(pairs // len(labels), rude, len(keys))
+    total, toxic = float(len(labels)), float(labels.sum())
+    # Yates's correction keeps words of a single example from looking like indicators.
+    gap = np.maximum(0, np.abs(t * (total - toxic) - (n - t) * toxic) - total / 2)
+    chi = gap * gap * total / (max(1.0, toxic * (total - toxic)) * n * (total + 1 - n))
+    return np.where(chi > CHANCE, chi, 1)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings | None = None) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id, toxic``) of ``documents``.
 
-    At most ``settings.examples`` labelled rows are used; rows without a label
-    are ignored.  Document frequencies come from all documents.  A word
-    that goes with the label by more than chance weighs as many times more as
-    its chi-square.  Without any labelled row every score is one half.
+    Rows without a label are ignored.  Of the others, in the order of a hash, those
+    are used that come before either bound of ``settings`` is reached.  Document
+    frequencies come from all documents.  A word that goes with the label by more
+    than chance weighs as many times more as its chi-square, and a word that no
+    example holds weighs as if one document held it.  Without any labelled row
+    every score is one half.
     """
     settings = settings or Settings()
     docs = texts(documents)
     chosen = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("long").alias("label"))
                     .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.examples))
-    labelled = cut_lineage(docs.join(F.broadcast(chosen), "doc_id"))  # at most settings.examples rows of two numbers
-    frequencies, all_docs = cut_lineage(_document_counts(docs)), docs.count()
-    known = _term_counts(labelled).join(frequencies, "term").toArrow().sort_by("term")
-    n, t, held = (known[c].to_numpy().astype(float) for c in ("n", "toxic", "held"))
-    total, toxic = map(float, labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first())
-    # Yates's correction keeps words of a single example from looking like indicators.
-    gap = np.maximum(0, np.abs(t * (total - toxic) - (n - t) * toxic) - total / 2)
-    chi = gap * gap * total / (max(1.0, toxic * (total - toxic)) * n * (total + 1 - n))
-    terms, weights = known["term"].to_pylist(), (1 + np.log((1 + all_docs) / (1 + held))) * np.where(chi > CHANCE, chi, 1)
-    rows = labelled.toArrow().sort_by("doc_id")
-    number = {x.encode("utf-8"): i for i, x in enumerate(terms)}
-    vectors = (Counter(number[w] for w in words(x.as_py())) for x in rows["text"])
-    index = ExampleIndex(terms, weights, vectors, rows["label"].to_pylist(), rows["doc_id"].to_pylist(), settings)
-    return ToxicityModel(index, frequencies, all_docs)
+    labelled = docs.join(F.broadcast(chosen), "doc_id")  # at most settings.examples rows of two numbers
+    number = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
+    # Few rows, but whole texts: they are written where they are, and only their ids are put in order.
+    labelled = cut_lineage(labelled.withColumn("row", F.monotonically_increasing_id()))
+    listed = labelled.select("row", "doc_id", "label", number.alias("example")).limit(settings.examples)
+    listed = cut_lineage(listed)
+    found = cut_lineage(_example_words(labelled.join(F.broadcast(listed.select("row", "example")), "row")))
+    sizes = np.zeros(settings.examples + 1, np.int64)
+    for example, n in found.groupBy("example").count().collect():  # one number per example
+        sizes[example] = n
+    used = int(np.searchsorted(np.cumsum(sizes), settings.example_words, "right"))
+    rows = listed.where(F.col("example") < used).orderBy("example").toArrow()
+    entries = found.where(F.col("example") < used).toArrow()
+    examples, times = entries["example"].to_numpy(), entries["times"].to_numpy()
+    keys, terms = np.unique(entries["key"].to_numpy(), return_inverse=True)
+    del entries
+    terms, flags = terms.astype(np.int32), rows["label"].to_numpy()
+    held, everything = _document_counts(docs, keys), docs.count()
+    rarity = lambda n: 1 + np.log((1 + everything) / (1 + n))
+    weights = rarity(held) * _contrast(examples, terms, keys, flags) if len(keys) else np.zeros(0)
+    return ToxicityModel(ExampleIndex(keys, weights, examples, terms, times, flags, rows["doc_id"].to_pylist(), settings, rarity(1)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, evidence``: the share of toxic examples among the nearest, weighted by cosine, and the first three.
 
-    NULL and empty texts get the share among all examples.
+    NULL and empty texts get the share among all examples; repeated rows are
+    scored each by itself.
     """
-    docs, settings, prior = texts(documents), model.index.settings, model.index.prior
-    shared = documents.sparkSession.sparkContext.broadcast(model.index)
-    found = cut_lineage(map_texts(docs, lambda text: shared.value.compare(text), "known double, near double, toxic double, "
-                                  "evidence array<long>, terms array<string>, counts array<long>"))
-    found = found.withColumn("row", F.monotonically_increasing_id())
-    # Words that no example holds are part of a text's length as well.
-    further = (found.select("row", F.explode(F.arrays_zip("terms", "counts")).alias("w")).select("row", "w.terms", "w.counts")
-                    .join(model.frequencies.withColumnRenamed("term", "terms"), "terms", "left"))
-    weight = F.col("counts") * (1 + F.log((1.0 + model.documents) / (1 + F.coalesce("held", F.lit(0)))))
-    lengths = further.groupBy("row").agg(F.sum(weight * weight).alias("further"))
-    part = F.when(F.col("known") > 0, F.sqrt(F.col("known") / (F.col("known") + F.coalesce("further", F.lit(0.0))))).otherwise(0.0)
-    own = settings.prior_weight
-    return found.drop("terms", "counts").join(lengths, "row", "left").select(
-        "doc_id", ((part * F.col("toxic") + own * prior) / (part * F.col("near") + own)).alias("score"), "evidence")
+    docs = texts(documents)
+    shared = documents.sparkSession.sparkContext.broadcast(model.index)  # bounded by the model's settings
+    kind = docs.schema["doc_id"].dataType
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), TEXTS):
+                batch = whole.slice(start, TEXTS)
+                scores, evidence = zip(*shared.value.score(batch["text"].to_pylist()), strict=True)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores), pa.array(evidence, pa.list_(id_type))],
+                                                 ["doc_id", "score", "evidence"])
+
+    from pyspark.sql.pandas.types import to_arrow_type
+    id_type = to_arrow_type(kind)
+    return docs.mapInArrow(run, f"doc_id {kind.simpleString()}, score double, evidence array<{kind.simpleString()}>")

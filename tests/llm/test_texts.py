@@ -96,16 +96,34 @@ def test_personal_data(spark, no_documents):
 
 
 def test_toxicity_search_is_exact():
-    rng, settings = random.Random(2), toxicity.Settings(neighbours=7)
-    vectors = [{t: rng.randint(1, 3) for t in rng.sample(range(12), rng.randint(0, 4))} for _ in range(90)]
-    index = toxicity.ExampleIndex([f"t{i}" for i in range(12)], np.linspace(1, 3, 12), vectors, [1, 0] * 45, list(range(90)), settings)
-    used = [v for v in vectors if v]
-    for query in vectors[:40]:
-        if query:
-            q = index.unit(query)
-            cosine = sorted((-round(sum(w * q.get(t, 0) for t, w in index.unit(v).items()), 9), i) for i, v in enumerate(used))
-            want = [(-c, i) for c, i in cosine if c < 0][:7]
-            assert [w for w, _ in index.search(tuple(sorted(query.items())))] == pytest.approx([w for w, _ in want])
+    """The nearest examples by block are those of a comparison with every example, ties included."""
+    rng = np.random.default_rng(2)
+    for size, words in ((300, 900), (40, 12), (3, 4)):
+        counts = rng.poisson(0.02 + 3 / np.arange(1, words + 1), (size, words))
+        counts[size // 2:size // 2 + 9] = counts[0]  # equal examples
+        keys, weights = np.arange(words), rng.uniform(1, 9, words)
+        examples, terms = np.nonzero(counts)
+        settings = toxicity.Settings(neighbours=7)
+        index = toxicity.ExampleIndex(keys, weights, examples, terms, counts[examples, terms], np.arange(size) % 2, list(range(size)), settings)
+        whole = counts * weights
+        whole = whole / np.maximum(np.sqrt((whole ** 2).sum(1, keepdims=True)), 1e-30)
+        queries = [index.vector(np.flatnonzero(c), c[c > 0])[:2] for c in counts[:100]]
+        for row, (close, at) in zip(whole, index.search(queries), strict=False):
+            cosines = np.round(whole @ row, 5)
+            want = [i for i in np.lexsort((np.arange(size), -cosines)) if cosines[i] > 0][:7]
+            assert close == pytest.approx(cosines[want], abs=2e-5)
+            assert [index.ids[i] for i in at] == want
+
+
+def test_toxicity_takes_ids_of_any_kind(spark, labelled):
+    """NULL texts, repeated rows and columns that are named like the operator's own change nothing."""
+    named = labelled.selectExpr("concat('d', doc_id) AS doc_id", "text", "toxic", "1 AS score", "2 AS label", "3 AS row")
+    model = toxicity.fit_toxicity(named, named)
+    odd = spark.createDataFrame([("a", None, 1), ("a", None, 1), ("b", "", 1), (None, "you oaf", 1)], "doc_id STRING, text STRING, example INT")
+    found = toxicity.score_toxicity(odd, model).collect()
+    assert len(found) == 4 and {round(r.score, 9) for r in found if r.doc_id} == {round(model.index.prior, 9)}
+    (rude,) = [r for r in found if r.doc_id is None]
+    assert rude.score > 0.5 and all(i.startswith("d") for i in rude.evidence)
 
 
 @pytest.fixture(scope="module")
