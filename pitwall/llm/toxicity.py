@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from pitwall.llm.common import cut_lineage, texts
 
@@ -37,10 +38,11 @@ def words(text: str) -> list[bytes]:
 
 
 def word_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the different words of a text, and how often each occurs."""
+    """64-bit hashes of the different words of a text in ascending order, and how often each occurs."""
     found = Counter(words(text))
-    return (np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)).view(np.int64),
-            np.fromiter(found.values(), np.int32, len(found)))
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)).view(np.int64)
+    order = np.argsort(keys)  # sorted keys are looked up several times faster
+    return keys[order], np.fromiter(found.values(), np.int32, len(found))[order]
 
 
 CHANCE = 10.83   # chi-square that one word in a thousand exceeds by chance
@@ -93,19 +95,22 @@ class ExampleIndex:
         self._lay_out()
 
     def _lay_out(self) -> None:
-        """Common words' lists as rows with a place for every example, and their highest weight per block."""
+        """Common words' lists with a place for every example, block by block, and their highest weight per block."""
         self.seats = max(1, -(-len(self.labels) // BLOCK)) * BLOCK
-        self.rows = np.zeros((len(self.common), self.seats), np.float32)
+        rows = np.zeros((len(self.common), self.seats), np.float32)
         self.row_of = np.full(len(self.keys), -1)
         self.row_of[self.common] = np.arange(len(self.common))
         for row, term in enumerate(self.common):
             entries = slice(self.first[term], self.first[term + 1])
-            self.rows[row, self.at[entries]] = self.parts[entries]
-        self.peaks = self.rows.reshape(len(self.common), self.seats // BLOCK, BLOCK).max(2)
+            rows[row, self.at[entries]] = self.parts[entries]
+        rows = rows.reshape(len(self.common), self.seats // BLOCK, BLOCK)
+        self.peaks, self.blocks = rows.max(2), np.ascontiguousarray(rows.transpose(1, 0, 2))
+        # In the types that adding up wants, so that no search has to convert them.
+        self.seat_of, self.part_of = self.at.astype(np.int64), self.parts.astype(np.float64)
 
     def __getstate__(self) -> bytes:
         """Small, as every executor gets a copy: nothing that can be laid out again."""
-        return zlib.compress(pickle.dumps({k: v for k, v in vars(self).items() if k not in ("rows", "row_of", "peaks")}), 1)
+        return zlib.compress(pickle.dumps({k: v for k, v in vars(self).items() if k not in ("blocks", "row_of", "peaks", "seat_of", "part_of")}), 1)
 
     def __setstate__(self, state: bytes) -> None:
         vars(self).update(pickle.loads(zlib.decompress(state)))
@@ -132,30 +137,30 @@ class ExampleIndex:
             start, part = self.first[terms[rows < 0]], parts[rows < 0]
             lengths = self.first[terms[rows < 0] + 1] - start
             entries = np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            rare[i] = np.bincount(self.at[entries], np.repeat(part, lengths) * self.parts[entries], self.seats)
+            rare[i] = np.bincount(self.seat_of[entries], np.repeat(part, lengths) * self.part_of[entries], self.seats)
         rare = rare.reshape(len(vectors), blocks, BLOCK)
         bound = rare.max(2) + common @ self.peaks + 1e-5
-        cosines = np.full((len(vectors), blocks, BLOCK), -1, np.float32)
-
         def look(wanted: np.ndarray) -> None:
             for block in np.flatnonzero(wanted.any(0)):
                 who = np.flatnonzero(wanted[:, block])
-                cosines[who, block] = rare[who, block] + common[who] @ self.rows[:, block * BLOCK:(block + 1) * BLOCK]
+                rare[who, block] += common[who] @ self.blocks[block]
 
         # The most promising blocks set the bar for all others.
+        best = np.argpartition(-bound, min(4, blocks - 1), 1)[:, :4]
         promising = np.zeros(bound.shape, bool)
-        np.put_along_axis(promising, np.argsort(-bound, 1)[:, :4], True, 1)
+        np.put_along_axis(promising, best, True, 1)
         look(promising)
-        bar = np.partition(cosines.reshape(len(vectors), -1), -nearest, 1)[:, -nearest]
-        look((bound >= bar[:, None]) & ~promising)
+        first = np.take_along_axis(rare, best[:, :, None], 1).reshape(len(vectors), -1)
+        bar = np.partition(first, -nearest, 1)[:, -nearest] if first.shape[1] >= nearest else np.zeros(len(vectors))
+        wanted = promising | (bound >= bar[:, None])
+        look(wanted & ~promising)
 
         found = []
-        for row in cosines.reshape(len(vectors), -1)[:, :len(self.labels)]:
-            least = max(np.partition(row, -nearest)[-nearest] - 1e-5, 1e-9)
-            at = np.flatnonzero(row >= least)
-            close = np.round(row[at].astype(float), 5)
-            best = np.lexsort((self.order[at], -close))[:nearest]
-            found.append((close[best], at[best]))
+        for row, looked, least in zip(rare, wanted, np.maximum(bar - 1e-5, 1e-9), strict=True):
+            near = np.flatnonzero((row >= least) & looked[:, None])
+            close = np.round(row.ravel()[near].astype(float), 5)
+            best = np.lexsort((self.order[near], -close))[:nearest]
+            found.append((close[best], near[best]))
         return found
 
     def score(self, batch: list[str]) -> list[tuple[float, list]]:
@@ -171,6 +176,7 @@ class ExampleIndex:
 @dataclass(frozen=True)
 class ToxicityModel:
     index: ExampleIndex
+    id_type: DataType   # of the examples' ids
 
     @property
     def informed(self) -> bool:
@@ -199,7 +205,7 @@ def _document_counts(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
         held = np.zeros(len(known), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                found = np.fromiter(map(xxhash.xxh64_intdigest, set(words(text.as_py()))), np.uint64).view(np.int64)
+                found = np.sort(np.fromiter(map(xxhash.xxh64_intdigest, set(words(text.as_py()))), np.uint64).view(np.int64))
                 place = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 held[place[known[place] == found]] += 1
         met = np.flatnonzero(held)
@@ -273,7 +279,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings | N
     held, everything = _document_counts(docs, keys), docs.count()
     rarity = lambda n: 1 + np.log((1 + everything) / (1 + n))
     weights = rarity(held) * _contrast(examples, terms, keys, flags) if len(keys) else np.zeros(0)
-    return ToxicityModel(ExampleIndex(keys, weights, examples, terms, times, flags, rows["doc_id"].to_pylist(), settings, rarity(1)))
+    return ToxicityModel(ExampleIndex(keys, weights, examples, terms, times, flags, rows["doc_id"].to_pylist(), settings, rarity(1)),
+                         docs.schema["doc_id"].dataType)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -295,5 +302,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                                                  ["doc_id", "score", "evidence"])
 
     from pyspark.sql.pandas.types import to_arrow_type
-    id_type = to_arrow_type(kind)
-    return docs.mapInArrow(run, f"doc_id {kind.simpleString()}, score double, evidence array<{kind.simpleString()}>")
+    id_type = to_arrow_type(model.id_type)
+    return docs.mapInArrow(run, f"doc_id {kind.simpleString()}, score double, evidence array<{model.id_type.simpleString()}>")
