@@ -46,8 +46,9 @@ def word_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 CHANCE = 10.83   # chi-square that one word in a thousand exceeds by chance
-COMMON = 512     # words with the longest lists, kept by block
+COMMON = 384     # words with the longest lists, kept by block
 BLOCK = 64       # examples in a block
+PROMISING = 16   # blocks that are looked at first
 TEXTS = 128      # texts searched at once
 
 
@@ -92,7 +93,7 @@ class ExampleIndex:
         by_term = np.argsort(terms, kind="stable")
         self.at, self.parts = seat[examples[by_term]], parts[by_term]
         self.first = np.concatenate([[0], np.cumsum(lists)])
-        self._lay_out()
+        self.blocks: np.ndarray | None = None   # laid out where searches run
 
     def _lay_out(self) -> None:
         """Common words' lists with a place for every example, block by block, and their highest weight per block."""
@@ -113,8 +114,7 @@ class ExampleIndex:
         return zlib.compress(pickle.dumps({k: v for k, v in vars(self).items() if k not in ("blocks", "row_of", "peaks", "seat_of", "part_of")}), 1)
 
     def __setstate__(self, state: bytes) -> None:
-        vars(self).update(pickle.loads(zlib.decompress(state)))
-        self._lay_out()
+        vars(self).update(pickle.loads(zlib.decompress(state)), blocks=None)
 
     def vector(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Known words and their parts of a text's unit vector over known words, and those words' share of its length."""
@@ -127,9 +127,12 @@ class ExampleIndex:
 
     def search(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Cosines and seats of the examples nearest to each vector, best first, ties to the first example."""
-        blocks, nearest = self.seats // BLOCK, min(self.settings.neighbours, len(self.labels))
+        nearest = min(self.settings.neighbours, len(self.labels))
         if not nearest:
             return [(np.zeros(0), np.zeros(0, int))] * len(vectors)
+        if self.blocks is None:
+            self._lay_out()
+        blocks = self.seats // BLOCK
         rare, common = np.zeros((len(vectors), self.seats), np.float32), np.zeros((len(vectors), len(self.common)), np.float32)
         for i, (terms, parts) in enumerate(vectors):
             rows = self.row_of[terms]
@@ -146,7 +149,7 @@ class ExampleIndex:
                 rare[who, block] += common[who] @ self.blocks[block]
 
         # The most promising blocks set the bar for all others.
-        best = np.argpartition(-bound, min(4, blocks - 1), 1)[:, :4]
+        best = np.argpartition(-bound, min(PROMISING, blocks - 1), 1)[:, :PROMISING]
         promising = np.zeros(bound.shape, bool)
         np.put_along_axis(promising, best, True, 1)
         look(promising)
@@ -203,13 +206,19 @@ def _document_counts(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         held = np.zeros(len(known), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                found = np.sort(np.fromiter(map(xxhash.xxh64_intdigest, set(words(text.as_py()))), np.uint64).view(np.int64))
+        for whole in batches:
+            for start in range(0, len(whole), 1000):  # texts share most of their words, which are then looked up once
+                met: Counter = Counter()
+                for text in whole["text"].slice(start, 1000):
+                    met.update(set(words(text.as_py())))
+                found = np.fromiter(map(xxhash.xxh64_intdigest, met), np.uint64, len(met)).view(np.int64)
+                order = np.argsort(found)
+                found, times = found[order], np.fromiter(met.values(), np.int64, len(met))[order]
                 place = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                held[place[known[place] == found]] += 1
-        met = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(held[met])], ["term", "held"])
+                here = known[place] == found
+                held[place[here]] += times[here]
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(held[some])], ["term", "held"])
 
     counts = np.zeros(len(keys), np.int64)
     if len(keys):
@@ -223,25 +232,25 @@ def _contrast(examples: np.ndarray, terms: np.ndarray, keys: np.ndarray, labels:
 
     Near copies count once, or the rare words of one much copied text would
     look like indicators.  Texts that share their three least word hashes are
-    taken for near copies.
+    taken for near copies; the first one's words stand for all.  The entries of an
+    example follow one another in the order of their hashes.
     """
-    order = np.lexsort((terms, examples))  # terms are in order of their hashes
-    first = np.flatnonzero(np.diff(examples[order], prepend=-1))
-    sketch = np.zeros(len(labels), np.int64)
+    first = np.flatnonzero(np.diff(examples, prepend=-1))
+    sketch = np.zeros((len(labels), 3), np.int64)
     for step in range(3):
-        place = np.minimum(first + step, len(order) - 1)
-        same = examples[order[place]] == examples[order[first]]
-        sketch[examples[order[first]]] = sketch[examples[order[first]]] * 1_000_003 + np.where(same, keys[terms[order[place]]], 0)
-    copies = np.unique(sketch, return_inverse=True)[1]
-    pairs, at = np.unique(terms.astype(np.int64) * len(labels) + copies[examples], return_inverse=True)
-    rude = np.zeros(len(pairs), bool)
-    rude[at[labels[examples] > 0]] = True
-    n = np.bincount(pairs // len(labels), minlength=len(keys)).astype(float)
-    t = np.bincount(pairs // len(labels), rude, len(keys))
+        place = np.minimum(first + step, len(examples) - 1)
+        sketch[examples[first], step] = np.where(examples[place] == examples[first], keys[terms[place]], 0)
+    _, speakers, copies = np.unique(sketch, axis=0, return_index=True, return_inverse=True)
+    rude = np.zeros(len(labels), bool)
+    rude[speakers] = np.bincount(copies.ravel(), labels) > 0
+    speaks = np.zeros(len(labels), bool)
+    speaks[speakers] = True
+    n = np.bincount(terms[speaks[examples]], minlength=len(keys)).astype(float)
+    t = np.bincount(terms[rude[examples]], minlength=len(keys)).astype(float)
     total, toxic = float(len(labels)), float(labels.sum())
     # Yates's correction keeps words of a single example from looking like indicators.
     gap = np.maximum(0, np.abs(t * (total - toxic) - (n - t) * toxic) - total / 2)
-    chi = gap * gap * total / (max(1.0, toxic * (total - toxic)) * n * (total + 1 - n))
+    chi = gap * gap * total / (max(1.0, toxic * (total - toxic)) * np.maximum(n, 1) * (total + 1 - n))
     return np.where(chi > CHANCE, chi, 1)
 
 
@@ -273,9 +282,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings | N
     rows = listed.where(F.col("example") < used).orderBy("example").toArrow()
     entries = found.where(F.col("example") < used).toArrow()
     examples, times = entries["example"].to_numpy(), entries["times"].to_numpy()
-    keys, terms = np.unique(entries["key"].to_numpy(), return_inverse=True)
+    keys = np.unique(entries["key"].to_numpy())
+    terms = np.concatenate([np.zeros(0, np.int32), *(np.searchsorted(keys, part.to_numpy()).astype(np.int32) for part in entries["key"].chunks)])
     del entries
-    terms, flags = terms.astype(np.int32), rows["label"].to_numpy()
+    flags = rows["label"].to_numpy()
     held, everything = _document_counts(docs, keys), docs.count()
     rarity = lambda n: 1 + np.log((1 + everything) / (1 + n))
     weights = rarity(held) * _contrast(examples, terms, keys, flags) if len(keys) else np.zeros(0)
