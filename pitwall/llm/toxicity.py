@@ -106,12 +106,10 @@ class ExampleIndex:
             rows[row, self.at[entries]] = self.parts[entries]
         rows = rows.reshape(len(self.common), self.seats // BLOCK, BLOCK)
         self.peaks, self.blocks = rows.max(2), np.ascontiguousarray(rows.transpose(1, 0, 2))
-        # In the types that adding up wants, so that no search has to convert them.
-        self.seat_of, self.part_of = self.at.astype(np.int64), self.parts.astype(np.float64)
 
     def __getstate__(self) -> bytes:
         """Small, as every executor gets a copy: nothing that can be laid out again."""
-        return zlib.compress(pickle.dumps({k: v for k, v in vars(self).items() if k not in ("blocks", "row_of", "peaks", "seat_of", "part_of")}), 1)
+        return zlib.compress(pickle.dumps({k: v for k, v in vars(self).items() if k not in ("blocks", "row_of", "peaks")}), 1)
 
     def __setstate__(self, state: bytes) -> None:
         vars(self).update(pickle.loads(zlib.decompress(state)), blocks=None)
@@ -137,10 +135,13 @@ class ExampleIndex:
         for i, (terms, parts) in enumerate(vectors):
             rows = self.row_of[terms]
             common[i, rows[rows >= 0]] = parts[rows >= 0]
-            start, part = self.first[terms[rows < 0]], parts[rows < 0]
+            start, part = self.first[terms[rows < 0]], parts[rows < 0].astype(np.float32)
             lengths = self.first[terms[rows < 0] + 1] - start
-            entries = np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            rare[i] = np.bincount(self.seat_of[entries], np.repeat(part, lengths) * self.part_of[entries], self.seats)
+            entries = np.repeat(start - np.cumsum(lengths) + lengths, lengths)
+            entries += np.arange(len(entries))
+            added = self.parts.take(entries)
+            added *= np.repeat(part, lengths)
+            rare[i] = np.bincount(self.at.take(entries), added, self.seats)
         rare = rare.reshape(len(vectors), blocks, BLOCK)
         bound = rare.max(2) + common @ self.peaks + 1e-5
         def look(wanted: np.ndarray) -> None:
