@@ -105,3 +105,22 @@ def test_driver_and_car_effects_solve_the_normal_equations(spark):
     for key, effect, n in zip(keys, want, x.sum(axis=0)):
         found = got[(key[0], key[1], key[2] or None)]
         assert abs(found[0] - effect) < 1e-9 and found[1] == n
+
+
+def test_effects_of_many_cars(spark):
+    """Far more cars than any season has, linked in one long chain: every effect balances its own results."""
+    # Made-up results: driver i drives for the teams i and i + 1.
+    ids = spark.range(12_000)
+    results = ids.selectExpr("id * 2 AS race_id", "id AS driver_id", "id AS constructor_id", "CAST(1 + id % 13 AS INT) AS position").union(
+        ids.selectExpr("id * 2 + 1", "id", "id + 1", "CAST(1 + id % 7 AS INT)"))
+    races = results.selectExpr("race_id", "2020 AS race_year")
+    found = driver_car_effects(spark, results, races).toPandas().set_index("id")
+    assert len(found) == 24_001
+    rows = results.toPandas()
+    left = np.where(rows["position"] <= 10, 11.0 - rows["position"], 0.0)
+    left -= left.mean()
+    for kind, column in (("driver", "driver_id"), ("car", "constructor_id")):
+        left -= found.loc[found["kind"] == kind, "effect"].loc[rows[column]].to_numpy()
+    for kind, column in (("driver", "driver_id"), ("car", "constructor_id")):
+        balance = rows.assign(left=left).groupby(column)["left"].sum() - found.loc[found["kind"] == kind, "effect"]
+        assert balance.abs().max() < 1e-5
