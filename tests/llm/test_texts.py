@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -95,6 +96,64 @@ def test_personal_data(spark, no_documents):
     assert pii.find_personal_data(no_documents).count() == 0
 
 
+def made_up_mentions():
+    """Texts with one mention each, and whether it is personal data; all of it is made up for the test."""
+    rng = np.random.default_rng(4)
+    digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    for i in range(60):
+        yield f"or call: 0{rng.integers(1, 10)}{digits(2)} {digits(7)} today", "phone", True
+        yield f"our office (0{rng.integers(20, 99)}) {digits(4)} {digits(4)} is open", "phone", True
+        yield f"write to user{i} (at) mail{i} (dot) org please", "email", True
+        yield f"ask user{i} at host{i} dot com for it", "email", True
+        yield f"from 2001:db8:{i + 1}:0:1:2:3:4 again", "ip", True
+        yield f"see order 0{rng.integers(1, 10)}{digits(2)} {digits(7)} of May", "phone", False
+        yield f"part no. 0{rng.integers(20, 99)}-{digits(4)}-{digits(4)} is sold out", "phone", False
+        yield f"counted {rng.integers(10, 99)} {digits(3)} {digits(3)} {digits(3)} stars", "phone", False
+        yield f"adapter 00:1b:44:11:3a:{i + 10} answered", "ip", False
+        yield f"reach +1 (555) 010-{digits(4)} or u{i}@example.org", None, True
+
+
+def test_uncertain_forms_of_personal_data(spark):
+    mentions = list(made_up_mentions())
+    docs = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(mentions)], "doc_id BIGINT, text STRING")
+
+    def quality(spans):
+        """Precision and recall of the spans beyond the usual forms."""
+        got = {(r.doc_id, pii.KINDS[r.kind].name) for r in spans.where("not base").collect()}
+        want = {(i, kind) for i, (_, kind, true) in enumerate(mentions) if kind and true}
+        return len(got & want) / max(1, len(got)), len(got & want) / len(want)
+
+    found = pii.proposals(docs)
+    precision, recall = quality(pii.personal_spans(found))
+    assert precision >= 0.9 and recall >= 0.9
+    assert quality(pii.personal_spans(found, threshold=1e-12))[0] < 0.9   # without the classifier's say
+    clean = {r.doc_id: r.text for r in pii.redact_personal_data(docs).collect()}
+    assert clean[0] == "or call: <PHONE> today" and clean[2] == "write to <EMAIL> please" and clean[5] == mentions[5][0]
+
+
+def test_usual_forms_equal_a_plain_search(spark):
+    """Base spans of random strings of the characters that matter, against Python's regular expressions."""
+    rng = np.random.default_rng(6)
+    rows = [(i, "".join(rng.choice(list("0123456789012345678941  ..--+()@@ab\né"), rng.integers(0, 90)))) for i in range(3000)]
+    rows += [(3000 + i, f"{a}4111 1111-11111111{b}") for i, (a, b) in enumerate([("", ""), ("+", "."), ("a@b.", "@c.d"), ("9", ""), ("1.2.3.", " 1")])]
+
+    def luhn(number):
+        odd = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+        return sum(d - 9 * (d > 9) for d in odd) % 10 == 0
+
+    number = lambda hit: re.sub("[^0-9]", "", hit)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda hit: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda hit: all(int(part) <= 255 for part in hit.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda hit: 14 <= len(number(hit)) <= 19 and luhn(number(hit))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda hit: 10 <= len(number(hit)) <= 15)}
+    want = {i: sorted((m.start(), k, m.end()) for k, (pattern, holds) in enumerate(plain.values())
+                      for m in re.finditer(pattern, text) if holds(m[0])) for i, text in rows}
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    got = {r.doc_id: [tuple(s) for s in r.base_spans] for r in pii.find_personal_data(docs).collect()}
+    assert sum(map(len, want.values())) > 100 and got == want
+
+
 def test_toxicity_search_is_exact():
     """The nearest examples by block are those of a comparison with every example, ties included."""
     rng = np.random.default_rng(2)
