@@ -38,6 +38,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def by_folder(df: DataFrame, partition_column: str) -> DataFrame:
+    """The rows of a folder together, so that writing makes few files per folder, however many tasks there are.
+
+    Where a folder is large, Spark divides it.
+    """
+    return df.hint("rebalance", F.col(partition_column))
+
+
 def write_full_load(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a table with a new snapshot; partitions absent from it disappear."""
     writer = df.write.mode("overwrite")
@@ -88,7 +96,8 @@ def assert_unique_key(df: DataFrame, key: list[str], what: str = "rows") -> None
 
 def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructType,
                  key: list[str], partition_column: str, key_may_move: bool = False,
-                 order_column: str | None = None, announce: Announce | None = None) -> None:
+                 order_column: str | None = None, announce: Announce | None = None,
+                 gathered: list | None = None) -> None:
     """Replace rows whose key exists, insert the others, delete nothing.
 
     ``src`` must carry ``partition_column`` and be unique on ``key``.  When a
@@ -97,7 +106,8 @@ def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructT
     the table's key directory tells which.  With ``order_column`` a stored row is
     replaced only by a source row whose value there is not smaller (the greatest
     version wins, whatever the arrival order).  ``announce`` is told the touched
-    partitions before any of them changes.
+    partitions before any of them changes.  ``gathered`` names the partitions of a
+    ``src`` whose rows already lie together by partition; it is then computed once only.
     """
     names = schema.fieldNames()
     src = src.select(*names)
@@ -105,20 +115,30 @@ def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructT
     if key_may_move:
         entered, left = KeyDirectory(path, key, partition_column).enter(src, schema, exists)
     else:
-        entered, left = partition_values(src, partition_column), []
+        entered, left = partition_values(src, partition_column) if gathered is None else gathered, []
     if announce is not None:
         announce(entered + left)
     if not exists:
-        write_full_load(src, path, partition_column)
+        write_full_load(by_folder(src, partition_column) if gathered is None else src, path, partition_column)
         return
     stored = in_partitions(read_table(spark, path, schema), entered + left, partition_column).select(*names)
-    if order_column is None:
+    if order_column is None and key_may_move:
         src_keys = _renamed_keys(src, key, "__src_")
         out = stored.join(src_keys, _key_match(stored, src_keys, key, "__src_"), "left_anti").unionByName(src)
     else:
         both = stored.withColumn("__src", F.lit(0)).unionByName(src.withColumn("__src", F.lit(1)))
-        latest = Window.partitionBy(*key).orderBy(F.col(order_column).desc(), F.col("__src").desc())
-        out = both.withColumn("__rn", F.row_number().over(latest)).where("__rn = 1").drop("__rn", "__src")
+        groups = key
+        if not key_may_move:
+            # Brought together by folder once, rows need no further shuffle to be compared and written.
+            both, groups = both.repartition(partition_column), [partition_column, *key]
+        if order_column is None:
+            # Source rows may share a key, as those of a race do: all of them replace the stored ones.
+            kept = F.rank().over(Window.partitionBy(*groups).orderBy(F.col("__src").desc()))
+        else:
+            kept = F.row_number().over(Window.partitionBy(*groups).orderBy(F.col(order_column).desc(), F.col("__src").desc()))
+        out = both.withColumn("__rn", kept).where("__rn = 1").drop("__rn", "__src")
+    if key_may_move:
+        out = by_folder(out, partition_column)
     # Only partitions that rows leave can end up without any; with an order, a newer stored version may keep rows out.
     replace_partitions(out, path, partition_column, left if order_column is None else entered + left)
 

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from pitwall import fs
 from pitwall.functions.columns import race_range
-from pitwall.operators.dedup import accepted_rows, exact_distinct, latest_per_key
+from pitwall.operators.dedup import accepted_rows, latest_per_key
 from pitwall.operators.partitions import ChangeJournal, in_partitions, partition_values
 from pitwall.operators.upsert import Announce, merge_upsert, read_table, replace_partitions
-from pitwall.plans.ingest import conflict_key, shape, validate, with_partition
+from pitwall.plans.ingest import by_race_range, conflict_key, shape, validate, with_partition
 from pitwall.schemas import PROCESSED_DDL, RACE_RANGE_WIDTH, SOURCES, struct_of
 
 
@@ -151,6 +151,11 @@ def streaming_season_points(spark: SparkSession, raw_root: str, races: DataFrame
 # Lap times: live leader board
 # ---------------------------------------------------------------------------
 
+def _race_ranges(batch: DataFrame) -> list:
+    """Folders of the races in a batch of raw rows."""
+    return partition_values(batch.select(race_range("raceId", RACE_RANGE_WIDTH).alias("race_range")), "race_range")
+
+
 LAPS_STATE_DDL = PROCESSED_DDL["lap_times"] + ", race_range BIGINT"
 
 
@@ -175,14 +180,14 @@ def streaming_race_leader(spark: SparkSession, raw_root: str, folder: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s, journal = batch.sparkSession, folders.journal(batch.sparkSession, batch_id)
-        shaped = with_partition(spec, shape(spec, exact_distinct(batch)))
+        shaped = shape(spec, by_race_range(batch))
         # Latest drop wins; two different rows of one key in one drop are
         # resolved deterministically (greatest row).
-        w = Window.partitionBy(*key).orderBy(F.col("file_date").desc(),
-                                             F.struct(*shaped.columns).desc())
+        w = Window.partitionBy("race_range", *key).orderBy(F.col("file_date").desc(),
+                                                           F.struct(*shaped.columns).desc())
         rows = shaped.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
         merge_upsert(s, rows, state, struct_of(LAPS_STATE_DDL), key, "race_range",
-                     order_column="file_date", announce=journal.add)
+                     order_column="file_date", announce=journal.add, gathered=_race_ranges(batch))
         touched = journal.read()
         current = in_partitions(read_table(s, state, struct_of(LAPS_STATE_DDL)), touched, "race_range")
         replace_partitions(race_leaders(current), folders.output, "race_range", touched)
@@ -209,11 +214,10 @@ def streaming_pit_stop_counts(spark: SparkSession, raw_root: str, folder: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s, journal = batch.sparkSession, folders.journal(batch.sparkSession, batch_id)
-        keys = (batch.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-                             "stop").distinct()
-                     .withColumn("race_range", race_range("race_id", RACE_RANGE_WIDTH)))
+        keys = by_race_range(batch).select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+                                           "stop", "race_range").distinct()
         merge_upsert(s, keys, state, struct_of(STOP_KEYS_DDL), ["race_id", "driver_id", "stop"],
-                     "race_range", announce=journal.add)
+                     "race_range", announce=journal.add, gathered=_race_ranges(batch))
         touched = journal.read()
         current = in_partitions(read_table(s, state, struct_of(STOP_KEYS_DDL)), touched, "race_range")
         out = current.groupBy("race_id", "race_range").agg(

@@ -42,6 +42,16 @@ def test_upsert_replaces_inserts_and_keeps_untouched_partitions(spark, scratch):
     assert _rows(spark, path) == before
 
 
+def test_every_folder_gets_one_file_however_many_tasks_hold_its_rows(spark, scratch):
+    rows = spark.range(300).selectExpr("id AS k", "'a' AS v", "'d1' AS d", "id % 3 AS p").repartition(8)
+    for name, may_move in (("stays", False), ("moves", True)):
+        path = f"{scratch}/{name}"
+        for _ in range(2):  # the first load, then a merge
+            merge_upsert(spark, rows, path, SCHEMA, ["k"], "p", key_may_move=may_move)
+            assert len(_files(path)) == 3
+        assert read_table(spark, path, SCHEMA).count() == 300
+
+
 def test_moved_key_leaves_no_copy_behind(spark, scratch):
     path = scratch + "/t"
     merge_upsert(spark, spark.createDataFrame([(1, "a", "d1", 0), (2, "b", "d1", 0)], SCHEMA),
