@@ -9,7 +9,7 @@ from pitwall.plans.layers import Layers
 from pitwall.plans.pipeline import run_drops
 from pitwall.plans.schedule import run_schedule, window_ends
 from pitwall.schemas import PRESENTATION_TABLES, SOURCES
-from pitwall.sources.checked import CheckedDrops, quarantine
+from pitwall.sources.checked import CheckedDrops, check_records, quarantine
 from pitwall.sources.drops import TableDrops
 from pitwall.streaming.weekly import streaming_weekly_results
 from rawzone import result_line, write, write_results
@@ -55,6 +55,14 @@ def test_broken_records_are_set_aside_and_the_rest_loads(spark, scratch):
     assert all("2021-03-21" in r.file for r in found)
 
 
+def test_a_line_is_parsed_once_however_many_fields_are_checked(spark, scratch):
+    lines = spark.createDataFrame([("10,7,1,1,1:30.000,90000", "a")], "record STRING, file STRING")
+    for source, parser in (("lap_times", "from_csv("), ("results", "from_json(")):
+        for which in ("problem IS NULL", "problem IS NOT NULL"):
+            found = check_records(lines, SOURCES[source], header=False).where(which)
+            assert found._jdf.queryExecution().optimizedPlan().toString().count(parser) == 1
+
+
 def test_each_week_is_published_once_and_late_rows_are_kept_apart(spark, scratch):
     races = spark.createDataFrame([(10, "2021-03-20 12:00:00"), (11, "2021-03-27 12:00:00"), (12, "2021-05-01 12:00:00"), (13, None)],
                                   "race_id BIGINT, t STRING").select("race_id", F.col("t").cast("timestamp").alias("race_timestamp"))
