@@ -129,8 +129,9 @@ def retirement_risk_model(results: DataFrame, races: DataFrame) -> DataFrame:
     team's rate earlier in the same season (reliability moves from season to
     season), and the driver's and team's mean points over earlier races.  Logistic regression; returns result_id, label, probability.
     """
-    ex = (with_season(results, races, ["date", "circuit_id"])
-          .withColumn("label", F.col("position").isNull().cast("int")))
+    # Written once: every feature is joined from these rows, which would else be derived anew for each.
+    ex = materialize(with_season(results, races, ["date", "circuit_id"])
+                     .withColumn("label", F.col("position").isNull().cast("int")), "starts")
     train = ex.where(F.col("race_year") <= TRAIN_LAST_SEASON)
     stats = train.agg(F.avg("label"), F.avg("points")).collect()[0]
     base_rate, base_pts = float(stats[0] or 0.0), float(stats[1] or 0.0)
