@@ -91,8 +91,9 @@ def finishing_position_model(results: DataFrame, races: DataFrame, qualifying: D
     Features: grid, best qualifying gap to pole (%), circuit, and the
     driver's and team's mean finishing position over their earlier races.  Gradient-boosted trees; returns result_id, actual, predicted.
     """
-    ex = (with_season(results, races, ["date", "circuit_id"])
-          .where(F.col("position").isNotNull() & (F.col("grid") > 0)))
+    # Written once: every feature is joined from these rows, which would else be derived anew for each.
+    ex = materialize(with_season(results, races, ["date", "circuit_id"])
+                     .where(F.col("position").isNotNull() & (F.col("grid") > 0)), "classified")
     gap = (qualifying_gap_to_pole(qualifying).groupBy("race_id", "driver_id")
            .agg(F.min("gap_pct").alias("quali_gap")))
     prior = ex.where(F.col("race_year") <= TRAIN_LAST_SEASON).agg(F.avg("position")).collect()[0][0] or 10.0

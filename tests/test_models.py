@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pitwall import jobs
+from pitwall.plans import models
 from pitwall.plans.ingest import ProcessedTables
 from pitwall.sources.drops import TableDrops
 
@@ -23,3 +26,17 @@ def test_finishing_position_beats_the_grid(spark):
 def test_lap_model_scores_every_driver_race(spark, tables_dir):
     out = jobs.lap_time_model(spark, tables_dir).collect()
     assert all(r.pace_rank >= 1 for r in out)
+
+
+@pytest.mark.parametrize("model, features", [("retirement_risk_model", "retirement-features"),
+                                             ("finishing_position_model", "position-features")])
+def test_results_are_not_derived_anew_for_each_feature(spark, tables_dir, monkeypatch, model, features):
+    written = {}
+
+    def recorded(df, label, write=models.materialize):
+        written[label] = df.inputFiles()
+        return write(df, label)
+
+    monkeypatch.setattr(models, "materialize", recorded)
+    getattr(jobs, model)(spark, tables_dir)
+    assert not [f for f in written[features] if "results.parquet" in f]
