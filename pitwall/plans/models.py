@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_on_keys
 from pitwall.operators.scan import materialize
-from pitwall.plans.laps import qualifying_gap_to_pole, stint_lengths
+from pitwall.plans.laps import qualifying_gap_to_pole
 from pitwall.plans.results_stats import with_season
 
 TRAIN_LAST_SEASON = 2019
@@ -172,18 +172,38 @@ def retirement_risk_model(results: DataFrame, races: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("probability"))
 
 
-def gap_ahead(lap_times: DataFrame) -> DataFrame:
-    """``race_id, driver_id, lap, gap_ahead``: seconds to the car ahead when the lap began.
+def with_gap_ahead(lap_times: DataFrame) -> DataFrame:
+    """``lap_times`` plus ``gap_ahead_ms``: time to the car ahead when the lap began.
 
     NULL for the leader and on a driver's first lap.  Windows hold one
     driver's laps of a race or one lap of its field.
     """
     own = Window.partitionBy("race_id", "driver_id").orderBy("lap")
-    field = Window.partitionBy("race_id", "lap").orderBy("elapsed", "driver_id")
+    field = Window.partitionBy("race_id", "lap").orderBy("__elapsed", "driver_id")
     so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    laps = (lap_times.select("race_id", "driver_id", "lap", F.sum("milliseconds").over(so_far).alias("elapsed"))
-                     .withColumn("gap", (F.col("elapsed") - F.lag("elapsed").over(field)) / 1000.0))
-    return laps.select("race_id", "driver_id", "lap", F.lag("gap").over(own).alias("gap_ahead"))
+    return (lap_times.withColumn("__elapsed", F.sum("milliseconds").over(so_far))
+                     .withColumn("__gap", F.col("__elapsed") - F.lag("__elapsed").over(field))
+                     .withColumn("gap_ahead_ms", F.lag("__gap").over(own)).drop("__elapsed", "__gap"))
+
+
+def with_stint_age(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """``lap_times`` plus ``stint_age``: laps since the first one after the driver's last stop.
+
+    The stops of a race come as one map per race, so laps that lie together by
+    race are not moved again.
+    """
+    stops = (pit_stops.where("driver_id IS NOT NULL AND lap IS NOT NULL")
+             .groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("laps"))
+             .groupBy("race_id").agg(F.map_from_entries(F.collect_list(F.struct("driver_id", "laps"))).alias("__stops")))
+    before = F.filter(F.col("__stops")[F.col("driver_id")], lambda stop: stop < F.col("lap"))
+    own = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Laps without a number come first and belong to no stint.
+    stint = F.when(F.col("lap").isNull(), -1).otherwise(F.coalesce(F.array_size(before), F.lit(0)))
+    opens = F.when(F.col("__stint") > F.coalesce(F.lag("__stint").over(own), F.lit(-1)), F.col("lap"))
+    return (lap_times.join(stops, "race_id", "left").withColumn("__stint", stint).drop("__stops")
+                     .withColumn("__opens", opens)
+                     .withColumn("stint_age", F.col("lap") - F.max("__opens").over(so_far)).drop("__stint", "__opens"))
 
 
 def lap_time_model(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame,
@@ -202,25 +222,23 @@ def lap_time_model(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame,
     Columns: race_id, race_year, driver_id, constructor_id, laps,
     pace_delta_ms, pace_rank (1 = quickest in the race).
     """
-    timed = lap_times.where(F.col("milliseconds").isNotNull())
-    laps = timed.join(races.select("race_id", "race_year", "circuit_id"), "race_id")
-    race_med = laps.groupBy("race_id").agg(F.percentile_approx("milliseconds", 0.5, 10_000).alias("race_med"))
-    drv_med = laps.groupBy("race_id", "driver_id").agg(F.percentile("milliseconds", 0.5).alias("drv_med"))
-    stints = stint_lengths(lap_times, pit_stops).select("race_id", "driver_id", "stint", "first_lap", "last_lap")
-    lap_stint = (laps.join(stints, ["race_id", "driver_id"])
-                     .where(F.col("lap").between(F.col("first_lap"), F.col("last_lap")))
-                     .withColumn("stint_age", (F.col("lap") - F.col("first_lap")).cast("double")))
-    feats = (lap_stint.join(race_med, "race_id").join(drv_med, ["race_id", "driver_id"])
-             .join(gap_ahead(timed), ["race_id", "driver_id", "lap"])
-             .select("race_id", "race_year", "driver_id", "race_med", "stint_age",
-                     (F.col("milliseconds") < 1.5 * F.col("drv_med")).alias("steady"),
-                     (F.col("milliseconds") / F.col("race_med")).alias("label"),
-                     F.col("lap").cast("double").alias("lap_d"),
-                     F.coalesce(1 / (1 + F.greatest("gap_ahead", F.lit(0.0))), F.lit(0.0)).alias("traffic"),
-                     (F.coalesce("race_year", F.lit(2000)).cast("double") - 2000.0).alias("season"),
-                     F.coalesce(F.col("circuit_id").cast("string"), F.lit("?")).alias("circuit")))
-    # Written once: fitting reads the features many times.
-    data = materialize(feats, "lap-features")
+    # Laps come together by race, and every step up to the features keeps them there.
+    laps = with_stint_age(lap_times.select("race_id", "driver_id", "lap", "milliseconds"), pit_stops)
+    timed = with_gap_ahead(laps.where(F.col("milliseconds").isNotNull()))
+    known = (timed.withColumn("drv_med", F.percentile("milliseconds", 0.5).over(Window.partitionBy("race_id", "driver_id")))
+                  .withColumn("race_med", F.percentile_approx("milliseconds", 0.5, 10_000).over(Window.partitionBy("race_id")))
+                  .where("driver_id IS NOT NULL AND lap IS NOT NULL")
+                  .join(races.select("race_id", "race_year", "circuit_id"), "race_id"))
+    # Written once, as fitting reads the features many times, and as whole numbers, which take little room.
+    data = materialize(known.select("race_id", "race_year", "circuit_id", "driver_id", "lap", "stint_age", "gap_ahead_ms",
+                                    "milliseconds", "race_med",
+                                    (F.col("milliseconds") < 1.5 * F.col("drv_med")).alias("steady")), "lap-features")
+    data = data.select("race_id", "race_year", "driver_id", "race_med", "steady", F.col("stint_age").cast("double"),
+                       (F.col("milliseconds") / F.col("race_med")).alias("label"),
+                       F.col("lap").cast("double").alias("lap_d"),
+                       F.coalesce(1 / (1 + F.greatest(F.col("gap_ahead_ms") / 1000.0, F.lit(0.0))), F.lit(0.0)).alias("traffic"),
+                       (F.coalesce("race_year", F.lit(2000)).cast("double") - 2000.0).alias("season"),
+                       F.coalesce(F.col("circuit_id").cast("string"), F.lit("?")).alias("circuit"))
     stages = [
         StringIndexer(inputCol="circuit", outputCol="circuit_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["circuit_ix"], outputCols=["circuit_vec"], handleInvalid="keep"),

@@ -40,3 +40,28 @@ def test_results_are_not_derived_anew_for_each_feature(spark, tables_dir, monkey
     monkeypatch.setattr(models, "materialize", recorded)
     getattr(jobs, model)(spark, tables_dir)
     assert not [f for f in written[features] if "results.parquet" in f]
+
+
+def test_lap_features_read_the_laps_once(spark, tables_dir, monkeypatch):
+    plans = {}
+
+    def recorded(df, label, write=models.materialize):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, label)
+
+    monkeypatch.setattr(models, "materialize", recorded)
+    jobs.lap_time_model(spark, tables_dir)
+    # Of the tables read here, only laps have a position.
+    assert len([line for line in plans["lap-features"].splitlines() if "Relation [" in line and "position#" in line]) == 1
+
+
+def test_stint_age_and_gap_ahead(spark):
+    # Made up for the test: driver 1 stops on laps 2 and 3, driver 2 never; lap 4 of driver 1 is its first after both.
+    laps = spark.createDataFrame([(1, 1, 1, 100), (1, 1, 2, 100), (1, 1, 3, 130), (1, 1, 4, 100), (1, 1, 5, 100),
+                                  (1, 2, 1, 110), (1, 2, 2, 110), (1, 2, 3, 105)],
+                                 "race_id BIGINT, driver_id BIGINT, lap INT, milliseconds INT")
+    stops = spark.createDataFrame([(1, 1, 2), (1, 1, 3), (1, 1, 3), (1, 1, None)], "race_id BIGINT, driver_id BIGINT, lap INT")
+    got = {(r.driver_id, r.lap): (r.stint_age, r.gap_ahead_ms)
+           for r in models.with_gap_ahead(models.with_stint_age(laps, stops)).collect()}
+    assert got == {(1, 1): (0, None), (1, 2): (1, None), (1, 3): (0, None), (1, 4): (0, 5), (1, 5): (1, None),
+                   (2, 1): (0, None), (2, 2): (1, 10), (2, 3): (2, 20)}
