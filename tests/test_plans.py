@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pitwall import jobs
+from pitwall.plans.laps import laps_around_stops
 from pitwall.sources.drops import TableDrops
 
 
@@ -28,3 +29,13 @@ def test_lap_state_and_per_driver_pace_share_one_shuffle(spark, tables_dir):
     # The main path shuffles lap rows once (by race); the only other full
     # shuffle is the per-drop key check, whose result is broadcast.
     assert text.count("Exchange hashpartitioning(raceId") <= 2
+
+
+def test_undercuts_leave_out_laps_far_from_any_stop(spark):
+    # Made up for the test: nobody stops in race 2.
+    laps = spark.createDataFrame([(race, driver, lap) for race in (1, 2) for driver in (7, 8) for lap in range(1, 11)],
+                                 "race_id BIGINT, driver_id BIGINT, lap INT")
+    stops = spark.createDataFrame([(1, 7, 1, 5), (1, 8, 1, 8), (1, 8, 2, None)],
+                                  "race_id BIGINT, driver_id BIGINT, stop INT, driver_lap INT")
+    near = {tuple(r) for r in laps_around_stops(laps, stops).collect()}
+    assert near == {(1, driver, lap) for driver in (7, 8) for lap in (4, 6, 7, 9)}
