@@ -10,7 +10,7 @@ career.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +22,7 @@ from pitwall.operators.joins import join_on_keys
 from pitwall.operators.scan import materialize
 from pitwall.plans.laps import qualifying_gap_to_pole
 from pitwall.plans.results_stats import with_season
+from pitwall.session import new_run_dir
 
 TRAIN_LAST_SEASON = 2019
 SCORED_SEASONS = (2020, 2021)
@@ -166,8 +167,11 @@ def retirement_risk_model(results: DataFrame, races: DataFrame) -> DataFrame:
     if train.select("label").distinct().count() < 2:
         return data.limit(0).select("result_id", F.col("label").cast("int").alias("label"),
                                     F.lit(None).cast("double").alias("probability"))
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(data.where(F.col("race_year").isin(list(SCORED_SEASONS))))
+    # A model just fitted carries its training summary, and with it the session, which cannot go to the
+    # tasks once it has observed metrics of any query.  A stored model has no summary.
+    stored = new_run_dir(data.sparkSession, "retirement-model")
+    Pipeline(stages=stages).fit(train).save(stored)
+    scored = PipelineModel.load(stored).transform(data.where(F.col("race_year").isin(list(SCORED_SEASONS))))
     return scored.select("result_id", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("probability"))
 

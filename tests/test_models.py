@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.plans import models
@@ -42,6 +44,22 @@ def test_results_are_not_derived_anew_for_each_feature(spark, tables_dir, monkey
     assert not [f for f in written[features] if "results.parquet" in f]
 
 
+def test_retirements_are_scored_in_a_session_that_has_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    # Made up for the test: one race a year, in which driver 1 always finishes and driver 2 mostly does not.
+    races = spark.createDataFrame([(y, y, 1, f"{y}-07-01") for y in range(2014, 2021)],
+                                  "race_id BIGINT, race_year INT, circuit_id BIGINT, date STRING")
+    results = spark.createDataFrame([(10 * y + d, y, d, d, d, 1 if d == 1 or y == 2016 else None, 25.0 if d == 1 else 0.0)
+                                     for y in range(2014, 2021) for d in (1, 2)],
+                                    "result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, grid INT, "
+                                    "position INT, points DOUBLE")
+    scored = {r.result_id: (r.label, r.probability) for r in models.retirement_risk_model(results, races).collect()}
+    assert {k: label for k, (label, _) in scored.items()} == {20201: 0, 20202: 1}
+    assert 0 <= scored[20201][1] < scored[20202][1] <= 1
+
+
 def test_lap_features_read_the_laps_once(spark, tables_dir, monkeypatch):
     plans = {}
 
