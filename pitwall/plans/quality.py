@@ -20,28 +20,21 @@ def source_quality(raw: DataFrame, table_name: str, key: list[str], required: li
     """Per drop: rows, exact repeats, repeated keys, rows missing a required field, bad ids.
 
     ``raw`` holds every field of the source as delivered plus ``file_date``.
-    Everything derives from one aggregate of distinct rows with their
-    multiplicity (one shuffle of the source); the key count then groups the
-    already distinct rows.
+    The rows of a key are brought together and sorted once, equal ones side by side, so that the
+    first row of each key and the first of each set of copies can be counted in the same pass.
     """
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required]) if required else F.lit(False)
     bad_id = (F.col(id_text).isNotNull() & whole_number(id_text).isNull()) if id_text else F.lit(False)
-    rows = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
-               .withColumn("__missing", missing).withColumn("__bad", bad_id))
-    base = rows.groupBy("file_date").agg(
-        F.sum("__n").alias("rows"),
-        F.count(F.lit(1)).alias("__distinct_rows"),
-        F.coalesce(F.sum(F.when(F.col("__missing"), F.col("__n"))), F.lit(0)).alias("null_required"),
-        F.coalesce(F.sum(F.when(F.col("__bad"), F.col("__n"))), F.lit(0)).alias("bad_ids"))
-    distinct_keys = rows.groupBy("file_date", *key).count().groupBy("file_date").agg(
-        F.count(F.lit(1)).alias("__distinct_keys"))
-    return (base.join(distinct_keys, "file_date")
-                .select(F.lit(table_name).alias("table_name"), "file_date",
-                        F.col("rows").cast("bigint").alias("rows"),
-                        (F.col("rows") - F.col("__distinct_rows")).cast("bigint").alias("repeated_rows"),
-                        (F.col("rows") - F.col("__distinct_keys")).cast("bigint").alias("repeated_keys"),
-                        F.col("null_required").cast("bigint").alias("null_required"),
-                        F.col("bad_ids").cast("bigint").alias("bad_ids")))
+    same_key = Window.partitionBy("file_date", *key).orderBy(*[c for c in raw.columns if c not in ("file_date", *key)])
+    rows = raw.where("file_date IS NOT NULL").select(
+        "file_date", missing.alias("__missing"), bad_id.alias("__bad"),
+        F.row_number().over(same_key).alias("__nth"), F.rank().over(same_key).alias("__first_copy"))
+    return rows.groupBy("file_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("__nth") > F.col("__first_copy")).alias("repeated_rows"),
+        F.count_if(F.col("__nth") > 1).alias("repeated_keys"),
+        F.count_if("__missing").alias("null_required"),
+        F.count_if("__bad").alias("bad_ids")).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def drop_quality_report(drops: DropSource) -> DataFrame:

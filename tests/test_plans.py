@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pitwall import jobs
 from pitwall.plans.laps import laps_around_stops
+from pitwall.plans.quality import source_quality
 from pitwall.sources.drops import TableDrops
 
 
@@ -31,6 +32,15 @@ def test_lap_state_and_per_driver_pace_share_one_shuffle(spark, tables_dir):
     assert text.count("Exchange hashpartitioning(raceId") <= 2
 
 
+def test_quality_figures_of_a_source_take_one_shuffle_of_its_rows(spark):
+    # Made up for the test: key 1 comes three times on the first day, twice as a copy; key NULL twice, with different texts.
+    raw = spark.createDataFrame([(1, "a", "d1"), (1, "a", "d1"), (1, None, "d1"), (None, "x", "d1"), (None, "y", "d1"), (1, "a", "d2")],
+                                "k BIGINT, v STRING, file_date STRING")
+    report = source_quality(raw, "t", ["k"], ["k", "v"])
+    assert _plan(report).count("Exchange hashpartitioning") == 2  # the rows, then one line per drop
+    assert sorted(tuple(r) for r in report.collect()) == [("t", "d1", 5, 1, 3, 3, 0), ("t", "d2", 1, 0, 0, 0, 0)]
+
+
 def test_undercuts_leave_out_laps_far_from_any_stop(spark):
     # Made up for the test: nobody stops in race 2.
     laps = spark.createDataFrame([(race, driver, lap) for race in (1, 2) for driver in (7, 8) for lap in range(1, 11)],
