@@ -28,6 +28,9 @@ from pitwall.operators.partitions import in_partitions, partition_folder, partit
 # Told which partitions a merge is about to change, before it changes them.
 Announce = Callable[[list], None]
 
+# Once a table has more files per folder than this, a merge gathers the rows of each folder anew.
+FILES_PER_FOLDER = 8
+
 
 class DuplicateKeyError(ValueError):
     """The rows to load hold one key more than once."""
@@ -87,6 +90,11 @@ def _key_match(left: DataFrame, right: DataFrame, key: list[str], prefix: str):
                   [left[k].eqNullSafe(right[prefix + k]) for k in key])
 
 
+def _in_many_files(stored: DataFrame) -> bool:
+    files = stored.inputFiles()
+    return len(files) > FILES_PER_FOLDER * len({file.rpartition("/")[0] for file in files})
+
+
 def assert_unique_key(df: DataFrame, key: list[str], what: str = "rows") -> None:
     """Reject input that holds one key twice (NULLs equal)."""
     dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
@@ -97,7 +105,7 @@ def assert_unique_key(df: DataFrame, key: list[str], what: str = "rows") -> None
 def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructType,
                  key: list[str], partition_column: str, key_may_move: bool = False,
                  order_column: str | None = None, announce: Announce | None = None,
-                 gathered: list | None = None) -> None:
+                 gathered: list | None = None, entering: DataFrame | None = None) -> None:
     """Replace rows whose key exists, insert the others, delete nothing.
 
     ``src`` must carry ``partition_column`` and be unique on ``key``.  When a
@@ -108,6 +116,8 @@ def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructT
     version wins, whatever the arrival order).  ``announce`` is told the touched
     partitions before any of them changes.  ``gathered`` names the partitions of a
     ``src`` whose rows already lie together by partition; it is then computed once only.
+    ``entering`` has the values of the first key column in ``src``: stored rows with other
+    values, which no source row can replace, are then written again without a shuffle.
     """
     names = schema.fieldNames()
     src = src.select(*names)
@@ -126,6 +136,11 @@ def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructT
         src_keys = _renamed_keys(src, key, "__src_")
         out = stored.join(src_keys, _key_match(stored, src_keys, key, "__src_"), "left_anti").unionByName(src)
     else:
+        apart = None
+        if entering is not None and not key_may_move and not _in_many_files(stored):
+            same = stored[key[0]].eqNullSafe(entering[key[0]])
+            apart = stored.join(F.broadcast(entering), same, "left_anti")
+            stored = stored.join(F.broadcast(entering), same, "left_semi")
         both = stored.withColumn("__src", F.lit(0)).unionByName(src.withColumn("__src", F.lit(1)))
         groups = key
         if not key_may_move:
@@ -137,6 +152,8 @@ def merge_upsert(spark: SparkSession, src: DataFrame, path: str, schema: StructT
         else:
             kept = F.row_number().over(Window.partitionBy(*groups).orderBy(F.col(order_column).desc(), F.col("__src").desc()))
         out = both.withColumn("__rn", kept).where("__rn = 1").drop("__rn", "__src")
+        if apart is not None:
+            out = out.unionByName(apart)
     if key_may_move:
         out = by_folder(out, partition_column)
     # Only partitions that rows leave can end up without any; with an order, a newer stored version may keep rows out.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pitwall.operators import upsert
 from pitwall.operators.upsert import merge_selective_audit, merge_upsert, read_table
 from pitwall.schemas import struct_of
 
@@ -52,6 +53,29 @@ def test_every_folder_gets_one_file_however_many_tasks_hold_its_rows(spark, scra
         assert read_table(spark, path, SCHEMA).count() == 300
 
 
+def test_merge_shuffles_only_rows_that_may_be_replaced(spark, scratch, monkeypatch):
+    path, written = scratch + "/t", []
+
+    def recorded(df, *rest, write=upsert.replace_partitions):
+        written.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *rest)
+
+    monkeypatch.setattr(upsert, "replace_partitions", recorded)
+    merge_upsert(spark, spark.createDataFrame([(1, "a", "d1", 0), (2, "b", "d1", 0), (None, "n", "d1", 0), (4, "e", "d1", 1)],
+                                              SCHEMA), path, SCHEMA, ["k"], "p")
+    for day in range(2, 15):
+        source = spark.createDataFrame([(1, "A", f"d{day}", 0), (None, "N", f"d{day}", 0), (day + 10, "x", f"d{day}", 0)], SCHEMA)
+        merge_upsert(spark, source, path, SCHEMA, ["k"], "p", gathered=[0], entering=source.select("k"))
+    # The rows apart from the merged ones come last in the plan, and nothing deals them out.
+    apart = written[0][written[0].rindex("LeftAnti"):]
+    assert written[0].startswith("Union") and "RepartitionByExpression" not in apart
+    assert _rows(spark, path) == sorted([(1, "A", "d14", 0), (2, "b", "d1", 0), (None, "N", "d14", 0), (4, "e", "d1", 1),
+                                        *[(day + 10, "x", f"d{day}", 0) for day in range(2, 15)]],
+                                       key=lambda t: tuple(str(x) for x in t))
+    # However many merges, a folder does not fill up with small files.
+    assert len(_files(path + "/p=0")) <= 2 * upsert.FILES_PER_FOLDER + 2
+
+
 def test_moved_key_leaves_no_copy_behind(spark, scratch):
     path = scratch + "/t"
     merge_upsert(spark, spark.createDataFrame([(1, "a", "d1", 0), (2, "b", "d1", 0)], SCHEMA),
